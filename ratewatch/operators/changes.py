@@ -54,7 +54,7 @@ def year_over_year(chart: DataFrame) -> DataFrame:
         *IDENTITY,
         "period",
         "rate",
-        F.element_at(prior, 1)["rate"].alias("prior_rate"),
+        F.try_element_at(prior, F.lit(1))["rate"].alias("prior_rate"),
     ).withColumn("change", F.col("rate") - F.col("prior_rate"))
 
 
