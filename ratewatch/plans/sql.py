@@ -629,3 +629,36 @@ NEWEST_VALUE_RATES_SQL = RATE_TABLE_SQL.replace(
     " GROUP BY org_type, org_code, period",
     1,
 )
+
+MEASURE_STORE_UPSERT_SQL = RATES_CTE + f"""
+SELECT {_KEY}, max(measure_value) AS measure_value, count(*) AS rows,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM stacked GROUP BY ALL"""
+
+LATEST_VALUE_UPSERT_SQL = RATES_CTE + f"""
+SELECT {_KEY}, max(measure_value) AS measure_value, max(loaded_at) AS loaded_at, min(load_id) AS load_id
+FROM (SELECT * FROM stacked QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY {_KEY}))
+GROUP BY ALL"""
+
+LATE_REVISION_STREAM_SQL = RATES_CTE + f""",
+loads AS (SELECT {_KEY}, loaded_at, max(measure_value) AS value FROM stacked GROUP BY ALL),
+l AS (
+  SELECT *, lag(loaded_at) OVER w AS previous_loaded_at, lag(value) OVER w AS previous_value
+  FROM loads WINDOW w AS (PARTITION BY {_KEY} ORDER BY loaded_at)
+)
+SELECT {_KEY}, loaded_at, value, previous_loaded_at, previous_value,
+       value IS DISTINCT FROM previous_value AS changed
+FROM l WHERE previous_loaded_at IS NOT NULL"""
+
+LOAD_MONITOR_SQL = """
+WITH t AS (
+  SELECT 'legacy' AS source, * FROM feed_legacy
+  UNION ALL SELECT 'current', * FROM feed_current
+)
+SELECT source, load_id, min(loaded_at) AS loaded_at, count(*) AS rows, count(DISTINCT period) AS periods,
+       max(period) AS newest_period, min(period) AS oldest_period,
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) - period > 92) AS late_rows,
+       count(*) - count(measure_value) AS null_values
+FROM t GROUP BY source, load_id"""
+
+CHART_INCREMENTAL_REFRESH_SQL = CHART_TABLE_SQL

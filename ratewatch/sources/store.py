@@ -114,6 +114,13 @@ def publish_table(
     return read_published(spark, target, df.schema)
 
 
+def exists(spark: SparkSession, target: str) -> bool:
+    """True when a published table (or a version left aside mid-swap) exists."""
+    _restore(spark, target)
+    fs, jtarget = _fs(spark, target)
+    return bool(fs.exists(jtarget))
+
+
 def append_table(df: DataFrame, target: str) -> None:
     """Appends ``df`` to the table at ``target``, keeping duplicates."""
     df.write.mode("append").parquet(target)
