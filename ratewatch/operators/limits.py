@@ -143,3 +143,66 @@ def code_joined_chart(rates: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataF
             )
         )
     return parts[0].union(parts[1]).distinct()
+
+
+REVISED_SCHEMA = (
+    "org_level string, entity_code string, entity_name string, area_name string, region_name string, "
+    "period date, rate double, pbar_final double, ucl_final double, lcl_final double, "
+    "excluded boolean, passes int"
+)
+
+
+def revised_limits(history: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
+    """Whole-history centre line recomputed without out-of-control points until
+    no further point is excluded (or the next pass would exclude every
+    remaining point, in which case that pass is undone).
+
+    The number of passes depends on each organisation's data, so the loop
+    runs per identity in ``applyInPandas``: one shuffle groups an identity's
+    points (one per period, a bounded group) and numpy iterates over them.
+    """
+    sigmas = spec.sigmas
+    cols = list(IDENTITY) + ["period", "numerator", "denominator", "rate"]
+
+    # Defined here so that it travels to the Python workers by value.
+    def _revise_one(pdf, sigmas: float):
+        """Iterative exclusion for one identity's points (a pandas frame of at
+        most one row per period)."""
+        import numpy as np
+
+        num = pdf["numerator"].to_numpy(dtype="float64", na_value=np.nan)
+        den = pdf["denominator"].to_numpy(dtype="float64", na_value=np.nan)
+        rate = pdf["rate"].to_numpy(dtype="float64", na_value=np.nan)
+        included = np.ones(len(pdf), dtype=bool)
+
+        def limits(mask):
+            n_ok, d_ok = ~np.isnan(num[mask]), ~np.isnan(den[mask])
+            sn = num[mask][n_ok].sum() if n_ok.any() else np.nan
+            sd = den[mask][d_ok].sum() if d_ok.any() else np.nan
+            p = sn / sd if (not np.isnan(sd) and sd != 0) else np.nan
+            var = p * (1.0 - p)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                ok = (~np.isnan(den)) & (den > 0) & (not np.isnan(p)) & (var >= 0)
+                width = np.where(ok, sigmas * np.sqrt(np.where(ok, var / np.where(den > 0, den, 1.0), 0.0)), np.nan)
+            return p, p + width, p - width
+
+        passes = 0
+        while True:
+            passes += 1
+            p, ucl, lcl = limits(included)
+            with np.errstate(invalid="ignore"):
+                outside = included & ~np.isnan(rate) & ~np.isnan(ucl) & ((rate > ucl) | (rate < lcl))
+            if not outside.any() or outside.sum() == included.sum():
+                break
+            included &= ~outside
+        out = pdf[["org_level", "entity_code", "entity_name", "area_name", "region_name", "period", "rate"]].copy()
+        out["pbar_final"] = p
+        out["ucl_final"] = ucl
+        out["lcl_final"] = lcl
+        out["excluded"] = ~included
+        out["passes"] = passes
+        return out
+
+    return history.select(*cols).groupBy(*IDENTITY).applyInPandas(
+        lambda pdf: _revise_one(pdf, sigmas), schema=REVISED_SCHEMA
+    )

@@ -42,13 +42,17 @@ def total_level(spec: ChartSpec = DEFAULT_SPEC) -> Column:
     return _level(spec.total_level, F.lit(spec.total_code), F.lit(spec.total_name), _null(), _null())
 
 
-def pooled(rows: DataFrame, keys=IDENTITY + ("period",)) -> DataFrame:
+def pooled(rows: DataFrame, keys=IDENTITY + ("period",), extra: tuple[str, ...] = ()) -> DataFrame:
     """Sums numerator and denominator per key (NULLs skipped, all-NULL gives
     NULL) and adds rate = numerator / denominator, NULL for a 0 or NULL
-    denominator."""
+    denominator.  Columns named in ``extra`` are summed too."""
     return (
         rows.groupBy(*keys)
-        .agg(F.sum("den").alias("denominator"), F.sum("num").alias("numerator"))
+        .agg(
+            F.sum("den").alias("denominator"),
+            F.sum("num").alias("numerator"),
+            *[F.sum(c).alias(c) for c in extra],
+        )
         .withColumn("rate", safe_ratio("numerator", "denominator"))
     )
 
@@ -59,6 +63,7 @@ def rates_from_pairs(
     hierarchy: DataFrame,
     spec: ChartSpec = DEFAULT_SPEC,
     with_total: bool = True,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Four-level rate table from pivoted (org_type, org_code, period, num, den) keys.
 
@@ -75,8 +80,8 @@ def rates_from_pairs(
     levels = F.when(
         F.col("org_type") == F.lit(spec.total_type), F.array(total_level(spec))
     ).otherwise(F.array(*leaf_levels(spec)))
-    expanded = restated.select(F.inline(levels), "period", "num", "den")
-    return pooled(expanded).select(*RATE_COLUMNS)
+    expanded = restated.select(F.inline(levels), "period", "num", "den", *extra)
+    return pooled(expanded, extra=extra).select(*RATE_COLUMNS, *extra)
 
 
 def rate_table(

@@ -662,3 +662,78 @@ SELECT source, load_id, min(loaded_at) AS loaded_at, count(*) AS rows, count(DIS
 FROM t GROUP BY source, load_id"""
 
 CHART_INCREMENTAL_REFRESH_SQL = CHART_TABLE_SQL
+
+CHART_PARTITIONED_EXPORT_SQL = CHART_TABLE_SQL
+
+CHART_AS_OF_LOAD_SQL = CHART_TABLE_SQL.replace(
+    "FROM stacked GROUP BY org_type, org_code, period",
+    "FROM stacked WHERE loaded_at <= TIMESTAMPTZ '2021-06-30 00:00:00+00' GROUP BY org_type, org_code, period",
+    1,
+)
+
+REPORTED_LEVEL_CHART_SQL = RATES_CTE.replace(
+    "rate_table AS (", "unused_rates AS (", 1
+) + """,
+lv AS (
+  SELECT CASE WHEN org_type IN ('STP', 'ICB') THEN 'ICB' ELSE 'Region' END AS org_level,
+         upper(rtrim(org_code)) AS entity_code, period, sum(den) AS d, sum(num) AS n
+  FROM pairs WHERE org_type IN ('STP', 'ICB', 'REGION') GROUP BY 1, 2, 3
+),
+rate_table AS (
+  SELECT org_level, entity_code, CAST(NULL AS VARCHAR) AS entity_name, CAST(NULL AS VARCHAR) AS area_name,
+         CAST(NULL AS VARCHAR) AS region_name, period, d AS denominator, n AS numerator,
+         CASE WHEN d <> 0 THEN n / d END AS rate
+  FROM lv
+),""" + _LIMITS + """
+SELECT org_level, entity_code, period, denominator, numerator, rate, pbar, ucl, lcl, pbar_all, ucl_all, lcl_all
+FROM chart"""
+
+POINT_IN_TIME_RATES_SQL = RATES_CTE + """,
+xw AS (
+  SELECT upper(rtrim(old_code)) AS ok, upper(rtrim(new_code)) AS nk, count(*) AS times
+  FROM code_crosswalk GROUP BY 1, 2
+),
+ver AS (
+  SELECT DISTINCT unit_code, unit_name, area_code, area_name, region_code, region_name, effective_to
+  FROM org_hierarchy WHERE unit_type = 'CLINICAL COMMISSIONING GROUP'
+),
+k AS (
+  SELECT p.org_type, p.org_code, p.period, p.num, p.den, xw.ok, xw.nk, coalesce(xw.times, 1) AS times
+  FROM pairs p LEFT JOIN xw ON upper(rtrim(p.org_code)) = xw.ok
+  WHERE p.org_type IN ('CCG', 'SUB_ICB_LOC')
+),
+c AS (
+  SELECT k.*, v.unit_code, v.unit_name, v.area_code, v.area_name, v.region_code, v.region_name, v.effective_to
+  FROM k LEFT JOIN ver v ON k.nk = upper(rtrim(v.unit_code))
+   AND (v.effective_to IS NULL OR v.effective_to >= k.period)
+),
+pick AS (
+  SELECT * FROM c
+  QUALIFY unit_code IS NULL
+       OR effective_to IS NOT DISTINCT FROM min(effective_to) OVER (PARTITION BY org_type, org_code, period, ok, nk)
+),
+leafp AS (SELECT period, num * times AS num, den * times AS den, unit_code, unit_name, area_code, area_name,
+                 region_code, region_name FROM pick),
+lvl AS (
+  SELECT 'Sub ICB' AS org_level, unit_code AS entity_code, unit_name AS entity_name, area_name,
+         CAST(NULL AS VARCHAR) AS region_name, period, sum(den) AS d, sum(num) AS n
+  FROM leafp GROUP BY unit_code, unit_name, area_name, period
+  UNION ALL
+  SELECT 'ICB', area_code, area_name, area_name, region_name, period, sum(den), sum(num)
+  FROM leafp GROUP BY area_code, area_name, region_name, period
+  UNION ALL
+  SELECT 'Region', region_code, region_name, CAST(NULL AS VARCHAR), region_name, period, sum(den), sum(num)
+  FROM leafp GROUP BY region_code, region_name, period
+)
+SELECT org_level, entity_code, entity_name, area_name, region_name, period,
+       d AS denominator, n AS numerator, CASE WHEN d <> 0 THEN n / d END AS rate
+FROM lvl"""
+
+# Exact counterparts of the approximate summaries, for checking their error.
+EXACT_REPORTING_CODES_SQL = """
+WITH t AS (SELECT 'legacy' AS source, * FROM feed_legacy UNION ALL SELECT 'current', * FROM feed_current)
+SELECT source, period, count(DISTINCT upper(rtrim(org_code))) AS codes, count(*) AS rows FROM t GROUP BY ALL"""
+
+EXACT_CODE_ROWS_SQL = RATES_CTE + """
+SELECT upper(rtrim(org_code)) AS org_code, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
+FROM stacked GROUP BY 1"""
