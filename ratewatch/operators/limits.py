@@ -31,15 +31,26 @@ def phase_of(period: str | Column, cutoff) -> Column:
     return F.when(p < c, F.lit(BEFORE)).when(p > c, F.lit(AFTER))
 
 
-def pooled_over(window: Window) -> Column:
-    return safe_ratio(F.sum("numerator").over(window), F.sum("denominator").over(window))
+def _sums(df: DataFrame) -> tuple[str, str]:
+    """Columns to pool: the exact decimal sums when the rate table carries them."""
+    if "_num_x" in df.columns and "_den_x" in df.columns:
+        return "_num_x", "_den_x"
+    return "numerator", "denominator"
+
+
+def pooled_over(window: Window, df: DataFrame) -> Column:
+    n, d = _sums(df)
+    return safe_ratio(
+        F.sum(n).over(window).cast("double"), F.sum(d).over(window).cast("double")
+    )
 
 
 def history_limits(rates: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """Rate rows with a known code plus the whole-history centre line
     ``pbar_all`` and limits ``ucl_all`` / ``lcl_all``."""
     w = Window.partitionBy(*IDENTITY)
-    out = rates.where(F.col("entity_code").isNotNull()).withColumn("pbar_all", pooled_over(w))
+    known = rates.where(F.col("entity_code").isNotNull())
+    out = known.withColumn("pbar_all", pooled_over(w, known))
     ucl, lcl = control_limits_cols("pbar_all", "denominator", spec.sigmas)
     return out.withColumn("ucl_all", ucl).withColumn("lcl_all", lcl)
 
@@ -52,13 +63,14 @@ def phased_limits(history: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFra
         F.col("_phase").isNotNull()
     )
     w = Window.partitionBy(*IDENTITY, "_phase")
-    out = kept.withColumn("pbar", pooled_over(w))
+    out = kept.withColumn("pbar", pooled_over(w, kept))
     ucl, lcl = control_limits_cols("pbar", "denominator", spec.sigmas)
     return out.withColumn("ucl", ucl).withColumn("lcl", lcl).drop("_phase")
 
 
 def chart_from_rates(rates: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
-    """The published chart table from a rate table."""
+    """The published chart table from a rate table (pooling the exact sums when
+    the rate table carries them)."""
     return phased_limits(history_limits(rates, spec), spec).select(*CHART_COLUMNS)
 
 
@@ -68,14 +80,15 @@ def phase_baselines(rates: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFra
     phases it belongs to and one aggregation pools them all."""
     phase = phase_of("period", spec.cutoff)
     phases = F.when(phase.isNull(), F.array(F.lit(ALL))).otherwise(F.array(F.lit(ALL), phase))
+    n, d = _sums(rates)
     return (
         rates.where(F.col("entity_code").isNotNull())
         .withColumn("phase", F.explode(phases))
         .groupBy(*IDENTITY, "phase")
         .agg(
             F.count(F.lit(1)).alias("periods"),
-            F.sum("numerator").alias("numerator"),
-            F.sum("denominator").alias("denominator"),
+            F.sum(n).cast("double").alias("numerator"),
+            F.sum(d).cast("double").alias("denominator"),
         )
         .withColumn("pbar", safe_ratio("numerator", "denominator"))
         .select(*IDENTITY, "phase", "periods", "numerator", "denominator", "pbar")
@@ -86,8 +99,9 @@ def centre_line(rates: DataFrame, identity=IDENTITY, where: Column | None = None
     """One pooled pbar per identity over all its rows or the rows matching ``where``."""
     if where is not None:
         rates = rates.where(where)
+    n, d = _sums(rates)
     return rates.groupBy(*identity).agg(
-        safe_ratio(F.sum("numerator"), F.sum("denominator")).alias("pbar")
+        safe_ratio(F.sum(n).cast("double"), F.sum(d).cast("double")).alias("pbar")
     )
 
 
@@ -99,7 +113,7 @@ def code_joined_chart(rates: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataF
     Where each code has one identity this equals ``chart_from_rates``; kept
     for reconciliation against outputs produced that way.
     """
-    r = rates.select(*RATE_COLUMNS)
+    r = rates
     base_all = centre_line(r).withColumnRenamed("pbar", "pbar_all")
     s = (
         base_all.alias("b")

@@ -42,17 +42,28 @@ def total_level(spec: ChartSpec = DEFAULT_SPEC) -> Column:
     return _level(spec.total_level, F.lit(spec.total_code), F.lit(spec.total_name), _null(), _null())
 
 
+EXACT = ("_num_x", "_den_x")
+
+
 def pooled(rows: DataFrame, keys=IDENTITY + ("period",), extra: tuple[str, ...] = ()) -> DataFrame:
     """Sums numerator and denominator per key (NULLs skipped, all-NULL gives
     NULL) and adds rate = numerator / denominator, NULL for a 0 or NULL
-    denominator.  Columns named in ``extra`` are summed too."""
+    denominator.  Columns named in ``extra`` are summed too.
+
+    Decimal inputs are summed exactly (``_num_x``, ``_den_x``) and cast to
+    double afterwards, so results do not depend on the order in which
+    partitions are combined: a rerun gives the same bits however the input
+    is split.  The exact sums stay available to the centre lines.
+    """
     return (
         rows.groupBy(*keys)
         .agg(
-            F.sum("den").alias("denominator"),
-            F.sum("num").alias("numerator"),
+            F.sum("den").alias("_den_x"),
+            F.sum("num").alias("_num_x"),
             *[F.sum(c).alias(c) for c in extra],
         )
+        .withColumn("denominator", F.col("_den_x").cast("double"))
+        .withColumn("numerator", F.col("_num_x").cast("double"))
         .withColumn("rate", safe_ratio("numerator", "denominator"))
     )
 
@@ -81,7 +92,7 @@ def rates_from_pairs(
         F.col("org_type") == F.lit(spec.total_type), F.array(total_level(spec))
     ).otherwise(F.array(*leaf_levels(spec)))
     expanded = restated.select(F.inline(levels), "period", "num", "den", *extra)
-    return pooled(expanded, extra=extra).select(*RATE_COLUMNS, *extra)
+    return pooled(expanded, extra=extra).select(*RATE_COLUMNS, *extra, *EXACT)
 
 
 def rate_table(
@@ -103,9 +114,8 @@ def level_rates(restated: DataFrame, level: str, spec: ChartSpec = DEFAULT_SPEC)
     if level not in by_label:
         raise ValueError(f"unknown level {level!r}")
     ident = leaf_levels(spec)[by_label[level]]
-    return pooled(restated.select(ident.alias("_id"), "period", "num", "den").select("_id.*", "period", "num", "den")).select(
-        *RATE_COLUMNS
-    )
+    rows = restated.select(ident.alias("_id"), "period", "num", "den").select("_id.*", "period", "num", "den")
+    return pooled(rows).select(*RATE_COLUMNS, *EXACT)
 
 
 def reported_total(pairs: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
@@ -113,4 +123,4 @@ def reported_total(pairs: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFram
     rows = pairs.where(F.col("org_type") == F.lit(spec.total_type)).select(
         total_level(spec).alias("_id"), "period", "num", "den"
     )
-    return pooled(rows.select("_id.*", "period", "num", "den")).select(*RATE_COLUMNS)
+    return pooled(rows.select("_id.*", "period", "num", "den")).select(*RATE_COLUMNS, *EXACT)

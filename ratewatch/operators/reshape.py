@@ -39,6 +39,7 @@ def pivot_columns(
     keys: Sequence[str] = PIVOT_KEYS,
     name_col: str = "measure",
     value_col: str = "measure_value",
+    as_double: bool = True,
 ) -> DataFrame:
     """One row per distinct key with one column per listed measure.
 
@@ -46,13 +47,14 @@ def pivot_columns(
     largest value among that key's rows with exactly that measure name, as a
     double; NULL when there is none.  Keys that carry only other measures still
     yield a row.  Written as conditional maxima, so the pivot is one hash
-    aggregate with map-side partial aggregation and a single shuffle.
+    aggregate with map-side partial aggregation and a single shuffle.  With
+    ``as_double=False`` values keep their exact decimal type.
     """
     name, value = F.col(name_col), F.col(value_col)
-    aggs = [
-        F.max(F.when(name == F.lit(m), value)).cast("double").alias(out)
-        for out, m in measures.items()
-    ]
+    aggs = []
+    for out, m in measures.items():
+        agg = F.max(F.when(name == F.lit(m), value))
+        aggs.append((agg.cast("double") if as_double else agg).alias(out))
     return long.groupBy(*keys).agg(*aggs)
 
 
@@ -63,8 +65,9 @@ def pivot_measures(stacked: DataFrame, measures: Sequence[str] = FEED_MEASURES)
 
 
 def measure_pair(stacked: DataFrame, numerator: str, denominator: str) -> DataFrame:
-    """Pivot of the numerator and denominator measures into ``num`` and ``den``."""
-    return pivot_columns(stacked, {"num": numerator, "den": denominator})
+    """Pivot of the numerator and denominator measures into ``num`` and ``den``,
+    kept in the feed's exact decimal type so that later sums are exact."""
+    return pivot_columns(stacked, {"num": numerator, "den": denominator}, as_double=False)
 
 
 def union_distinct(*frames: DataFrame) -> DataFrame:

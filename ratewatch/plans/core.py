@@ -12,7 +12,7 @@ from ratewatch.operators import rates as R
 from ratewatch.operators import reshape as S
 from ratewatch.sources.feeds import load_inputs
 from ratewatch.sources.store import append_table, output_root, publish_table, read_published
-from ratewatch.spec import CHART_COLUMNS, FEED_SCHEMA, ChartSpec, DEFAULT_SPEC
+from ratewatch.spec import CHART_COLUMNS, FEED_SCHEMA, RATE_COLUMNS, ChartSpec, DEFAULT_SPEC
 
 
 def _target(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -25,11 +25,16 @@ def stacked_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return S.combine_feeds(i.legacy, i.current)
 
 
+def rates(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
+    """The rate table with its exact decimal sums, as input to other jobs."""
+    i = load_inputs(spark, folder)
+    return R.rate_table(S.combine_feeds(i.legacy, i.current), i.crosswalk, i.hierarchy, spec)
+
+
 def rate_table(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """Pooled rate per organisation and period at unit, area, region and
     national level, with old codes restated on today's units."""
-    i = load_inputs(spark, folder)
-    return R.rate_table(S.combine_feeds(i.legacy, i.current), i.crosswalk, i.hierarchy, spec)
+    return rates(spark, folder, spec).select(*RATE_COLUMNS)
 
 
 def history_limits(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
@@ -38,12 +43,12 @@ def history_limits(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_S
         "org_level", "entity_name", "entity_code", "area_name", "region_name", "period",
         "denominator", "numerator", "rate", "pbar_all", "ucl_all", "lcl_all",
     )
-    return L.history_limits(rate_table(spark, folder, spec), spec).select(*cols)
+    return L.history_limits(rates(spark, folder, spec), spec).select(*cols)
 
 
 def chart(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """The chart table as a lazy plan (not published)."""
-    return L.chart_from_rates(rate_table(spark, folder, spec), spec)
+    return L.chart_from_rates(rates(spark, folder, spec), spec)
 
 
 def chart_table(
@@ -97,19 +102,19 @@ def restated_leaf_rows(spark: SparkSession, folder: str, spec: ChartSpec = DEFAU
     out = H.restate(pairs, i.crosswalk, H.current_units(i.hierarchy, spec), spec)
     return out.select(
         "org_type", "org_code", "period",
-        F.col("num").alias("numerator"), F.col("den").alias("denominator"),
+        F.col("num").cast("double").alias("numerator"), F.col("den").cast("double").alias("denominator"),
         *H.UNIT_COLUMNS,
     )
 
 
 def phase_baselines(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """Centre line per identity for the whole history and each side of the cutoff."""
-    return L.phase_baselines(rate_table(spark, folder, spec), spec)
+    return L.phase_baselines(rates(spark, folder, spec), spec)
 
 
 def chart_table_code_joined(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """The chart with baselines joined back on the code alone."""
-    return L.code_joined_chart(rate_table(spark, folder, spec), spec)
+    return L.code_joined_chart(rates(spark, folder, spec), spec)
 
 
 def national_control_chart(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:

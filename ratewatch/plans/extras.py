@@ -17,7 +17,7 @@ from ratewatch.operators import lineage as G
 from ratewatch.operators import models as M
 from ratewatch.operators import rates as R
 from ratewatch.operators import reshape as S
-from ratewatch.plans.core import _target, chart, rate_table
+from ratewatch.plans.core import _target, chart, rates
 from ratewatch.sources.feeds import load_inputs
 from ratewatch.sources.store import publish_table
 from ratewatch.spec import CHART_COLUMNS, IDENTITY, RATE_COLUMNS, ChartSpec, DEFAULT_SPEC
@@ -92,7 +92,7 @@ def chain_restated_rates(spark: SparkSession, folder: str, spec: ChartSpec = DEF
     restated = pairs.withColumn("_code_key", code_key("org_code", spec.case_sensitive)).join(
         lookup, "_code_key", "left"
     )
-    return R.level_rates(restated, spec.unit_level, spec)
+    return R.level_rates(restated, spec.unit_level, spec).select(*RATE_COLUMNS)
 
 
 def point_in_time_rates(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
@@ -109,7 +109,7 @@ def point_in_time_rates(spark: SparkSession, folder: str, spec: ChartSpec = DEFA
 
 def revised_limits(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """Whole-history limits recomputed without out-of-control points."""
-    return L.revised_limits(L.history_limits(rate_table(spark, folder, spec), spec), spec)
+    return L.revised_limits(L.history_limits(rates(spark, folder, spec), spec), spec)
 
 
 def approx_reporting_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,4 +161,5 @@ def missing_value_imputation(spark: SparkSession, folder: str, spec: ChartSpec =
         S.combine_feeds(i.legacy, i.current).where(F.col("org_type").isin(*spec.leaf_types, spec.total_type)),
         spec.numerator, spec.denominator,
     )
-    return R.rates_from_pairs(M.impute_pairs(pairs, spec), i.crosswalk, i.hierarchy, spec, extra=("imputed",))
+    imputed = R.rates_from_pairs(M.impute_pairs(pairs, spec), i.crosswalk, i.hierarchy, spec, extra=("imputed",))
+    return imputed.select(*RATE_COLUMNS, "imputed")

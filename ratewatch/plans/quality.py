@@ -133,7 +133,7 @@ def reported_vs_derived_areas(spark: SparkSession, folder: str, spec: ChartSpec
 def newest_value_rates(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """The four-level rate table with the most recently loaded value winning."""
     i, stacked = _stacked(spark, folder)
-    return R.rate_table(Q.rows_of_load(stacked, "last"), i.crosswalk, i.hierarchy, spec)
+    return R.rate_table(Q.rows_of_load(stacked, "last"), i.crosswalk, i.hierarchy, spec).select(*RATE_COLUMNS)
 
 
 def revision_impact(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:

@@ -17,8 +17,8 @@ stacked AS (
 ),
 pairs AS (
   SELECT org_type, org_code, period,
-         CAST(max(CASE WHEN measure = 'REGISTER_65_PLUS' THEN measure_value END) AS DOUBLE) AS num,
-         CAST(max(CASE WHEN measure = 'ESTIMATE_65_PLUS' THEN measure_value END) AS DOUBLE) AS den
+         max(CASE WHEN measure = 'REGISTER_65_PLUS' THEN measure_value END) AS num,
+         max(CASE WHEN measure = 'ESTIMATE_65_PLUS' THEN measure_value END) AS den
   FROM stacked GROUP BY org_type, org_code, period
 ),
 units AS (
@@ -48,18 +48,23 @@ levels AS (
   SELECT 'National', 'England', 'England', CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), period, sum(den), sum(num)
   FROM pairs WHERE org_type = 'COUNTRY_RESPONSIBILITY' GROUP BY period
 ),
-rate_table AS (
+rate_x AS (
   SELECT org_level, entity_code, entity_name, area_name, region_name, period,
-         d AS denominator, n AS numerator, CASE WHEN d <> 0 THEN n / d END AS rate
+         CAST(d AS DOUBLE) AS denominator, CAST(n AS DOUBLE) AS numerator,
+         CASE WHEN d <> 0 THEN CAST(n AS DOUBLE) / CAST(d AS DOUBLE) END AS rate, n AS nx, d AS dx
   FROM levels
+),
+rate_table AS (
+  SELECT org_level, entity_code, entity_name, area_name, region_name, period, denominator, numerator, rate
+  FROM rate_x
 )"""
 
 # Whole-history and phase centre lines as aggregate-and-join.
 _LIMITS = """
-known AS (SELECT * FROM rate_table WHERE entity_code IS NOT NULL),
+known AS (SELECT * FROM rate_x WHERE entity_code IS NOT NULL),
 base_all AS (
   SELECT org_level, entity_code, entity_name, area_name, region_name,
-         CASE WHEN sum(denominator) <> 0 THEN sum(numerator) / sum(denominator) END AS pbar_all
+         CASE WHEN sum(dx) <> 0 THEN CAST(sum(nx) AS DOUBLE) / CAST(sum(dx) AS DOUBLE) END AS pbar_all
   FROM known GROUP BY ALL
 ),
 hist AS (
@@ -80,7 +85,7 @@ phased AS (
 ),
 base_phase AS (
   SELECT org_level, entity_code, entity_name, area_name, region_name, phase,
-         CASE WHEN sum(denominator) <> 0 THEN sum(numerator) / sum(denominator) END AS pbar
+         CASE WHEN sum(dx) <> 0 THEN CAST(sum(nx) AS DOUBLE) / CAST(sum(dx) AS DOUBLE) END AS pbar
   FROM phased GROUP BY ALL
 ),
 chart AS (
@@ -135,20 +140,20 @@ SELECT org_type, org_code, period, num AS numerator, den AS denominator,
        unit_code, unit_name, area_code, area_name, region_code, region_name FROM leaf"""
 
 PHASE_BASELINES_SQL = RATES_CTE + """,
-known AS (SELECT * FROM rate_table WHERE entity_code IS NOT NULL),
+known AS (SELECT * FROM rate_x WHERE entity_code IS NOT NULL),
 tagged AS (
   SELECT *, 'all' AS phase FROM known
   UNION ALL SELECT *, 'before' FROM known WHERE period < DATE '2020-03-01'
   UNION ALL SELECT *, 'after' FROM known WHERE period > DATE '2020-03-01'
 )
 SELECT org_level, entity_code, entity_name, area_name, region_name, phase,
-       count(*) AS periods, sum(numerator) AS numerator, sum(denominator) AS denominator,
-       CASE WHEN sum(denominator) <> 0 THEN sum(numerator) / sum(denominator) END AS pbar
+       count(*) AS periods, CAST(sum(nx) AS DOUBLE) AS numerator, CAST(sum(dx) AS DOUBLE) AS denominator,
+       CASE WHEN sum(dx) <> 0 THEN CAST(sum(nx) AS DOUBLE) / CAST(sum(dx) AS DOUBLE) END AS pbar
 FROM tagged GROUP BY ALL"""
 
 NATIONAL_CONTROL_CHART_SQL = RATES_CTE + """,
-nat AS (SELECT * FROM rate_table WHERE org_level = 'National'),
-b AS (SELECT CASE WHEN sum(denominator) <> 0 THEN sum(numerator) / sum(denominator) END AS p FROM nat)
+nat AS (SELECT * FROM rate_x WHERE org_level = 'National'),
+b AS (SELECT CASE WHEN sum(dx) <> 0 THEN CAST(sum(nx) AS DOUBLE) / CAST(sum(dx) AS DOUBLE) END AS p FROM nat)
 SELECT period, denominator, numerator, rate, p AS pbar_all,
   CASE WHEN denominator > 0 AND p * (1 - p) >= 0 THEN p + 3 * sqrt(p * (1 - p) / denominator) END AS ucl_all,
   CASE WHEN denominator > 0 AND p * (1 - p) >= 0 THEN p - 3 * sqrt(p * (1 - p) / denominator) END AS lcl_all
@@ -157,8 +162,8 @@ FROM nat, b"""
 CHART_TABLE_CODE_JOINED_SQL = RATES_CTE + """,
 b AS (
   SELECT org_level, entity_code, entity_name, area_name, region_name,
-         CASE WHEN sum(denominator) <> 0 THEN sum(numerator) / sum(denominator) END AS pbar_all
-  FROM rate_table GROUP BY ALL
+         CASE WHEN sum(dx) <> 0 THEN CAST(sum(nx) AS DOUBLE) / CAST(sum(dx) AS DOUBLE) END AS pbar_all
+  FROM rate_x GROUP BY ALL
 ),
 s AS (
   SELECT DISTINCT b.org_level, b.entity_code, b.entity_name, b.area_name, b.region_name, b.pbar_all,
@@ -171,13 +176,13 @@ s AS (
 ),
 xb AS (
   SELECT org_level, entity_code, entity_name, area_name, region_name,
-         CASE WHEN sum(denominator) <> 0 THEN sum(numerator) / sum(denominator) END AS pbar
-  FROM rate_table WHERE period < DATE '2020-03-01' GROUP BY ALL
+         CASE WHEN sum(dx) <> 0 THEN CAST(sum(nx) AS DOUBLE) / CAST(sum(dx) AS DOUBLE) END AS pbar
+  FROM rate_x WHERE period < DATE '2020-03-01' GROUP BY ALL
 ),
 xa AS (
   SELECT org_level, entity_code, entity_name, area_name, region_name,
-         CASE WHEN sum(denominator) <> 0 THEN sum(numerator) / sum(denominator) END AS pbar
-  FROM rate_table WHERE period > DATE '2020-03-01' GROUP BY ALL
+         CASE WHEN sum(dx) <> 0 THEN CAST(sum(nx) AS DOUBLE) / CAST(sum(dx) AS DOUBLE) END AS pbar
+  FROM rate_x WHERE period > DATE '2020-03-01' GROUP BY ALL
 ),
 ph AS (
   SELECT x.*, y.period, y.denominator, y.numerator, y.rate, y.pbar_all, y.ucl_all, y.lcl_all
@@ -673,16 +678,16 @@ CHART_AS_OF_LOAD_SQL = CHART_TABLE_SQL.replace(
 
 REPORTED_LEVEL_CHART_SQL = RATES_CTE.replace(
     "rate_table AS (", "unused_rates AS (", 1
-) + """,
+).replace("rate_x AS (", "unused_rate_x AS (", 1) + """,
 lv AS (
   SELECT CASE WHEN org_type IN ('STP', 'ICB') THEN 'ICB' ELSE 'Region' END AS org_level,
          upper(rtrim(org_code)) AS entity_code, period, sum(den) AS d, sum(num) AS n
   FROM pairs WHERE org_type IN ('STP', 'ICB', 'REGION') GROUP BY 1, 2, 3
 ),
-rate_table AS (
+rate_x AS (
   SELECT org_level, entity_code, CAST(NULL AS VARCHAR) AS entity_name, CAST(NULL AS VARCHAR) AS area_name,
-         CAST(NULL AS VARCHAR) AS region_name, period, d AS denominator, n AS numerator,
-         CASE WHEN d <> 0 THEN n / d END AS rate
+         CAST(NULL AS VARCHAR) AS region_name, period, CAST(d AS DOUBLE) AS denominator, CAST(n AS DOUBLE) AS numerator,
+         CASE WHEN d <> 0 THEN CAST(n AS DOUBLE) / CAST(d AS DOUBLE) END AS rate, n AS nx, d AS dx
   FROM lv
 ),""" + _LIMITS + """
 SELECT org_level, entity_code, period, denominator, numerator, rate, pbar, ucl, lcl, pbar_all, ucl_all, lcl_all

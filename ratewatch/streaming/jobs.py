@@ -140,8 +140,8 @@ def chart_incremental_refresh(
     )
     m, v = F.col("measure"), F.col("measure_value")
     pairs = rows.groupBy("org_type", "org_code", "period").agg(
-        F.max(F.when(m == F.lit(spec.numerator), v)).cast("double").alias("num"),
-        F.max(F.when(m == F.lit(spec.denominator), v)).cast("double").alias("den"),
+        F.max(F.when(m == F.lit(spec.numerator), v)).alias("num"),
+        F.max(F.when(m == F.lit(spec.denominator), v)).alias("den"),
     )
 
     def finish(b: DataFrame) -> DataFrame:
