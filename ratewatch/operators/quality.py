@@ -39,20 +39,33 @@ def feed_overlap(legacy: DataFrame, current: DataFrame) -> DataFrame:
 
 def duplicate_feed_keys(stacked: DataFrame) -> DataFrame:
     """Keys occurring more than once in the stacked feeds and how their values
-    disagree.  Full rows are counted first, so a hot key is reduced to one row
-    per distinct value and load before the per-key aggregation."""
-    full = stacked.groupBy(*stacked.columns).agg(F.count(F.lit(1)).alias("_n"))
+    disagree.
+
+    Most keys occur once, so the key's row count is taken first as a window
+    over the key (one shuffle), single rows are dropped, and the remaining
+    repeated keys are measured in place: the following aggregations group by
+    the key plus a column and reuse that partitioning instead of shuffling
+    again.  A key's rows are bounded by the loads that re-sent it.
+    """
+    w = Window.partitionBy(*KEY)
+    repeated = stacked.withColumn("_rows", F.count(F.lit(1)).over(w)).where(F.col("_rows") >= 2)
+    full = repeated.groupBy(*KEY, "measure_value", "loaded_at", "load_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    per_value = full.groupBy(*KEY, "measure_value").agg(
+        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_full"),
+        F.collect_set("loaded_at").alias("_loads"),
+    )
     return (
-        full.groupBy(*KEY)
+        per_value.groupBy(*KEY)
         .agg(
             F.sum("_n").alias("rows"),
-            F.count(F.lit(1)).alias("_distinct_rows"),
-            F.countDistinct("measure_value").alias("distinct_values"),
+            F.sum("_full").alias("_distinct_rows"),
+            F.count("measure_value").alias("distinct_values"),
             _dbl(F.min("measure_value")).alias("min_value"),
             _dbl(F.max("measure_value")).alias("max_value"),
-            F.countDistinct("loaded_at").alias("loads"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("_loads")))).cast("long").alias("loads"),
         )
-        .where(F.col("rows") >= 2)
         .select(
             *KEY, "rows", (F.col("rows") - F.col("_distinct_rows")).alias("exact_repeats"),
             "distinct_values", "min_value", "max_value", "loads",
