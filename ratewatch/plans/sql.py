@@ -742,3 +742,57 @@ SELECT source, period, count(DISTINCT upper(rtrim(org_code))) AS codes, count(*)
 EXACT_CODE_ROWS_SQL = RATES_CTE + """
 SELECT upper(rtrim(org_code)) AS org_code, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
 FROM stacked GROUP BY 1"""
+
+SCAN_TABLE_SQL = "SELECT org_type, org_code, measure, measure_value, period FROM feed_legacy"
+
+SINK_OVERWRITE_SQL = RATE_TABLE_SQL
+
+FILTER_CURRENT_SQL = """
+SELECT * FROM org_hierarchy WHERE effective_to IS NULL AND unit_type = 'CLINICAL COMMISSIONING GROUP'"""
+
+FILTER_ORG_TYPE_SQL = RATES_CTE + """
+SELECT org_type, org_code, measure, measure_value, period FROM stacked WHERE org_type IN ('CCG', 'SUB_ICB_LOC')"""
+
+FILTER_PHASE_SQL = RATES_CTE + """
+SELECT *, CASE WHEN period < DATE '2020-03-01' THEN 'before' ELSE 'after' END AS phase
+FROM rate_table WHERE entity_code IS NOT NULL AND period <> DATE '2020-03-01'"""
+
+JOIN_CROSSWALK_SQL = RATES_CTE + """
+SELECT p.org_type, p.org_code, p.period, x.new_code
+FROM pairs p LEFT JOIN code_crosswalk x ON upper(rtrim(p.org_code)) = upper(rtrim(x.old_code))
+WHERE p.org_type IN ('CCG', 'SUB_ICB_LOC')"""
+
+JOIN_HIERARCHY_SQL = RATES_CTE + """
+SELECT x.old_code, x.new_code, u.unit_code, u.unit_name, u.area_code, u.area_name, u.region_code, u.region_name
+FROM code_crosswalk x LEFT JOIN units u ON upper(rtrim(x.new_code)) = upper(rtrim(u.unit_code))"""
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM org_hierarchy"
+
+UNION_DISTINCT_SQL = """
+SELECT org_type, org_code, measure, measure_value, period FROM feed_legacy
+UNION
+SELECT org_type, org_code, measure, measure_value, period FROM feed_current"""
+
+GROUPED_SUM_SQL = RATES_CTE + """
+SELECT org_type, period, CAST(sum(num) AS DOUBLE) AS numerator, CAST(sum(den) AS DOUBLE) AS denominator
+FROM pairs GROUP BY org_type, period"""
+
+RATIO_OF_SUMS_SQL = RATES_CTE + """
+SELECT org_type, period, CAST(sum(num) AS DOUBLE) AS numerator, CAST(sum(den) AS DOUBLE) AS denominator,
+       CASE WHEN sum(den) <> 0 THEN CAST(sum(num) AS DOUBLE) / CAST(sum(den) AS DOUBLE) END AS rate
+FROM pairs GROUP BY org_type, period"""
+
+LEVEL_RATES_SQL = RATES_CTE + "\nSELECT * FROM rate_table WHERE org_level <> 'National'"
+
+REPORTED_TOTAL_SQL = RATES_CTE + "\nSELECT * FROM rate_table WHERE org_level = 'National'"
+
+CENTRE_LINE_SQL = RATES_CTE + """
+SELECT org_level, entity_code, entity_name, area_name, region_name,
+       CASE WHEN sum(dx) <> 0 THEN CAST(sum(nx) AS DOUBLE) / CAST(sum(dx) AS DOUBLE) END AS pbar
+FROM rate_x WHERE entity_code IS NOT NULL GROUP BY ALL"""
+
+BINOMIAL_SIGMA_SQL = CHART_CTE + """
+SELECT org_level, entity_code, entity_name, area_name, region_name, period, denominator, pbar_all,
+       CASE WHEN denominator > 0 AND pbar_all * (1 - pbar_all) >= 0
+            THEN sqrt(pbar_all * (1 - pbar_all) / denominator) END AS sigma
+FROM hist"""
