@@ -91,9 +91,14 @@ def publish_table(
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-
     fs, jtarget = _fs(spark, target)
+    try:
+        writer.parquet(staging)
+    except Exception:
+        # The half-written version is this run's own staging folder.
+        fs.delete(_path(spark, staging), True)
+        raise
+
     aside = _path(spark, f"{target}{_PREVIOUS}{run}")
     had_previous = fs.exists(jtarget)
     if had_previous:
