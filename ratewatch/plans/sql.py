@@ -796,3 +796,48 @@ SELECT org_level, entity_code, entity_name, area_name, region_name, period, deno
        CASE WHEN denominator > 0 AND pbar_all * (1 - pbar_all) >= 0
             THEN sqrt(pbar_all * (1 - pbar_all) / denominator) END AS sigma
 FROM hist"""
+
+_CLOSURE = """
+cur AS (SELECT DISTINCT upper(rtrim(unit_code)) AS code FROM units),
+links AS (
+  SELECT DISTINCT upper(rtrim(old_code)) AS node, upper(rtrim(new_code)) AS nxt FROM code_crosswalk
+  WHERE new_code IS NOT NULL AND upper(rtrim(old_code)) <> upper(rtrim(new_code))
+),
+starts AS (SELECT DISTINCT upper(rtrim(old_code)) AS s FROM code_crosswalk),
+walk(s, node, hops, path) AS (
+  SELECT s, s, 0, [s] FROM starts
+  UNION ALL
+  SELECT w.s, l.nxt, w.hops + 1, list_append(w.path, l.nxt)
+  FROM walk w JOIN links l ON l.node = w.node
+  WHERE w.node NOT IN (SELECT code FROM cur) AND NOT list_contains(w.path, l.nxt)
+),
+ends AS (
+  SELECT s, node AS final, hops FROM walk WHERE node IN (SELECT code FROM cur)
+  UNION ALL
+  SELECT s, node, hops FROM walk w
+  WHERE node NOT IN (SELECT code FROM cur) AND NOT EXISTS (SELECT 1 FROM links l WHERE l.node = w.node)
+  UNION ALL
+  SELECT w.s, w.node, w.hops FROM walk w JOIN links l ON l.node = w.node
+  WHERE w.node NOT IN (SELECT code FROM cur) AND list_contains(w.path, l.nxt)
+),
+closure AS (
+  SELECT e.s AS old_code, e.final AS final_code, CAST(min(e.hops) AS INTEGER) AS hops,
+         bool_or(c.code IS NOT NULL) AS is_current
+  FROM ends e LEFT JOIN cur c ON e.final = c.code GROUP BY e.s, e.final
+)"""
+
+CROSSWALK_CLOSURE_SQL = "WITH RECURSIVE " + _BASE + "," + _CLOSURE + "\nSELECT * FROM closure"
+
+CHAIN_RESTATED_RATES_SQL = "WITH RECURSIVE " + _BASE + "," + _CLOSURE + """,
+chain_leaf AS (
+  SELECT p.period, p.num, p.den, u.unit_code, u.unit_name, u.area_name
+  FROM pairs p
+  LEFT JOIN closure c ON upper(rtrim(p.org_code)) = c.old_code AND c.is_current
+  LEFT JOIN units u ON c.final_code = upper(rtrim(u.unit_code))
+  WHERE p.org_type IN ('CCG', 'SUB_ICB_LOC')
+)
+SELECT 'Sub ICB' AS org_level, unit_code AS entity_code, unit_name AS entity_name, area_name,
+       CAST(NULL AS VARCHAR) AS region_name, period, CAST(sum(den) AS DOUBLE) AS denominator,
+       CAST(sum(num) AS DOUBLE) AS numerator,
+       CASE WHEN sum(den) <> 0 THEN CAST(sum(num) AS DOUBLE) / CAST(sum(den) AS DOUBLE) END AS rate
+FROM chain_leaf GROUP BY unit_code, unit_name, area_name, period"""

@@ -199,3 +199,12 @@ def test_audit_sample_counts_and_repeatability(spark, sf001):
     assert a.exceptAll(chart_df).count() == 0
     assert a.exceptAll(extras.audit_sample(spark, sf001)).count() == 0
     assert a.exceptAll(extras.audit_sample(spark, sf001, seed=7)).count() > 0
+
+
+@pytest.mark.parametrize(
+    "job,statement",
+    [(extras.crosswalk_closure, sql.CROSSWALK_CLOSURE_SQL), (extras.chain_restated_rates, sql.CHAIN_RESTATED_RATES_SQL)],
+    ids=["crosswalk_closure", "chain_restated_rates"],
+)
+def test_chain_jobs_match_recursive_sql(spark, sf001, job, statement):
+    assert_same(job(spark, sf001), sf001, statement)
