@@ -141,7 +141,7 @@ def unmapped_codes(
         F.count(F.lit(1)).alias("keys"),
         F.min("period").alias("first_period"),
         F.max("period").alias("last_period"),
-        F.sum("den").alias("denominator"),
+        F.sum("den").cast("double").alias("denominator"),
     )
     unit_keys = units.select(code_key("unit_code", cs).alias("_n")).distinct().withColumn("_hit", F.lit(True))
     links = (
@@ -293,11 +293,13 @@ def restatement_bridge(leaf_pairs: DataFrame, restated: DataFrame) -> DataFrame:
     """Per period: reported leaf denominator, what restatement keeps, what it
     loses to unmapped codes, and the excess repeated through splits."""
     zero = F.lit(0.0)
-    reported = leaf_pairs.groupBy("period").agg(F.coalesce(F.sum("den"), zero).alias("reported_den"))
+    reported = leaf_pairs.groupBy("period").agg(
+        F.coalesce(F.sum("den").cast("double"), zero).alias("reported_den")
+    )
     mapped = F.col("unit_code").isNotNull()
     kept = restated.groupBy("period").agg(
-        F.coalesce(F.sum(F.when(mapped, F.col("den"))), zero).alias("restated_den"),
-        F.coalesce(F.sum(F.when(~mapped, F.col("den"))), zero).alias("unmapped_den"),
+        F.coalesce(F.sum(F.when(mapped, F.col("den"))).cast("double"), zero).alias("restated_den"),
+        F.coalesce(F.sum(F.when(~mapped, F.col("den"))).cast("double"), zero).alias("unmapped_den"),
     )
     return (
         reported.join(kept, "period", "left")
@@ -315,10 +317,15 @@ def merged_unit_contributions(restated: DataFrame, spec: ChartSpec = DEFAULT_SPE
     per_code = (
         restated.where(F.col("unit_code").isNotNull())
         .groupBy("unit_code", "unit_name", "period", code_key("org_code", spec.case_sensitive).alias("org_code"))
-        .agg(F.sum("num").alias("numerator"), F.sum("den").alias("denominator"))
+        .agg(
+            F.sum("num").cast("double").alias("numerator"),
+            F.sum("den").cast("double").alias("denominator"),
+            F.sum("den").alias("_den_x"),
+        )
     )
     w = Window.partitionBy("unit_code", "unit_name", "period")
-    return per_code.withColumn("den_share", safe_ratio(F.col("denominator"), F.sum("denominator").over(w)))
+    total = F.sum("_den_x").over(w).cast("double")
+    return per_code.withColumn("den_share", safe_ratio(F.col("denominator"), total)).drop("_den_x")
 
 
 def reported_vs_derived_areas(pairs: DataFrame, rates: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
@@ -326,7 +333,10 @@ def reported_vs_derived_areas(pairs: DataFrame, rates: DataFrame, spec: ChartSpe
     reported = (
         pairs.where(F.col("org_type").isin(*spec.area_types))
         .groupBy(code_key("org_code", spec.case_sensitive).alias("area_code"), "period")
-        .agg(F.sum("den").alias("reported_den"), F.sum("num").alias("reported_num"))
+        .agg(
+            F.sum("den").cast("double").alias("reported_den"),
+            F.sum("num").cast("double").alias("reported_num"),
+        )
     )
     derived = (
         rates.where((F.col("org_level") == F.lit(spec.area_level)) & F.col("entity_code").isNotNull())
