@@ -73,3 +73,22 @@ def run_available(
         .start()
     )
     query.awaitTermination()
+
+
+def run_updates(
+    aggregated: DataFrame,
+    merge: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    name: str,
+) -> None:
+    """As ``run_available``, but hands ``merge`` only the keys whose aggregate
+    changed in the batch (update output mode), each with its full value."""
+    query = (
+        aggregated.writeStream.queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}")
+        .outputMode("update")
+        .foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()

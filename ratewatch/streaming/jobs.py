@@ -12,7 +12,11 @@ from ratewatch.operators.rates import rates_from_pairs
 from ratewatch.sources.feeds import load_inputs
 from ratewatch.sources.store import exists, publish_table, read_published
 from ratewatch.spec import CHART_COLUMNS, ChartSpec, DEFAULT_SPEC
-from ratewatch.streaming.feeds import both_feeds, locations, run_available
+from pyspark.sql import types as T
+
+from ratewatch.spec import FEED_SCHEMA
+from ratewatch.streaming.feeds import both_feeds, locations, run_available, run_updates
+from ratewatch.streaming.merge import merge_partitions, overwrite_partitions, read_store, touched_filter
 
 KEY = ("org_type", "org_code", "measure", "period")
 
@@ -30,25 +34,62 @@ def _run(spark, name, folder, out_dir, aggregated, finish, max_files_per_trigger
     return read_published(spark, target)
 
 
+MEASURE_STORE_SCHEMA = T.StructType(
+    [FEED_SCHEMA[c] for c in KEY]
+    + [
+        FEED_SCHEMA["measure_value"],
+        T.StructField("rows", T.LongType()),
+        T.StructField("first_loaded_at", T.TimestampType()),
+        T.StructField("last_loaded_at", T.TimestampType()),
+    ]
+)
+
+
+def _keyed_store(spark, name, folder, out_dir, aggregated, finish, schema, keys, max_files_per_trigger):
+    target, checkpoint = locations(spark, name, folder, out_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_partitions(finish(batch), target, keys, schema)
+
+    run_updates(aggregated, merge, checkpoint, name)
+    if not exists(spark, target):
+        # No file has arrived yet: an empty store.
+        spark.createDataFrame([], schema).write.partitionBy("period").parquet(target)
+    return read_store(spark, target, schema)
+
+
 def measure_store_upsert(
     spark: SparkSession, folder: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keyed store of (org_type, org_code, measure, period) holding the largest
-    value, the number of rows seen and the first and last load times."""
+    value, the number of rows seen and the first and last load times.
+
+    The running aggregate per key is the streaming state (exactly once, in
+    the checkpoint); each batch merges the keys it changed into the store,
+    rewriting only the periods they belong to.
+    """
     agg = both_feeds(spark, folder, max_files_per_trigger).groupBy(*KEY).agg(
         F.max("measure_value").alias("measure_value"),
         F.count(F.lit(1)).alias("rows"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    return _run(spark, "measure_store", folder, out_dir, agg, lambda b: b, max_files_per_trigger)
+    return _keyed_store(
+        spark, "measure_store", folder, out_dir, agg, lambda b: b, MEASURE_STORE_SCHEMA, KEY,
+        max_files_per_trigger,
+    )
+
+
+LATEST_STORE_SCHEMA = T.StructType(
+    [FEED_SCHEMA[c] for c in KEY] + [FEED_SCHEMA["measure_value"], FEED_SCHEMA["loaded_at"], FEED_SCHEMA["load_id"]]
+)
 
 
 def latest_value_upsert(
     spark: SparkSession, folder: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keyed store where the most recently loaded value wins; rows arriving
-    late never overwrite a later load."""
+    late never overwrite a later load.  Merged per batch like the measure store."""
     agg = both_feeds(spark, folder, max_files_per_trigger).groupBy(*KEY).agg(
         # Structs order field by field with NULL first: the latest load, then
         # its largest non-NULL value / its smallest load id.
@@ -64,28 +105,67 @@ def latest_value_upsert(
             (-F.col("_l.neg_id")).alias("load_id"),
         )
 
-    return _run(spark, "latest_value_store", folder, out_dir, agg, finish, max_files_per_trigger)
+    return _keyed_store(
+        spark, "latest_value_store", folder, out_dir, agg, finish, LATEST_STORE_SCHEMA, KEY,
+        max_files_per_trigger,
+    )
+
+
+LOADS_SCHEMA = T.StructType(
+    [FEED_SCHEMA[c] for c in KEY] + [FEED_SCHEMA["loaded_at"], T.StructField("value", T.DecimalType(18, 4))]
+)
+REVISIONS_SCHEMA = T.StructType(
+    [FEED_SCHEMA[c] for c in KEY]
+    + [
+        FEED_SCHEMA["loaded_at"],
+        T.StructField("value", T.DecimalType(18, 4)),
+        T.StructField("previous_loaded_at", T.TimestampType()),
+        T.StructField("previous_value", T.DecimalType(18, 4)),
+        T.StructField("changed", T.BooleanType()),
+    ]
+)
+
+
+def revisions(loads: DataFrame) -> DataFrame:
+    """Every load of a key after its first, with the previous load's value."""
+    w = Window.partitionBy(*KEY).orderBy("loaded_at")
+    return (
+        loads.withColumn("previous_loaded_at", F.lag("loaded_at").over(w))
+        .withColumn("previous_value", F.lag("value").over(w))
+        .where(F.col("previous_loaded_at").isNotNull())
+        .withColumn("changed", ~F.col("value").eqNullSafe(F.col("previous_value")))
+        .select(*KEY, "loaded_at", "value", "previous_loaded_at", "previous_value", "changed")
+    )
 
 
 def late_revision_stream(
     spark: SparkSession, folder: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Every re-sent key in a later load with its previous and new value."""
+    """Every re-sent key in a later load with its previous and new value.
+
+    State: each key's value per load.  Each batch merges the (key, load)
+    values it changed into a loads table partitioned by period, then
+    recomputes the revisions of the touched periods only (a key never spans
+    two periods) and swaps those partitions into the output.
+    """
     agg = both_feeds(spark, folder, max_files_per_trigger).groupBy(*KEY, "loaded_at").agg(
         F.max("measure_value").alias("value")
     )
-    w = Window.partitionBy(*KEY).orderBy("loaded_at")
-
-    def finish(b: DataFrame) -> DataFrame:
-        return (
-            b.withColumn("previous_loaded_at", F.lag("loaded_at").over(w))
-            .withColumn("previous_value", F.lag("value").over(w))
-            .where(F.col("previous_loaded_at").isNotNull())
-            .withColumn("changed", ~F.col("value").eqNullSafe(F.col("previous_value")))
-            .select(*KEY, "loaded_at", "value", "previous_loaded_at", "previous_value", "changed")
-        )
-
-    return _run(spark, "late_revisions", folder, out_dir, agg, finish, max_files_per_trigger)
+    target, checkpoint = locations(spark, "late_revisions", folder, out_dir)
+    loads_target = target + "_loads"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        touched = [r[0] for r in batch.select("period").distinct().collect()]
+        if not touched:
+            return
+        merge_partitions(batch, loads_target, KEY + ("loaded_at",), LOADS_SCHEMA)
+        loads = spark.read.schema(LOADS_SCHEMA).parquet(loads_target).where(touched_filter(touched))
+        overwrite_partitions(revisions(loads), target, REVISIONS_SCHEMA)
+
+    run_updates(agg, merge, checkpoint, "late_revisions")
+    if not exists(spark, target):
+        spark.createDataFrame([], REVISIONS_SCHEMA).write.partitionBy("period").parquet(target)
+    return read_store(spark, target, REVISIONS_SCHEMA)
 
 
 def load_monitor(

@@ -1,0 +1,86 @@
+"""Merging changed keys into a keyed table partitioned by period.
+
+A batch of changed keys touches only some periods (new loads cover recent
+months, revisions a few older ones).  Only those period partitions are
+rewritten: their current rows minus the changed keys, plus the changed rows.
+The merged partitions are first written to a staging folder of the run and
+then swapped in with dynamic partition overwrite, so the table is never read
+and overwritten by the same job.  Changed rows carry the key's complete
+value, so applying a batch twice gives the same table.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ratewatch.sources.store import _fs, _path, exists
+
+
+def _condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def merge_partitions(
+    changed: DataFrame, target: str, keys: Sequence[str], schema: T.StructType, partition: str = "period"
+) -> None:
+    """Upserts ``changed`` (one row per key) into the table at ``target``."""
+    spark = changed.sparkSession
+    changed = changed.select(*schema.fieldNames())
+    if not exists(spark, target):
+        changed.write.mode("errorifexists").partitionBy(partition).parquet(target)
+        return
+    # The touched periods are few (bounded by the calendar), not by the data.
+    touched = [r[0] for r in changed.select(partition).distinct().collect()]
+    if not touched:
+        return
+    current = spark.read.schema(schema).parquet(target).where(touched_filter(touched, partition))
+    kept = current.join(changed, _condition(current, changed, keys), "left_anti")
+    overwrite_partitions(kept.unionByName(changed), target, schema, partition)
+
+
+def touched_filter(periods: list, partition: str = "period"):
+    """Predicate selecting the given partition values (NULL included when listed)."""
+    values = [v for v in periods if v is not None]
+    hit = F.col(partition).isin(values) if values else F.lit(False)
+    if len(values) < len(periods):
+        hit = hit | F.col(partition).isNull()
+    return hit
+
+
+def overwrite_partitions(rows: DataFrame, target: str, schema: T.StructType, partition: str = "period") -> None:
+    """Replaces the partitions of ``target`` that ``rows`` covers with ``rows``.
+
+    Rows are staged in a folder of this run first, so the job that overwrites
+    the table never reads it.
+    """
+    spark = rows.sparkSession
+    staging = f"{target}._merge-{uuid.uuid4().hex[:12]}"
+    rows.select(*schema.fieldNames()).repartition(partition).write.mode("errorifexists").partitionBy(
+        partition
+    ).parquet(staging)
+    fs, _ = _fs(spark, staging)
+    try:
+        (
+            spark.read.schema(schema).parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition)
+            .parquet(target)
+        )
+    finally:
+        # The staging folder was made by this run.
+        fs.delete(_path(spark, staging), True)
+
+
+def read_store(spark, target: str, schema: T.StructType) -> DataFrame:
+    """The keyed table with its columns in schema order."""
+    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
