@@ -160,7 +160,7 @@ def late_revision_stream(
             return
         merge_partitions(batch, loads_target, KEY + ("loaded_at",), LOADS_SCHEMA)
         loads = spark.read.schema(LOADS_SCHEMA).parquet(loads_target).where(touched_filter(touched))
-        overwrite_partitions(revisions(loads), target, REVISIONS_SCHEMA)
+        overwrite_partitions(revisions(loads), target, REVISIONS_SCHEMA, keys=KEY + ("loaded_at",))
 
     run_updates(agg, merge, checkpoint, "late_revisions")
     if not exists(spark, target):

@@ -29,6 +29,17 @@ def _condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
+FILES_PER_PARTITION = 4
+
+
+def _spread(rows: DataFrame, keys: Sequence[str], partition: str) -> DataFrame:
+    """Groups rows by partition value before a partitioned write: a few files
+    per period (a hash of the key spreads a large period over several tasks)
+    instead of one file per period from every upstream task."""
+    salt = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(FILES_PER_PARTITION))
+    return rows.repartition(F.col(partition), salt)
+
+
 def merge_partitions(
     changed: DataFrame, target: str, keys: Sequence[str], schema: T.StructType, partition: str = "period"
 ) -> None:
@@ -36,7 +47,7 @@ def merge_partitions(
     spark = changed.sparkSession
     changed = changed.select(*schema.fieldNames())
     if not exists(spark, target):
-        changed.write.mode("errorifexists").partitionBy(partition).parquet(target)
+        _spread(changed, keys, partition).write.mode("errorifexists").partitionBy(partition).parquet(target)
         return
     # The touched periods are few (bounded by the calendar), not by the data.
     touched = [r[0] for r in changed.select(partition).distinct().collect()]
@@ -44,7 +55,7 @@ def merge_partitions(
         return
     current = spark.read.schema(schema).parquet(target).where(touched_filter(touched, partition))
     kept = current.join(changed, _condition(current, changed, keys), "left_anti")
-    overwrite_partitions(kept.unionByName(changed), target, schema, partition)
+    overwrite_partitions(kept.unionByName(changed), target, schema, partition, keys)
 
 
 def touched_filter(periods: list, partition: str = "period"):
@@ -56,7 +67,9 @@ def touched_filter(periods: list, partition: str = "period"):
     return hit
 
 
-def overwrite_partitions(rows: DataFrame, target: str, schema: T.StructType, partition: str = "period") -> None:
+def overwrite_partitions(
+    rows: DataFrame, target: str, schema: T.StructType, partition: str = "period", keys: Sequence[str] = ()
+) -> None:
     """Replaces the partitions of ``target`` that ``rows`` covers with ``rows``.
 
     Rows are staged in a folder of this run first, so the job that overwrites
@@ -64,9 +77,8 @@ def overwrite_partitions(rows: DataFrame, target: str, schema: T.StructType, par
     """
     spark = rows.sparkSession
     staging = f"{target}._merge-{uuid.uuid4().hex[:12]}"
-    rows.select(*schema.fieldNames()).repartition(partition).write.mode("errorifexists").partitionBy(
-        partition
-    ).parquet(staging)
+    spread = _spread(rows.select(*schema.fieldNames()), keys or schema.fieldNames(), partition)
+    spread.write.mode("errorifexists").partitionBy(partition).parquet(staging)
     fs, _ = _fs(spark, staging)
     try:
         (
