@@ -41,18 +41,17 @@ def duplicate_feed_keys(stacked: DataFrame) -> DataFrame:
     """Keys occurring more than once in the stacked feeds and how their values
     disagree.
 
-    Most keys occur once, so the key's row count is taken first as a window
-    over the key (one shuffle), single rows are dropped, and the remaining
-    repeated keys are measured in place: the following aggregations group by
-    the key plus a column and reuse that partitioning instead of shuffling
-    again.  A key's rows are bounded by the loads that re-sent it.
+    Exact repeats are collapsed first by a grouped count over full rows
+    (partial on the map side), so even a key holding a large share of all
+    rows reaches the next step as one row per distinct value and load.  Keys
+    seen once are then dropped with a window count over the key, and the
+    remaining keys are measured in place: the later aggregations group by the
+    key plus a column and reuse that partitioning instead of shuffling again.
     """
+    full = stacked.groupBy(*KEY, "measure_value", "loaded_at", "load_id").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*KEY)
-    repeated = stacked.withColumn("_rows", F.count(F.lit(1)).over(w)).where(F.col("_rows") >= 2)
-    full = repeated.groupBy(*KEY, "measure_value", "loaded_at", "load_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    per_value = full.groupBy(*KEY, "measure_value").agg(
+    repeated = full.withColumn("_rows", F.sum("_n").over(w)).where(F.col("_rows") >= 2)
+    per_value = repeated.groupBy(*KEY, "measure_value").agg(
         F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_full"),
         F.collect_set("loaded_at").alias("_loads"),
     )
@@ -350,9 +349,27 @@ def reported_vs_derived_areas(pairs: DataFrame, rates: DataFrame, spec: ChartSpe
     )
 
 
-def rows_of_load(stacked: DataFrame, which: str) -> DataFrame:
-    """Only the rows of each (org_type, org_code, measure, period) key that
-    carry the key's earliest (``which='first'``) or latest (``'last'``) loaded_at."""
-    w = Window.partitionBy(*KEY)
-    pick = F.min("loaded_at") if which == "first" else F.max("loaded_at")
-    return stacked.withColumn("_load", pick.over(w)).where(F.col("loaded_at") == F.col("_load")).drop("_load")
+def values_of_load(stacked: DataFrame, which: str) -> DataFrame:
+    """One row per (org_type, org_code, measure, period) key holding the
+    largest non-NULL value among the rows of the key's earliest
+    (``which='first'``) or latest (``'last'``) load; NULL when all of that
+    load's values are NULL.
+
+    A single grouped aggregation over an ordered struct, so it is partial on
+    the map side and a key holding many rows is reduced before the shuffle.
+    Within the chosen load, non-NULL values order before NULLs and larger
+    values before smaller ones.
+    """
+    v = F.col("measure_value")
+    if which == "first":
+        pick = F.min(F.struct(F.col("loaded_at"), v.isNull().alias("_null"), (-v).alias("_neg")))
+        value = -F.col("_pick._neg")
+    else:
+        pick = F.max(F.struct(F.col("loaded_at"), v.isNotNull().alias("_some"), v.alias("_val")))
+        value = F.col("_pick._val")
+    return (
+        stacked.groupBy(*KEY)
+        .agg(pick.alias("_pick"))
+        .select(*KEY, value.cast(stacked.schema["measure_value"].dataType).alias("measure_value"),
+                F.col("_pick.loaded_at").alias("loaded_at"))
+    )

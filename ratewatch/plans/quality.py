@@ -133,13 +133,13 @@ def reported_vs_derived_areas(spark: SparkSession, folder: str, spec: ChartSpec
 def newest_value_rates(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """The four-level rate table with the most recently loaded value winning."""
     i, stacked = _stacked(spark, folder)
-    return R.rate_table(Q.rows_of_load(stacked, "last"), i.crosswalk, i.hierarchy, spec).select(*RATE_COLUMNS)
+    return R.rate_table(Q.values_of_load(stacked, "last"), i.crosswalk, i.hierarchy, spec).select(*RATE_COLUMNS)
 
 
 def revision_impact(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """How later revisions moved each rate: first-loaded values against final values."""
     i, stacked = _stacked(spark, folder)
-    first = R.rate_table(Q.rows_of_load(stacked, "first"), i.crosswalk, i.hierarchy, spec)
+    first = R.rate_table(Q.values_of_load(stacked, "first"), i.crosswalk, i.hierarchy, spec)
     final = R.rate_table(stacked, i.crosswalk, i.hierarchy, spec)
     keys = list(IDENTITY) + ["period"]
     a = first.where(F.col("entity_code").isNotNull()).select(*keys, F.col("rate").alias("rate_first")).alias("a")

@@ -841,3 +841,34 @@ SELECT 'Sub ICB' AS org_level, unit_code AS entity_code, unit_name AS entity_nam
        CAST(sum(num) AS DOUBLE) AS numerator,
        CASE WHEN sum(den) <> 0 THEN CAST(sum(num) AS DOUBLE) / CAST(sum(den) AS DOUBLE) END AS rate
 FROM chain_leaf GROUP BY unit_code, unit_name, area_name, period"""
+
+
+def _renamed_base(suffix: str, pairs_source: str) -> str:
+    """The shared rate-table CTEs under suffixed names, pivoting ``pairs_source``."""
+    import re
+
+    body = re.sub(r"\b(stacked|pairs|units|leaf|levels|rate_x|rate_table)\b", r"\1" + suffix, _BASE)
+    return body.replace(f"FROM stacked{suffix} GROUP BY org_type, org_code, period",
+                        f"FROM {pairs_source} GROUP BY org_type, org_code, period", 1)
+
+
+REVISION_IMPACT_SQL = (
+    "WITH "
+    + _renamed_base(
+        "_first",
+        "(SELECT * FROM stacked_first QUALIFY loaded_at = min(loaded_at) "
+        "OVER (PARTITION BY org_type, org_code, measure, period))",
+    )
+    + ","
+    + _renamed_base("_final", "stacked_final")
+    + """
+SELECT coalesce(a.org_level, b.org_level) AS org_level, coalesce(a.entity_code, b.entity_code) AS entity_code,
+       coalesce(a.entity_name, b.entity_name) AS entity_name, coalesce(a.area_name, b.area_name) AS area_name,
+       coalesce(a.region_name, b.region_name) AS region_name, coalesce(a.period, b.period) AS period,
+       a.rate AS rate_first, b.rate AS rate_final, b.rate - a.rate AS change
+FROM (SELECT * FROM rate_table_first WHERE entity_code IS NOT NULL) a
+FULL OUTER JOIN (SELECT * FROM rate_table_final WHERE entity_code IS NOT NULL) b
+  ON a.org_level = b.org_level AND a.entity_code = b.entity_code
+ AND a.entity_name IS NOT DISTINCT FROM b.entity_name AND a.area_name IS NOT DISTINCT FROM b.area_name
+ AND a.region_name IS NOT DISTINCT FROM b.region_name AND a.period IS NOT DISTINCT FROM b.period"""
+)

@@ -24,6 +24,7 @@ CASES = [
     ("merged_unit_contributions", J.merged_unit_contributions, sql.MERGED_UNIT_CONTRIBUTIONS_SQL),
     ("reported_vs_derived_areas", J.reported_vs_derived_areas, sql.REPORTED_VS_DERIVED_AREAS_SQL),
     ("newest_value_rates", J.newest_value_rates, sql.NEWEST_VALUE_RATES_SQL),
+    ("revision_impact", J.revision_impact, sql.REVISION_IMPACT_SQL),
 ]
 
 
