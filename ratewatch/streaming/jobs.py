@@ -5,16 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratewatch.functions.columns import utc_date
 from ratewatch.operators.limits import chart_from_rates
 from ratewatch.operators.rates import rates_from_pairs
 from ratewatch.sources.feeds import load_inputs
 from ratewatch.sources.store import exists, publish_table, read_published
-from ratewatch.spec import CHART_COLUMNS, ChartSpec, DEFAULT_SPEC
-from pyspark.sql import types as T
-
-from ratewatch.spec import FEED_SCHEMA
+from ratewatch.spec import CHART_COLUMNS, FEED_SCHEMA, IDENTITY, ChartSpec, DEFAULT_SPEC
 from ratewatch.streaming.feeds import both_feeds, locations, run_available, run_updates
 from ratewatch.streaming.merge import merge_partitions, overwrite_partitions, read_store, touched_filter
 
@@ -197,6 +195,28 @@ def load_monitor(
     return _run(spark, "load_monitor", folder, out_dir, agg, finish, max_files_per_trigger)
 
 
+PAIRS_SCHEMA = T.StructType(
+    [
+        FEED_SCHEMA["org_type"],
+        FEED_SCHEMA["org_code"],
+        FEED_SCHEMA["period"],
+        T.StructField("num", T.DecimalType(18, 4)),
+        T.StructField("den", T.DecimalType(18, 4)),
+    ]
+)
+RATE_STORE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in IDENTITY]
+    + [
+        T.StructField("period", T.DateType()),
+        T.StructField("denominator", T.DoubleType()),
+        T.StructField("numerator", T.DoubleType()),
+        T.StructField("rate", T.DoubleType()),
+        T.StructField("_num_x", T.DecimalType(28, 4)),
+        T.StructField("_den_x", T.DecimalType(28, 4)),
+    ]
+)
+
+
 def chart_incremental_refresh(
     spark: SparkSession,
     folder: str,
@@ -206,13 +226,16 @@ def chart_incremental_refresh(
 ) -> DataFrame:
     """Keeps the published chart current as feed loads arrive.
 
-    The measure pivot is itself the streaming state: per (org_type, org_code,
-    period) the largest numerator and denominator seen so far, which repeated
-    deliveries and out-of-order arrival cannot change.  After each batch the
-    chart is rebuilt from that compact state (not from the raw feeds) with
-    the crosswalk and hierarchy read as tables, and republished; a late
-    revision therefore moves the affected rows and every centre line and limit
-    of the identities it touches.
+    State: the measure pivot, per (org_type, org_code, period) the largest
+    numerator and denominator seen so far, which repeated deliveries and
+    out-of-order arrival cannot change.  Each batch
+      1. merges the keys it changed into a pairs table partitioned by period,
+      2. recomputes the four-level rate rows of the touched periods only (a
+         period's rates depend on that period's keys and the static
+         crosswalk and hierarchy) and swaps them into a rate table,
+      3. recomputes centre lines and limits over the rate table and
+         republishes the chart, so a late revision moves the affected rows
+         and every centre line and limit of the identities it touches.
     """
     i = load_inputs(spark, folder)
     rows = both_feeds(spark, folder, max_files_per_trigger).where(
@@ -223,12 +246,22 @@ def chart_incremental_refresh(
         F.max(F.when(m == F.lit(spec.numerator), v)).alias("num"),
         F.max(F.when(m == F.lit(spec.denominator), v)).alias("den"),
     )
+    target, checkpoint = locations(spark, "chart_live", folder, out_dir)
+    pairs_target, rates_target = target + "_pairs", target + "_rates"
 
-    def finish(b: DataFrame) -> DataFrame:
-        return chart_from_rates(rates_from_pairs(b, i.crosswalk, i.hierarchy, spec), spec).select(
-            *CHART_COLUMNS
-        )
-
-    return _run(spark, "chart_live", folder, out_dir, pairs, finish, max_files_per_trigger).select(
-        *CHART_COLUMNS
-    )
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        touched = [r[0] for r in batch.select("period").distinct().collect()]
+        if not touched:
+            return
+        merge_partitions(batch, pairs_target, ("org_type", "org_code", "period"), PAIRS_SCHEMA)
+        period_pairs = spark.read.schema(PAIRS_SCHEMA).parquet(pairs_target).where(touched_filter(touched))
+        period_rates = rates_from_pairs(period_pairs, i.crosswalk, i.hierarchy, spec)
+        overwrite_partitions(period_rates, rates_target, RATE_STORE_SCHEMA, keys=IDENTITY)
+        all_rates = read_store(spark, rates_target, RATE_STORE_SCHEMA)
+        publish_table(chart_from_rates(all_rates, spec).select(*CHART_COLUMNS), target)
+
+    run_updates(pairs, refresh, checkpoint, "chart_live")
+    if not exists(spark, target):
+        empty = spark.createDataFrame([], RATE_STORE_SCHEMA)
+        publish_table(chart_from_rates(empty, spec).select(*CHART_COLUMNS), target)
+    return read_published(spark, target).select(*CHART_COLUMNS)
