@@ -306,3 +306,16 @@ def missing_periods(rates: DataFrame, units: DataFrame, spec: ChartSpec = DEFAUL
         .select("unit_code", "period")
     )
     return expected.join(have, ["unit_code", "period"], "left_anti")
+
+
+def percentile_history(chart: DataFrame, level: str) -> DataFrame:
+    """Each identity's relative standing among its level's identities every
+    period: percentile = (rank - 1) / (n - 1) by rate ascending (0 lowest,
+    1 highest, 0 when alone), ties sharing the lower rank."""
+    w = Window.partitionBy("period").orderBy(F.col("rate").asc())
+    pts = _level(chart, level).where(F.col("rate").isNotNull())
+    return pts.select(
+        *IDENTITY, "period", "rate",
+        F.percent_rank().over(w).alias("percentile"),
+        F.count(F.lit(1)).over(Window.partitionBy("period")).alias("units"),
+    )

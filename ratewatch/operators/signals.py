@@ -116,3 +116,26 @@ def zone_rule_signals(chart: DataFrame, spec: ChartSpec = DEFAULT_SPEC, zone: fl
         (F.col("side") == "below") & (F.col("_below") >= 2)
     )
     return pts.where(hit).select(*IDENTITY, "period", "side", "rate", "pbar")
+
+
+def breach_episodes(chart: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
+    """Consecutive points outside their phase limits on the same side, merged
+    into episodes: start and end period, number of points, and the worst
+    point's distance beyond its limit (in the rate's units)."""
+    part = list(IDENTITY) + ["phase"]
+    side = F.when(F.col("rate") > F.col("ucl"), F.lit("above")).when(F.col("rate") < F.col("lcl"), F.lit("below"))
+    beyond = F.when(F.col("side") == "above", F.col("rate") - F.col("ucl")).otherwise(F.col("lcl") - F.col("rate"))
+    pts = chart.withColumn("phase", phase_of("period", spec.cutoff)).withColumn("side", side)
+    return (
+        _runs(pts, part, "side")
+        .where(F.col("side").isNotNull())
+        .withColumn("_beyond", beyond)
+        .groupBy(*part, "_run", "side")
+        .agg(
+            F.min("period").alias("start_period"),
+            F.max("period").alias("end_period"),
+            F.count(F.lit(1)).alias("points"),
+            F.max("_beyond").alias("worst_excess"),
+        )
+        .select(*IDENTITY, "phase", "side", "start_period", "end_period", "points", "worst_excess")
+    )

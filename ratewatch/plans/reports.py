@@ -140,3 +140,13 @@ def missing_periods(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_
     """Month-end periods for which a current unit has no rate."""
     i = load_inputs(spark, folder)
     return P.missing_periods(rate_table(spark, folder, spec), H.current_units(i.hierarchy, spec), spec)
+
+
+def breach_episodes(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
+    """Runs of consecutive breaches of the phase limits, as episodes."""
+    return G.breach_episodes(chart(spark, folder, spec), spec)
+
+
+def unit_percentile_history(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
+    """Each unit's percentile among all units by rate, every period."""
+    return P.percentile_history(chart(spark, folder, spec), spec.unit_level)

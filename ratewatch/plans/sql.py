@@ -872,3 +872,27 @@ FULL OUTER JOIN (SELECT * FROM rate_table_final WHERE entity_code IS NOT NULL) b
  AND a.entity_name IS NOT DISTINCT FROM b.entity_name AND a.area_name IS NOT DISTINCT FROM b.area_name
  AND a.region_name IS NOT DISTINCT FROM b.region_name AND a.period IS NOT DISTINCT FROM b.period"""
 )
+
+BREACH_EPISODES_SQL = CHART_CTE + f""",
+s AS (
+  SELECT *, CASE WHEN rate > ucl THEN 'above' WHEN rate < lcl THEN 'below' END AS side FROM chart
+),
+f AS (
+  SELECT *, CASE WHEN side IS NULL OR lag(side) OVER w IS NULL OR side <> lag(side) OVER w
+                 THEN 1 ELSE 0 END AS brk
+  FROM s WINDOW w AS (PARTITION BY {_ID}, phase ORDER BY period)
+),
+g AS (
+  SELECT *, sum(brk) OVER (PARTITION BY {_ID}, phase ORDER BY period
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
+  FROM f
+)
+SELECT {_ID}, phase, side, min(period) AS start_period, max(period) AS end_period, count(*) AS points,
+       max(CASE WHEN side = 'above' THEN rate - ucl ELSE lcl - rate END) AS worst_excess
+FROM g WHERE side IS NOT NULL
+GROUP BY {_ID}, phase, side, grp"""
+
+UNIT_PERCENTILE_HISTORY_SQL = CHART_CTE + f"""
+SELECT {_ID}, period, rate, percent_rank() OVER (PARTITION BY period ORDER BY rate) AS percentile,
+       count(*) OVER (PARTITION BY period) AS units
+FROM chart WHERE org_level = 'Sub ICB' AND rate IS NOT NULL"""

@@ -32,6 +32,8 @@ CASES = [
     ("national_vs_regions", J.national_vs_regions, sql.NATIONAL_VS_REGIONS_SQL),
     ("stale_units", J.stale_units, sql.STALE_UNITS_SQL),
     ("missing_periods", J.missing_periods, sql.MISSING_PERIODS_SQL),
+    ("breach_episodes", J.breach_episodes, sql.BREACH_EPISODES_SQL),
+    ("unit_percentile_history", J.unit_percentile_history, sql.UNIT_PERCENTILE_HISTORY_SQL),
 ]
 
 
