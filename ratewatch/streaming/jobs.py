@@ -14,7 +14,7 @@ from ratewatch.sources.feeds import load_inputs
 from ratewatch.sources.store import exists, publish_table, read_published
 from ratewatch.spec import CHART_COLUMNS, FEED_SCHEMA, IDENTITY, ChartSpec, DEFAULT_SPEC
 from ratewatch.streaming.feeds import both_feeds, locations, run_available, run_updates
-from ratewatch.streaming.merge import merge_partitions, overwrite_partitions, read_store, touched_filter
+from ratewatch.streaming.merge import held, merge_partitions, overwrite_partitions, read_store, touched_filter
 
 KEY = ("org_type", "org_code", "measure", "period")
 
@@ -47,7 +47,8 @@ def _keyed_store(spark, name, folder, out_dir, aggregated, finish, schema, keys,
     target, checkpoint = locations(spark, name, folder, out_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(finish(batch), target, keys, schema)
+        with held(batch) as b:
+            merge_partitions(finish(b), target, keys, schema)
 
     run_updates(aggregated, merge, checkpoint, name)
     if not exists(spark, target):
@@ -153,10 +154,11 @@ def late_revision_stream(
     loads_target = target + "_loads"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = [r[0] for r in batch.select("period").distinct().collect()]
-        if not touched:
-            return
-        merge_partitions(batch, loads_target, KEY + ("loaded_at",), LOADS_SCHEMA)
+        with held(batch) as b:
+            touched = [r[0] for r in b.select("period").distinct().collect()]
+            if not touched:
+                return
+            merge_partitions(b, loads_target, KEY + ("loaded_at",), LOADS_SCHEMA)
         loads = spark.read.schema(LOADS_SCHEMA).parquet(loads_target).where(touched_filter(touched))
         overwrite_partitions(revisions(loads), target, REVISIONS_SCHEMA, keys=KEY + ("loaded_at",))
 
@@ -250,10 +252,11 @@ def chart_incremental_refresh(
     pairs_target, rates_target = target + "_pairs", target + "_rates"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = [r[0] for r in batch.select("period").distinct().collect()]
-        if not touched:
-            return
-        merge_partitions(batch, pairs_target, ("org_type", "org_code", "period"), PAIRS_SCHEMA)
+        with held(batch) as b:
+            touched = [r[0] for r in b.select("period").distinct().collect()]
+            if not touched:
+                return
+            merge_partitions(b, pairs_target, ("org_type", "org_code", "period"), PAIRS_SCHEMA)
         period_pairs = spark.read.schema(PAIRS_SCHEMA).parquet(pairs_target).where(touched_filter(touched))
         period_rates = rates_from_pairs(period_pairs, i.crosswalk, i.hierarchy, spec)
         overwrite_partitions(period_rates, rates_target, RATE_STORE_SCHEMA, keys=IDENTITY)

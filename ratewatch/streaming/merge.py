@@ -76,6 +76,10 @@ def overwrite_partitions(
     the table never reads it.
     """
     spark = rows.sparkSession
+    if not exists(spark, target):
+        spread = _spread(rows.select(*schema.fieldNames()), keys or schema.fieldNames(), partition)
+        spread.write.mode("errorifexists").partitionBy(partition).parquet(target)
+        return
     staging = f"{target}._merge-{uuid.uuid4().hex[:12]}"
     spread = _spread(rows.select(*schema.fieldNames()), keys or schema.fieldNames(), partition)
     spread.write.mode("errorifexists").partitionBy(partition).parquet(staging)
@@ -93,6 +97,22 @@ def overwrite_partitions(
         fs.delete(_path(spark, staging), True)
 
 
+def held(batch: DataFrame):
+    """Context for a foreachBatch body that reads its batch more than once:
+    the batch is computed once and kept until the body ends."""
+    from contextlib import contextmanager
+
+    @contextmanager
+    def scope():
+        kept = batch.persist()
+        try:
+            yield kept
+        finally:
+            kept.unpersist()
+
+    return scope()
+
+
 def read_store(spark, target: str, schema: T.StructType) -> DataFrame:
     """The keyed table with its columns in schema order."""
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
