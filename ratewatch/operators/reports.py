@@ -69,15 +69,40 @@ def top_decliners(changes: DataFrame, level: str, k: int = 10) -> DataFrame:
     )
 
 
+def rank_desc(df: DataFrame, value: str, buckets: int = 1024) -> DataFrame:
+    """Adds ``rank`` = 1 + number of rows with a strictly greater ``value``
+    (NULL values excluded), without gathering all rows in one task.
+
+    Values are cut into ``buckets`` equal-width ranges between their minimum
+    and maximum; a row's rank is the number of rows in higher ranges (from a
+    table of at most ``buckets`` counts, broadcast) plus its rank inside its
+    own range, computed by a window partitioned by range.
+    """
+    pts = df.where(F.col(value).isNotNull())
+    lo = pts.agg(F.min(value)).scalar()
+    hi = pts.agg(F.max(value)).scalar()
+    width = (hi - lo) / F.lit(buckets)
+    b = F.when(width > 0, F.least(F.floor((F.col(value) - lo) / width), F.lit(buckets - 1))).otherwise(0)
+    pts = pts.withColumn("_bucket", b.cast("int"))
+    counts = pts.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_above", F.coalesce(F.sum("_n").over(above), F.lit(0))).select("_bucket", "_above")
+    within = Window.partitionBy("_bucket").orderBy(F.col(value).desc())
+    return (
+        pts.join(F.broadcast(offsets), "_bucket")
+        .withColumn("rank", (F.col("_above") + F.rank().over(within)).cast("int"))
+        .drop("_bucket", "_above")
+    )
+
+
 def latest_period_league(chart: DataFrame, level: str) -> DataFrame:
     """Ranking of a level's identities by rate in the latest period (ties share a rank)."""
     rows = _level(chart, level)
     latest = rows.agg(F.max("period")).scalar()
-    pts = rows.where(F.col("rate").isNotNull() & (F.col("period") == latest))
-    w = Window.partitionBy("period").orderBy(F.col("rate").desc())
-    return pts.select(
-        *IDENTITY, "period", "rate", "denominator", F.rank().over(w).cast("int").alias("rank")
+    pts = rows.where(F.col("rate").isNotNull() & (F.col("period") == latest)).select(
+        *IDENTITY, "period", "rate", "denominator"
     )
+    return rank_desc(pts, "rate").select(*IDENTITY, "period", "rate", "denominator", "rank")
 
 
 def rank_within_area(chart: DataFrame, level: str) -> DataFrame:

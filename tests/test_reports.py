@@ -40,3 +40,22 @@ CASES = [
 @pytest.mark.parametrize("name,job,statement", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_reference_sql(spark, sf001, name, job, statement):
     assert_same(job(spark, sf001), sf001, statement)
+
+
+def test_distributed_rank_matches_window_rank(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ratewatch.operators.reports import rank_desc
+
+    # Made-up values with ties, NULLs, negatives and a wide spread.
+    vals = [3.0, 3.0, 1.0, None, -2.0, 1e6, 0.5, 0.5, 0.5, 7.25] * 7
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id int, v double")
+    got = {r.id: r.rank for r in rank_desc(df, "v", buckets=4).collect()}
+    want = {
+        r.id: r.rank
+        for r in df.where("v IS NOT NULL").withColumn("rank", F.rank().over(Window.orderBy(F.desc("v")))).collect()
+    }
+    assert got == want
+    same = spark.createDataFrame([(i, 1.0) for i in range(5)], "id int, v double")
+    assert {r.rank for r in rank_desc(same, "v").collect()} == {1}
