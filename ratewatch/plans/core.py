@@ -11,14 +11,18 @@ from ratewatch.operators import limits as L
 from ratewatch.operators import rates as R
 from ratewatch.operators import reshape as S
 from ratewatch.sources.feeds import load_inputs
-from ratewatch.sources.store import append_table, output_root, publish_table, read_published
+from ratewatch.sources.store import (
+    append_table,
+    commit_version,
+    discard_version,
+    new_version,
+    output_path,
+    publish_table,
+    read_published,
+)
 from ratewatch.spec import CHART_COLUMNS, FEED_SCHEMA, RATE_COLUMNS, ChartSpec, DEFAULT_SPEC
 
 
-def _target(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return (out_dir.rstrip("/") if out_dir else output_root(spark)) + "/" + name
-
-
 def stacked_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy then current feed, all seven columns, repeats kept."""
     i = load_inputs(spark, folder)
@@ -62,7 +66,7 @@ def chart_table(
     version in full only once the new one is completely written; returns the
     published table."""
     return publish_table(
-        chart(spark, folder, spec), _target(spark, "chart_table", out_dir), table_name=table_name
+        chart(spark, folder, spec), output_path(spark, "chart_table", out_dir), table_name=table_name
     ).select(*CHART_COLUMNS)
 
 
@@ -72,16 +76,24 @@ def current_units(
     """Today's units with their area and region, written as a staging table
     that each run replaces."""
     i = load_inputs(spark, folder)
-    return publish_table(H.current_units(i.hierarchy, spec), _target(spark, "current_units", out_dir))
+    return publish_table(H.current_units(i.hierarchy, spec), output_path(spark, "current_units", out_dir))
 
 
 def combined_feed(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Both feeds stacked into one base table: the legacy feed is written as
     the table, then the current feed is appended to it.  Repeats are kept."""
     i = load_inputs(spark, folder)
-    target = _target(spark, "combined_feed", out_dir)
-    publish_table(i.legacy.select(*S.BASE_COLUMNS), target)
-    append_table(i.current.select(*S.BASE_COLUMNS), target)
+    target = output_path(spark, "combined_feed", out_dir)
+    # Both steps write into this run's own version, which replaces the table
+    # only once complete: a failed run leaves the previous table readable.
+    staging = new_version(spark, target)
+    try:
+        i.legacy.select(*S.BASE_COLUMNS).write.mode("errorifexists").parquet(staging)
+        append_table(i.current.select(*S.BASE_COLUMNS), staging)
+    except Exception:
+        discard_version(spark, staging)
+        raise
+    commit_version(spark, staging, target)
     schema = T.StructType([FEED_SCHEMA[c] for c in S.BASE_COLUMNS])
     return read_published(spark, target, schema)
 

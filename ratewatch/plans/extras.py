@@ -17,9 +17,9 @@ from ratewatch.operators import lineage as G
 from ratewatch.operators import models as M
 from ratewatch.operators import rates as R
 from ratewatch.operators import reshape as S
-from ratewatch.plans.core import _target, chart, rates
+from ratewatch.plans.core import chart, rates
 from ratewatch.sources.feeds import load_inputs
-from ratewatch.sources.store import publish_table
+from ratewatch.sources.store import output_path, publish_table
 from ratewatch.spec import CHART_COLUMNS, IDENTITY, RATE_COLUMNS, ChartSpec, DEFAULT_SPEC
 
 DEFAULT_AS_OF = datetime(2021, 6, 30, tzinfo=timezone.utc)
@@ -30,7 +30,7 @@ def chart_partitioned_export(
 ) -> DataFrame:
     """Writes the chart as files split into one folder per level and calendar
     year, replacing the previous export in full; returns the rows read back."""
-    target = _target(spark, "chart_export", out_dir)
+    target = output_path(spark, "chart_export", out_dir)
     rows = chart(spark, folder, spec).withColumn("year", F.year("period"))
     publish_table(rows.repartition("org_level", "year"), target, partition_by=("org_level", "year"))
     back = spark.read.option("basePath", target).parquet(target)

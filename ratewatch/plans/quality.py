@@ -9,9 +9,9 @@ from ratewatch.operators import hierarchy as H
 from ratewatch.operators import quality as Q
 from ratewatch.operators import rates as R
 from ratewatch.operators import reshape as S
-from ratewatch.plans.core import _target, rate_table
+from ratewatch.plans.core import rate_table
 from ratewatch.sources.feeds import load_inputs
-from ratewatch.sources.store import publish_table
+from ratewatch.sources.store import output_path, publish_table
 from ratewatch.spec import RATE_COLUMNS, IDENTITY, ChartSpec, DEFAULT_SPEC
 
 
@@ -45,10 +45,10 @@ def feed_validation(
     i = load_inputs(spark, folder)
     checked = Q.validate_feeds(i.legacy, i.current, spec)
     publish_table(
-        checked.where(F.col("reason").isNull()).drop("reason"), _target(spark, "feed_clean", out_dir)
+        checked.where(F.col("reason").isNull()).drop("reason"), output_path(spark, "feed_clean", out_dir)
     )
     return publish_table(
-        checked.where(F.col("reason").isNotNull()), _target(spark, "feed_quarantine", out_dir)
+        checked.where(F.col("reason").isNotNull()), output_path(spark, "feed_quarantine", out_dir)
     )
 
 

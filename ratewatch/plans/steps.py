@@ -11,9 +11,9 @@ from ratewatch.operators import hierarchy as H
 from ratewatch.operators import limits as L
 from ratewatch.operators import rates as R
 from ratewatch.operators import reshape as S
-from ratewatch.plans.core import _target, rates, stacked_feeds
+from ratewatch.plans.core import rates, stacked_feeds
 from ratewatch.sources.feeds import load_inputs
-from ratewatch.sources.store import publish_table
+from ratewatch.sources.store import output_path, publish_table
 from ratewatch.spec import IDENTITY, RATE_COLUMNS, ChartSpec, DEFAULT_SPEC
 
 
@@ -27,7 +27,7 @@ def sink_overwrite(
 ) -> DataFrame:
     """Publishes the rate table, replacing the previous version in full."""
     return publish_table(
-        rates(spark, folder, spec).select(*RATE_COLUMNS), _target(spark, "rate_table", out_dir)
+        rates(spark, folder, spec).select(*RATE_COLUMNS), output_path(spark, "rate_table", out_dir)
     )
 
 

@@ -2,6 +2,9 @@
 
 from ratewatch.sources.feeds import Inputs, load_inputs, read_feed, read_crosswalk, read_hierarchy
 from ratewatch.sources.store import (
+    commit_version,
+    discard_version,
+    new_version,
     publish_table,
     append_table,
     read_published,
@@ -16,6 +19,9 @@ __all__ = [
     "read_crosswalk",
     "read_hierarchy",
     "publish_table",
+    "new_version",
+    "commit_version",
+    "discard_version",
     "append_table",
     "read_published",
     "output_root",

@@ -38,6 +38,12 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ratewatch"
 
 
+def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """Folder of the published table ``name``: under ``out_dir`` when given,
+    else under ``output_root``."""
+    return (out_dir.rstrip("/") if out_dir else output_root(spark)) + "/" + name
+
+
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and streaming state.
 
@@ -72,6 +78,35 @@ def _restore(spark: SparkSession, target: str) -> None:
         fs.rename(newest, jtarget)
 
 
+def new_version(spark: SparkSession, target: str) -> str:
+    """A fresh staging folder beside ``target`` for this run to write into."""
+    _restore(spark, target)
+    return f"{target}{_STAGING}{uuid.uuid4().hex[:12]}"
+
+
+def commit_version(spark: SparkSession, staging: str, target: str) -> None:
+    """Swaps a completely written staging folder in as the table at ``target``."""
+    fs, jtarget = _fs(spark, target)
+    run = staging.rsplit(_STAGING, 1)[-1]
+    aside = _path(spark, f"{target}{_PREVIOUS}{run}")
+    had_previous = fs.exists(jtarget)
+    if had_previous:
+        fs.rename(jtarget, aside)
+    if not fs.rename(_path(spark, staging), jtarget):
+        if had_previous:
+            fs.rename(aside, jtarget)
+        raise OSError(f"could not publish {target}")
+    if had_previous:
+        # The displaced version was set aside under this run's own name.
+        fs.delete(aside, True)
+
+
+def discard_version(spark: SparkSession, staging: str) -> None:
+    """Removes this run's staging folder after a failure."""
+    fs, jstaging = _fs(spark, staging)
+    fs.delete(jstaging, True)
+
+
 def publish_table(
     df: DataFrame,
     target: str,
@@ -85,31 +120,16 @@ def publish_table(
     folder is also registered in the session catalog under that name.
     """
     spark = df.sparkSession
-    _restore(spark, target)
-    run = uuid.uuid4().hex[:12]
-    staging = f"{target}{_STAGING}{run}"
+    staging = new_version(spark, target)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    fs, jtarget = _fs(spark, target)
     try:
         writer.parquet(staging)
     except Exception:
-        # The half-written version is this run's own staging folder.
-        fs.delete(_path(spark, staging), True)
+        discard_version(spark, staging)
         raise
-
-    aside = _path(spark, f"{target}{_PREVIOUS}{run}")
-    had_previous = fs.exists(jtarget)
-    if had_previous:
-        fs.rename(jtarget, aside)
-    if not fs.rename(_path(spark, staging), jtarget):
-        if had_previous:
-            fs.rename(aside, jtarget)
-        raise OSError(f"could not publish {target}")
-    if had_previous:
-        # The displaced version was set aside under this run's own name.
-        fs.delete(aside, True)
+    commit_version(spark, staging, target)
 
     if table_name:
         if spark.catalog.tableExists(table_name):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.sources.feeds import CURRENT_FEED, LEGACY_FEED
-from ratewatch.sources.store import output_root, shared_root
+from ratewatch.sources.store import output_path, shared_root
 from ratewatch.spec import FEED_SCHEMA
 
 
@@ -50,7 +50,7 @@ def locations(spark: SparkSession, name: str, folder: str, out_dir: str | None)
     pointed at different inputs starts its own progress instead of mixing
     offsets of another source.
     """
-    target = (out_dir.rstrip("/") if out_dir else output_root(spark)) + "/" + name
+    target = output_path(spark, name, out_dir)
     tag = hashlib.sha1(f"{os.path.abspath(folder)}|{target}".encode()).hexdigest()[:16]
     return target, f"{shared_root(spark)}/{name}-{tag}"
 
