@@ -19,6 +19,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folder name Spark gives the partition of NULL values.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PREVIOUS = "._previous-"
 _STAGING = "._staging-"
 
@@ -101,10 +103,19 @@ def commit_version(spark: SparkSession, staging: str, target: str) -> None:
         fs.delete(aside, True)
 
 
+def move(spark: SparkSession, source: str, dest: str) -> bool:
+    """Renames ``source`` to ``dest``; False when ``source`` does not exist."""
+    fs, jsource = _fs(spark, source)
+    if not fs.exists(jsource):
+        return False
+    return bool(fs.rename(jsource, _path(spark, dest)))
+
+
 def discard_version(spark: SparkSession, staging: str) -> None:
     """Removes this run's staging folder after a failure."""
     fs, jstaging = _fs(spark, staging)
-    fs.delete(jstaging, True)
+    if fs.exists(jstaging):
+        fs.delete(jstaging, True)
 
 
 def publish_table(

@@ -4,7 +4,7 @@ import pytest
 
 from ratewatch.plans import quality as J
 from ratewatch.plans import sql
-from tests.compare import assert_same
+from tests.compare import assert_same, duck
 
 CASES = [
     ("feed_overlap", J.feed_overlap, sql.FEED_OVERLAP_SQL),
@@ -31,3 +31,22 @@ CASES = [
 @pytest.mark.parametrize("name,job,statement", CASES, ids=[c[0] for c in CASES])
 def test_check_matches_reference_sql(spark, sf001, name, job, statement):
     assert_same(job(spark, sf001), sf001, statement)
+
+
+def test_validation_splits_every_row_once(spark, sf001):
+    import os
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    quarantine = J.feed_validation(spark, sf001, out_dir=out)
+    clean = spark.read.parquet(os.path.join(out, "feed_clean"))
+    assert clean.columns == ["source", "org_type", "org_code", "measure", "measure_value", "period", "loaded_at", "load_id"]
+    _, total = duck(sf001, "SELECT (SELECT count(*) FROM feed_legacy) + (SELECT count(*) FROM feed_current)")
+    assert clean.count() + quarantine.count() == total[0][0]
+    statement = sql.FEED_VALIDATION_SQL.replace("SELECT * FROM r WHERE reason IS NOT NULL", "SELECT * EXCLUDE (reason) FROM r WHERE reason IS NULL")
+    assert_same(clean, sf001, statement)
+    # A rerun replaces both tables in full.
+    n = clean.count()
+    J.feed_validation(spark, sf001, out_dir=out)
+    assert spark.read.parquet(os.path.join(out, "feed_clean")).count() == n
+    assert sorted(os.listdir(out)) == ["feed_clean", "feed_quarantine"]
