@@ -69,32 +69,60 @@ def top_decliners(changes: DataFrame, level: str, k: int = 10) -> DataFrame:
     )
 
 
-def rank_desc(df: DataFrame, value: str, buckets: int = 1024) -> DataFrame:
-    """Adds ``rank`` = 1 + number of rows with a strictly greater ``value``
-    (NULL values excluded), without gathering all rows in one task.
-
-    Values are cut into ``buckets`` equal-width ranges between their minimum
-    and maximum; a row's rank is the number of rows in higher ranges (from a
-    table of at most ``buckets`` counts, broadcast) plus its rank inside its
-    own range, computed by a window partitioned by range.
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL; keeps one copy of the keys."""
+    lt, rt = left.alias("_l"), right.alias("_r")
+    cond = None
+    for k in keys:
+        c = F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}"))
+        cond = c if cond is None else cond & c
+    extra = [F.col(f"_r.{c}") for c in right.columns if c not in keys]
+    return lt.join(rt, cond).select("_l.*", *extra)
+
+
+def group_rank(
+    df: DataFrame, value: str, groups: tuple[str, ...] = (), descending: bool = True, buckets: int = 1024
+) -> DataFrame:
+    """Adds ``rank`` (1 + number of rows of the same group with a strictly
+    greater value, or strictly smaller when ``descending`` is False; ties
+    share a rank) and ``units`` (rows in the group), NULL values excluded,
+    without gathering a whole group in one task.
+
+    Each group's values are cut into ``buckets`` equal-width ranges between
+    the group's minimum and maximum.  A row's rank is the number of rows of
+    its group in ranges ahead of its own (a table of at most ``buckets``
+    counts per group) plus its rank inside its own range, computed by a
+    window partitioned by group and range.
     """
+    g = list(groups)
     pts = df.where(F.col(value).isNotNull())
-    lo = pts.agg(F.min(value)).scalar()
-    hi = pts.agg(F.max(value)).scalar()
-    width = (hi - lo) / F.lit(buckets)
-    b = F.when(width > 0, F.least(F.floor((F.col(value) - lo) / width), F.lit(buckets - 1))).otherwise(0)
+    aggs = (F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.count(F.lit(1)).alias("units"))
+    if g:
+        pts = _join_null_safe(pts, pts.groupBy(*g).agg(*aggs), g)
+    else:
+        for a, name in zip((F.min(value), F.max(value), F.count(F.lit(1))), ("_lo", "_hi", "units")):
+            pts = pts.withColumn(name, df.where(F.col(value).isNotNull()).agg(a).scalar())
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
+    b = F.when(width > 0, F.least(F.floor((F.col(value) - F.col("_lo")) / width), F.lit(buckets - 1))).otherwise(0)
     pts = pts.withColumn("_bucket", b.cast("int"))
-    counts = pts.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_above", F.coalesce(F.sum("_n").over(above), F.lit(0))).select("_bucket", "_above")
-    within = Window.partitionBy("_bucket").orderBy(F.col(value).desc())
+    counts = pts.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+    ahead = Window.partitionBy(*g).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_ahead", F.coalesce(F.sum("_n").over(ahead), F.lit(0))).drop("_n")
+    vorder = F.col(value).desc() if descending else F.col(value).asc()
+    within = Window.partitionBy(*g, "_bucket").orderBy(vorder)
     return (
-        pts.join(F.broadcast(offsets), "_bucket")
-        .withColumn("rank", (F.col("_above") + F.rank().over(within)).cast("int"))
-        .drop("_bucket", "_above")
+        _join_null_safe(pts, offsets, g + ["_bucket"])
+        .withColumn("rank", (F.col("_ahead") + F.rank().over(within)).cast("int"))
+        .drop("_bucket", "_ahead", "_lo", "_hi")
     )
 
 
+def rank_desc(df: DataFrame, value: str, buckets: int = 1024) -> DataFrame:
+    """``group_rank`` over all rows, largest value first."""
+    return group_rank(df, value, (), True, buckets).drop("units")
+
+
 def latest_period_league(chart: DataFrame, level: str) -> DataFrame:
     """Ranking of a level's identities by rate in the latest period (ties share a rank)."""
     rows = _level(chart, level)
@@ -107,15 +135,8 @@ def latest_period_league(chart: DataFrame, level: str) -> DataFrame:
 
 def rank_within_area(chart: DataFrame, level: str) -> DataFrame:
     """Each unit's rank by rate among the units sharing its area name, per period."""
-    w = Window.partitionBy("period", "area_name")
-    pts = _level(chart, level).where(F.col("rate").isNotNull())
-    return pts.select(
-        *IDENTITY,
-        "period",
-        "rate",
-        F.rank().over(w.orderBy(F.col("rate").desc())).cast("int").alias("rank"),
-        F.count(F.lit(1)).over(w).alias("units"),
-    )
+    pts = _level(chart, level).where(F.col("rate").isNotNull()).select(*IDENTITY, "period", "rate")
+    return group_rank(pts, "rate", ("period", "area_name")).select(*IDENTITY, "period", "rate", "rank", "units")
 
 
 def rate_quantiles(chart: DataFrame, level: str) -> DataFrame:
@@ -337,10 +358,7 @@ def percentile_history(chart: DataFrame, level: str) -> DataFrame:
     """Each identity's relative standing among its level's identities every
     period: percentile = (rank - 1) / (n - 1) by rate ascending (0 lowest,
     1 highest, 0 when alone), ties sharing the lower rank."""
-    w = Window.partitionBy("period").orderBy(F.col("rate").asc())
-    pts = _level(chart, level).where(F.col("rate").isNotNull())
-    return pts.select(
-        *IDENTITY, "period", "rate",
-        F.percent_rank().over(w).alias("percentile"),
-        F.count(F.lit(1)).over(Window.partitionBy("period")).alias("units"),
-    )
+    pts = _level(chart, level).where(F.col("rate").isNotNull()).select(*IDENTITY, "period", "rate")
+    ranked = group_rank(pts, "rate", ("period",), descending=False)
+    pct = F.when(F.col("units") > 1, (F.col("rank") - 1) / (F.col("units") - 1)).otherwise(F.lit(0.0))
+    return ranked.select(*IDENTITY, "period", "rate", pct.alias("percentile"), "units")

@@ -59,3 +59,28 @@ def test_distributed_rank_matches_window_rank(spark):
     assert got == want
     same = spark.createDataFrame([(i, 1.0) for i in range(5)], "id int, v double")
     assert {r.rank for r in rank_desc(same, "v").collect()} == {1}
+
+
+def test_grouped_rank_matches_window_rank(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ratewatch.operators.reports import group_rank
+
+    # Made-up groups and values with ties, NULLs and a group of one.
+    rows = [(g, i, v) for i, (g, v) in enumerate(
+        [("a", 3.0), ("a", 3.0), ("a", 1.0), ("a", None), ("b", -2.0), ("b", 1e6), ("b", 0.5),
+         ("b", 0.5), (None, 0.5), (None, 7.25), ("c", 4.0)] * 5)]
+    df = spark.createDataFrame(rows, "g string, id int, v double")
+    for desc in (True, False):
+        got = {r.id: (r.rank, r.units) for r in group_rank(df, "v", ("g",), desc, buckets=3).collect()}
+        o = F.desc("v") if desc else F.asc("v")
+        w = Window.partitionBy("g")
+        want = {
+            r.id: (r.rank, r.units)
+            for r in df.where("v IS NOT NULL")
+            .withColumn("rank", F.rank().over(w.orderBy(o)))
+            .withColumn("units", F.count(F.lit(1)).over(w))
+            .collect()
+        }
+        assert got == want
