@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import control_limits_cols, safe_ratio
-from ratewatch.spec import CHART_COLUMNS, IDENTITY, RATE_COLUMNS, ChartSpec, DEFAULT_SPEC
+from ratewatch.spec import CHART_COLUMNS, IDENTITY, ChartSpec, DEFAULT_SPEC
 
 BEFORE, AFTER, ALL = "before", "after", "all"
 

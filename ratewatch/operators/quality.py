@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import code_key, is_month_end, safe_ratio
-from ratewatch.operators.hierarchy import UNIT_COLUMNS, sized_broadcast
+from ratewatch.operators.hierarchy import sized_broadcast
 from ratewatch.spec import FEED_MEASURES, FEED_ORG_TYPES, ChartSpec, DEFAULT_SPEC
 
 KEY = ("org_type", "org_code", "measure", "period")

@@ -9,11 +9,10 @@ one level of the rate table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewatch.functions.columns import is_month_end, months_between_whole, safe_ratio
-from ratewatch.functions.columns import control_limits_cols, sigma
+from ratewatch.functions.columns import is_month_end, months_between_whole, safe_ratio, sigma
 from ratewatch.operators.limits import AFTER, BEFORE, phase_of
 from ratewatch.spec import IDENTITY, RATE_COLUMNS, ChartSpec, DEFAULT_SPEC
 
