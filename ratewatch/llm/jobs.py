@@ -7,12 +7,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewatch.llm.calibration import one_label
 from ratewatch.llm.packing import pack_documents
+from ratewatch.llm.quality import fit_quality, score_quality
 from ratewatch.llm.token_files import read_token_files, write_token_files
 from ratewatch.llm.tokens import vocabulary_file
+from ratewatch.llm.toxicity import fit_toxicity, score_toxicity
 from ratewatch.sources.store import shared_root
 
 
@@ -35,3 +38,31 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, target, parts).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def held_out(parts: int, kept: int) -> Column:
+    """True for the documents, one in ``parts``, whose labels are never learned from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts)) == kept
+
+
+def _judged(scores: DataFrame, unseen: Column, least: float) -> DataFrame:
+    return scores.select(
+        "doc_id",
+        F.coalesce(unseen, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= least).cast("int").alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good text, learned from ``labels.quality``."""
+    docs, unseen = read_table(spark, folder, "documents"), held_out(4, 2)
+    model = fit_quality(docs, one_label(read_table(spark, folder, "labels"), "quality", ~unseen))
+    return _judged(score_quality(docs, model), unseen, 0.7)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from ``labels.toxic``."""
+    docs, unseen = read_table(spark, folder, "documents"), held_out(5, 0)
+    model = fit_toxicity(docs, one_label(read_table(spark, folder, "labels"), "toxic", ~unseen))
+    return _judged(score_toxicity(docs, model), unseen, 0.5)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from ratewatch.llm.tokens import ID_TYPE, TextEncoder, text_slices
+from ratewatch.llm.tokens import ID_TYPE, text_encoder, text_slices
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 #: Sequence id: the bucket's power of two, then the task's partition, then a count within it.
@@ -38,7 +38,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, longest: int = 2048, end_id
         raise ValueError("longest must be a power of two")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, size = TextEncoder(vocabulary), ID_TYPE.itemsize
+        encoder, size = text_encoder(vocabulary), ID_TYPE.itemsize
         end = end_id.to_bytes(size, "little")
         made, partition = 0, TaskContext.get().partitionId() << _PARTITION_BIT
         for batch, texts in text_slices(batches, "text"):

@@ -1,7 +1,7 @@
 """Encoding texts with a public subword vocabulary inside Spark tasks.
 
 The vocabulary splits text at white space before it merges subwords, so a text's ids are the
-ids of its words in a row.  Each distinct word of a task is encoded once and then looked up.
+ids of its words in a row.  A Python worker encodes each distinct word once, then looks it up.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,14 +31,16 @@ class TextEncoder:
     """Turns texts into little-endian unsigned 32-bit ids.
 
     ``max_words`` bounds the words remembered; beyond it they are forgotten and encoded anew.
+    ``narrow`` is the smallest unsigned type that holds every id of the vocabulary.
     """
 
-    def __init__(self, vocabulary: str, max_words: int = 1_000_000):
+    def __init__(self, vocabulary: str, max_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         tokens = self.tokenizer.get_vocab()
+        self.narrow = np.min_scalar_type(max(tokens.values())).newbyteorder("<")
         self.ends_word = np.zeros(max(tokens.values()) + 1, dtype=bool)
         self.ends_word[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
         self.max_words = max_words
@@ -48,9 +51,9 @@ class TextEncoder:
         """Ids of each text; a null text has none."""
         # A special token's text may run across the cuts made here, so such texts are encoded whole.
         words = [[] if t is None or "<|" in t else t.encode().split() for t in texts]
-        if len(self.known) > self.max_words:
-            self.known.clear()
-            self.parts.clear()
+        for memory in (self.known, self.parts):
+            if len(memory) > self.max_words:
+                memory.clear()
         new = set(chain.from_iterable(words)).difference(self.known)
         if new:
             self._learn(new)
@@ -61,18 +64,18 @@ class TextEncoder:
         return ids
 
     def _learn(self, new: set[bytes]) -> None:
-        cut: dict[bytes, tuple[str, ...]] = {}
-        for word in new:
+        words, heads, tails = list(new), [], []
+        for word in words:
             text = word.decode()
             plain = _PLAIN_WORD.fullmatch(text)
-            cut[word] = (plain[1].lower(), plain[2]) if plain else (text,)
-        heads = {c[0] for c in cut.values() if len(c) == 2}.difference(self.parts)
-        self._learn_heads(list(heads))
-        rest = list(set(chain.from_iterable(cut.values())).difference(self.parts))
+            heads.append(plain[1].lower() if plain else "")
+            tails.append(plain[2] if plain else text)
+        self._learn_heads(list(set(heads).difference(self.parts, [""])))
+        rest = list(set(chain(heads, tails)).difference(self.parts))
         for text, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.parts[text] = _packed(found.ids)
-        for word, pieces in cut.items():
-            self.known[word] = b"".join(map(self.parts.__getitem__, pieces))
+        parts = map(self.parts.__getitem__, heads), map(self.parts.__getitem__, tails)
+        self.known.update(zip(words, map(bytes.__add__, *parts)))
 
     def _learn_heads(self, heads: list[str]) -> None:
         """Encodes words of letters together: each ends at its one word-final token."""
@@ -87,6 +90,12 @@ class TextEncoder:
                     start = end
 
 
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of this Python worker, which later tasks find with the words it knows."""
+    return TextEncoder(vocabulary)
+
+
 def _packed(ids: list[int]) -> bytes:
     return np.array(ids, dtype=ID_TYPE).tobytes()
 
