@@ -60,7 +60,8 @@ def count_grams(docs: DataFrame, labels: DataFrame) -> DataFrame:
         columns = [pa.array(seen), *(pa.array(c[seen]) for c in counts)]
         yield pa.RecordBatch.from_arrays(columns, names=["gram", "ordinary", "toxic", "unlabelled"])
 
-    rows = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(labels, "doc_id", "left")
+    # Labels grow with the corpus, so they are merged with it and never broadcast.
+    rows = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(labels.hint("merge"), "doc_id", "left")
     counted = rows.select("text", "label").mapInArrow(count, "gram long, ordinary long, toxic long, unlabelled long")
     return counted.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic", "unlabelled")))
 
