@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.llm.calibration import one_label
+from ratewatch.llm.decontamination import find_leaks
+from ratewatch.llm.line_dedup import dedup_lines
+from ratewatch.llm.ngram_join import join_similar
 from ratewatch.llm.packing import pack_documents
 from ratewatch.llm.quality import fit_quality, score_quality
 from ratewatch.llm.token_files import read_token_files, write_token_files
@@ -66,3 +69,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, unseen = read_table(spark, folder, "documents"), held_out(5, 0)
     model = fit_toxicity(docs, one_label(read_table(spark, folder, "labels"), "toxic", ~unseen))
     return _judged(score_toxicity(docs, model), unseen, 0.5)
+
+
+def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without runs of lines that an earlier document holds."""
+    return dedup_lines(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold an item of ``benchmark``, also with other numbers, names or units."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies and its number of similar documents."""
+    return join_similar(read_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")

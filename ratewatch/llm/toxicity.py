@@ -140,3 +140,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     for i, slope in enumerate(slopes):
         sum_ = sum_ + F.col("features")[i] * slope
     return _measure(docs, model.ratios, "doc_id").select("doc_id", (1 / (1 + F.exp(-sum_))).alias("score"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.5) -> DataFrame:
+    """``docs`` without the rows that score ``least`` or more; all columns and other rows stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 4 MB, whatever the corpus
+
+    def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = shared.value
+        for batch, texts in text_slices(batches, "text"):
+            yield batch.filter(pa.array(probability(_measured(texts, found.ratios), found.calibration) < least))
+
+    return docs.mapInArrow(clean, docs.schema)
