@@ -16,8 +16,11 @@ from ratewatch.llm.line_dedup import dedup_lines
 from ratewatch.llm.ngram_join import join_similar
 from ratewatch.llm.packing import pack_documents
 from ratewatch.llm.quality import fit_quality, score_quality
+from ratewatch.llm.secrets import PATTERNS, RANDOM, find_secrets, fit_markov, labelled_samples, listed, written_secrets
+from ratewatch.llm.substring_dedup import remove_repeats
 from ratewatch.llm.token_files import read_token_files, write_token_files
 from ratewatch.llm.tokens import vocabulary_file
+from ratewatch.llm.top_k import top_k
 from ratewatch.llm.toxicity import fit_toxicity, score_toxicity
 from ratewatch.sources.store import shared_root
 
@@ -84,3 +87,27 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies and its number of similar documents."""
     return join_similar(read_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of each document, and a digest of what is left without repeated passages."""
+    left = remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors of highest inner product for every 20th vector id."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_k(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys, tokens and other random strings."""
+    docs, kinds = read_table(spark, folder, "documents"), [kind for kind, *_ in PATTERNS]
+    found = find_secrets(docs, fit_markov(labelled_samples(written_secrets(docs))))
+    return found.select(
+        "doc_id",
+        *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(*kinds), 256).alias("base_sha256"),
+        listed(*kinds, RANDOM).alias("spans"),
+    )
