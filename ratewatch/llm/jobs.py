@@ -16,7 +16,7 @@ from ratewatch.llm.line_dedup import dedup_lines
 from ratewatch.llm.ngram_join import join_similar
 from ratewatch.llm.packing import pack_documents
 from ratewatch.llm.quality import fit_quality, score_quality
-from ratewatch.llm.secrets import PATTERNS, RANDOM, find_secrets, fit_markov, labelled_samples, listed, written_secrets
+from ratewatch.llm.secrets import PATTERNS, RANDOM, find_secrets, fit_markov, labelled_samples, listed
 from ratewatch.llm.substring_dedup import remove_repeats
 from ratewatch.llm.token_files import read_token_files, write_token_files
 from ratewatch.llm.tokens import vocabulary_file
@@ -104,7 +104,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds passwords, keys, tokens and other random strings."""
     docs, kinds = read_table(spark, folder, "documents"), [kind for kind, *_ in PATTERNS]
-    found = find_secrets(docs, fit_markov(labelled_samples(written_secrets(docs))))
+    found = find_secrets(docs, fit_markov(labelled_samples(docs)))
     return found.select(
         "doc_id",
         *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in kinds),

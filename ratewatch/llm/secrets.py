@@ -13,6 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewatch.llm.graph import kept
+
 #: Kind, pattern, and the group and least length that make a match count, in the order of listing.
 PATTERNS = (
     ("assign", r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -81,22 +83,22 @@ def fit_markov(samples: DataFrame) -> list[float]:
     ]
 
 
-def labelled_samples(found: DataFrame, most: int = 20_000) -> DataFrame:
-    """At most ``most`` strings each of secrets and of ordinary identifiers, chosen by hash.
+def labelled_samples(docs: DataFrame, most: int = 20_000) -> DataFrame:
+    """``value`` and ``secret``: at most ``most`` secrets and ``most`` ordinary identifiers, chosen by hash.
 
     Secrets are the values that the patterns find.  Identifiers are the long words of the same
     documents outside those values.
     """
+    likely = docs.where(F.col("text").rlike("|".join(pattern for _, pattern, *_ in PATTERNS)))
     values = F.array_distinct(F.flatten(F.array(*(F.col(kind)["value"] for kind, *_ in PATTERNS))))
-    rows = found.select("text", values.alias("secrets")).where(F.size("secrets") > 0)
     words = F.regexp_extract_all("text", F.lit("([A-Za-z_-]{8,})"), F.lit(1))
     plain = F.filter(words, lambda w: ~F.exists("secrets", lambda s: F.contains(s, w)))
-
-    def some(column: Column, secret: bool) -> DataFrame:
-        every = rows.select(F.explode(column).alias("value")).distinct()
-        return every.orderBy(F.xxhash64("value"), "value").limit(most).withColumn("secret", F.lit(secret))
-
-    return some(F.col("secrets"), True).union(some(plain, False))
+    rows = written_secrets(likely).select("text", values.alias("secrets")).select("secrets", plain.alias("plain"))
+    labelled = F.map_from_arrays(F.array(F.lit(True), F.lit(False)), F.array("secrets", "plain"))
+    strings = rows.select(F.explode(labelled).alias("secret", "values")).select("secret", F.explode("values").alias("value"))
+    strings = kept(strings.distinct())
+    order = [F.xxhash64("value"), F.col("value")]
+    return strings.where("secret").orderBy(*order).limit(most).union(strings.where("not secret").orderBy(*order).limit(most))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 0.5) -> DataFrame:
