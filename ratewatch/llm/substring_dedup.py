@@ -134,7 +134,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     spark, block = docs.sparkSession, (window + 1) // 2
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batches, buckets = 4 * partitions, 2 * partitions
+    batches, buckets = 2 * partitions, partitions
     dealt = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         "text",
