@@ -30,17 +30,14 @@ def chart_partitioned_export(
     folder: str,
     spec: ChartSpec = DEFAULT_SPEC,
     out_dir: str | None = None,
-    files_per_folder: int = 4,
 ) -> DataFrame:
     """Writes the chart as files split into one folder per level and calendar
     year, replacing the previous export in full; returns the rows read back."""
     target = output_path(spark, "chart_export", out_dir)
     rows = chart(spark, folder, spec).withColumn("year", F.year("period"))
-    # A few files per folder: rows are grouped by folder, and a hash of the
-    # identity spreads a large folder (unit level, one year) over several tasks.
-    salt = F.pmod(F.xxhash64("entity_code", "entity_name", "area_name"), F.lit(files_per_folder))
-    publish_table(rows.repartition("org_level", "year", salt), target, partition_by=("org_level", "year"))
-    back = spark.read.option("basePath", target).parquet(target)
+    # Rows are grouped by folder; a large folder is split over as many tasks as its bytes need.
+    publish_table(rows.hint("rebalance", "org_level", "year"), target, partition_by=("org_level", "year"))
+    back = spark.read.schema(rows.schema).option("basePath", target).parquet(target)
     return back.select(*[F.col(c).cast("string") if c == "org_level" else F.col(c) for c in CHART_COLUMNS])
 
 

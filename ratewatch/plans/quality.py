@@ -61,7 +61,7 @@ def feed_validation(
     staging = new_version(spark, quarantine_target)
     clean_staging = new_version(spark, clean_target)
     try:
-        checked.repartition("reason").write.mode("errorifexists").partitionBy("reason").parquet(staging)
+        checked.hint("rebalance", "reason").write.mode("errorifexists").partitionBy("reason").parquet(staging)
         passed = f"{staging}/reason={DEFAULT_PARTITION}"
         if not move(spark, passed, clean_staging):
             checked.where("false").drop("reason").write.mode("errorifexists").parquet(clean_staging)
@@ -71,7 +71,7 @@ def feed_validation(
         raise
     commit_version(spark, clean_staging, clean_target)
     commit_version(spark, staging, quarantine_target)
-    return spark.read.parquet(quarantine_target).select(*checked.columns)
+    return spark.read.schema(checked.schema).parquet(quarantine_target).select(*checked.columns)
 
 
 def feed_period_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,13 +46,13 @@ def both_feeds(
 def locations(spark: SparkSession, name: str, folder: str, out_dir: str | None) -> tuple[str, str]:
     """Published table and checkpoint folders of a job reading ``folder``.
 
-    The checkpoint is tied to the input folder and the target, so a job
-    pointed at different inputs starts its own progress instead of mixing
-    offsets of another source.
+    Both are tied to the input folder, so jobs over different inputs never
+    share a store or mix each other's progress.
     """
-    target = output_path(spark, name, out_dir)
-    tag = hashlib.sha1(f"{os.path.abspath(folder)}|{target}".encode()).hexdigest()[:16]
-    return target, f"{shared_root(spark)}/{name}-{tag}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    qualified = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    target = f"{output_path(spark, name, out_dir)}-{hashlib.sha1(qualified.encode()).hexdigest()[:16]}"
+    return target, f"{shared_root(spark)}/{name}-{hashlib.sha1(target.encode()).hexdigest()[:16]}"
 
 
 def run_available(

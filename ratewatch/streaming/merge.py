@@ -29,15 +29,10 @@ def _condition(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
-FILES_PER_PARTITION = 4
-
-
-def _spread(rows: DataFrame, keys: Sequence[str], partition: str) -> DataFrame:
-    """Groups rows by partition value before a partitioned write: a few files
-    per period (a hash of the key spreads a large period over several tasks)
-    instead of one file per period from every upstream task."""
-    salt = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(FILES_PER_PARTITION))
-    return rows.repartition(F.col(partition), salt)
+def _spread(rows: DataFrame, partition: str) -> DataFrame:
+    """Groups rows by partition value before a partitioned write.  Spark
+    splits a large period over as many tasks as its bytes need."""
+    return rows.hint("rebalance", partition)
 
 
 def merge_partitions(
@@ -47,7 +42,7 @@ def merge_partitions(
     spark = changed.sparkSession
     changed = changed.select(*schema.fieldNames())
     if not exists(spark, target):
-        _spread(changed, keys, partition).write.mode("errorifexists").partitionBy(partition).parquet(target)
+        _spread(changed, partition).write.mode("errorifexists").partitionBy(partition).parquet(target)
         return
     # The touched periods are few (bounded by the calendar), not by the data.
     touched = [r[0] for r in changed.select(partition).distinct().collect()]
@@ -77,11 +72,11 @@ def overwrite_partitions(
     """
     spark = rows.sparkSession
     if not exists(spark, target):
-        spread = _spread(rows.select(*schema.fieldNames()), keys or schema.fieldNames(), partition)
+        spread = _spread(rows.select(*schema.fieldNames()), partition)
         spread.write.mode("errorifexists").partitionBy(partition).parquet(target)
         return
     staging = f"{target}._merge-{uuid.uuid4().hex[:12]}"
-    spread = _spread(rows.select(*schema.fieldNames()), keys or schema.fieldNames(), partition)
+    spread = _spread(rows.select(*schema.fieldNames()), partition)
     spread.write.mode("errorifexists").partitionBy(partition).parquet(staging)
     fs, _ = _fs(spark, staging)
     try:

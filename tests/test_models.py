@@ -26,25 +26,22 @@ def test_forecast_matches_least_squares(spark, sf0001):
     for ident, pts in series.items():
         pts.sort()
         last = pts[-1][0]
-        lo = (last.year * 12 + last.month) - 24
-        recent = [(p, y) for p, y in pts if p.year * 12 + p.month > lo or (p.year * 12 + p.month == lo and p.day > last.day)]
-        x = np.array([p.year * 12 + p.month for p, _ in recent], dtype=float)
-        y = np.array([v for _, v in recent])
+        x = np.array([(p.year - last.year) * 12 + p.month - last.month for p, _ in pts], dtype=float)
+        y = np.array([v for _, v in pts])
+        weight = 0.5 ** (-x / 12)
         if len(x) >= 3 and np.ptp(x) > 0:
-            slope, icpt = np.polyfit(x, y, 1)
+            slope, icpt = np.polyfit(x, y, 1, w=np.sqrt(weight))
         else:
-            slope, icpt = 0.0, y.mean()
+            slope, icpt = 0.0, np.average(y, weights=weight)
         for h in range(1, 7):
-            m = last.month + h
-            target_x = last.year * 12 + last.month + h
-            f = icpt + slope * target_x
+            f = icpt + slope * h
             assert math.isclose(got[ident][h].forecast_rate, f, rel_tol=1e-6, abs_tol=1e-9)
 
 
 def test_forecast_held_out_accuracy(spark, sf001):
     """Fit without the last six months of each unit and compare with them: the
-    trend forecast must beat a forecast of 'no change from one year before'
-    and stay close to 'no change from the last point'."""
+    trend forecast must beat 'no change from the last point', and its 80% band
+    must hold at least about that share of them."""
     chart = core.chart(spark, sf001).where("org_level = 'Sub ICB' AND rate IS NOT NULL")
     w = F.max("period").over(__import__("pyspark.sql").sql.Window.partitionBy(*IDENT))
     marked = chart.withColumn("_last", w)
@@ -63,7 +60,20 @@ def test_forecast_held_out_accuracy(spark, sf001):
         .mae
     )
     assert err is not None and naive is not None
-    assert err <= 2.0 * naive + 1e-9
+    assert err < naive
+    banded = joined.where("f.lower IS NOT NULL")
+    inside = banded.select(F.avg(F.expr("t.rate BETWEEN f.lower AND f.upper").cast("double")).alias("share")).first().share
+    assert inside >= 0.75, inside
+
+
+def test_values_under_one_spelling_are_not_filled_under_another(spark):
+    # Counts made up for the test.
+    from datetime import date
+
+    rows = [("T", "S1", date(2020, 1, 31), None, 100.0), ("T", "s1 ", date(2020, 1, 31), 10.0, None), ("T", "S2", date(2020, 1, 31), None, 50.0)]
+    pairs = spark.createDataFrame(rows, "org_type string, org_code string, period date, num double, den double")
+    got = {r.org_code: (r.num, r.den, r.imputed) for r in M.impute_pairs(pairs).collect()}
+    assert got == {"S1": (10.0, 100.0, 0), "S2": (5.0, 50.0, 1)}  # S2 has only its peers' rate to go by
 
 
 def test_anomaly_scores_match_brute_force(spark, sf0001):
