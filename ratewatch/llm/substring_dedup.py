@@ -5,13 +5,14 @@ A repeated window of 35 words always holds a whole block of 18 words that starts
 a block that a second place repeats is an anchor.  Around the anchors all windows of 35 words are
 compared; those that occur twice overlap into the maximal repeats.
 
-Documents are dealt into batches, and hashes travel packed: a batch sends one row to each bucket of
-hashes and gets back one bit for each hash it asked about.  Neither depends on how often a passage
-occurs, so a very frequent one is no burden.
+Documents are dealt into batches of bounded size, and hashes travel packed: a batch sends each of its
+distinct hashes once, in one row for each bucket of hashes, and gets back one bit for each hash it
+asked about.  So a very frequent passage costs a bucket one hash a batch.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from itertools import compress
 
@@ -27,6 +28,8 @@ ANSWERS = "step int, bucket int, batch int, bits binary"
 #: Bytes of a hash that are sent; its highest bits are known from the bucket.  Anchors may be too many, never too few.
 ANCHOR_BYTES, WINDOW_BYTES = 6, 8
 SLICE = 1_000_000
+#: Bytes of text in a batch, on average; a bucket takes the hashes of twice as much.
+BATCH_BYTES = 5_000_000
 
 
 class _Batch:
@@ -74,13 +77,24 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (((hashes >> np.uint64(40)) * np.uint64(buckets)) >> np.uint64(24)).astype(np.int32)
 
 
+def _distinct(hashes: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A batch's distinct hashes in order, which to ask about, which repeat within it, and each hash's place there."""
+    order = np.argsort(hashes)
+    ranked = hashes[order]
+    first = np.flatnonzero(np.append(np.ones(min(1, len(ranked)), bool), ranked[1:] != ranked[:-1]))
+    counts = np.diff(np.append(first, len(ranked)))
+    place = np.empty(len(ranked), dtype=np.int64)
+    place[order] = np.repeat(np.arange(len(first)), counts)
+    wanted = np.logical_or.reduceat(asked[order], first) if len(first) else asked
+    return ranked[first], wanted & (counts == 1), counts > 1, place
+
+
 def _questions(step: int, batch: int, hashes: np.ndarray, asked: np.ndarray, width: int, buckets: int) -> pa.Table:
-    bucket = _bucket(hashes, buckets)
-    order = np.argsort(bucket, kind="stable")
-    packed, asked = hashes[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width], asked[order]
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    hashes, wanted, _, _ = _distinct(hashes, asked)
+    packed = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+    cuts = np.searchsorted(_bucket(hashes, buckets), np.arange(buckets + 1))
     rows = [
-        {"step": step, "bucket": k, "batch": batch, "hashes": packed[a:b].tobytes(), "asked": np.packbits(asked[a:b]).tobytes()}
+        {"step": step, "bucket": k, "batch": batch, "hashes": packed[a:b].tobytes(), "asked": np.packbits(wanted[a:b]).tobytes()}
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))
         if b > a
     ]
@@ -112,16 +126,13 @@ def _answers(width: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _read(answers: pa.Table, step: int, hashes: np.ndarray, asked: np.ndarray, buckets: int) -> np.ndarray:
-    """The answers in the order of ``hashes``; False where nothing was asked."""
-    bucket = _bucket(hashes, buckets)
-    order = np.argsort(bucket, kind="stable")
-    order = order[asked[order]]
-    counts = np.bincount(bucket[order], minlength=buckets)
+    """Which of ``hashes`` occur more than once, in their order; False where nothing was asked."""
+    distinct, wanted, repeated, place = _distinct(hashes, asked)
+    counts = np.bincount(_bucket(distinct[wanted], buckets), minlength=buckets)
     bits = {r["bucket"]: r["bits"] for r in answers.to_pylist() if r["step"] == step}
     found = [np.unpackbits(np.frombuffer(bits[k], np.uint8), count=n) for k, n in enumerate(counts.tolist()) if n]
-    result = np.zeros(len(hashes), dtype=bool)
-    result[order] = np.concatenate(found) if found else False
-    return result
+    repeated[wanted] = np.concatenate(found) if found else False
+    return repeated[place] & asked
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -134,7 +145,9 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     spark, block = docs.sparkSession, (window + 1) // 2
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batches, buckets = 2 * partitions, partitions
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    batches = 2 * math.ceil((size + 1) / (2 * BATCH_BYTES))
+    buckets = batches // 2
     dealt = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         "text",
