@@ -1,9 +1,5 @@
 """Incremental jobs over feeds that arrive as new files.
 
-Each job reads both feeds with ``readStream`` and declared schemas, keeps its
-keyed state in a Structured Streaming aggregation (exactly once, recovered
-from the checkpoint), and republishes its result table after every
-micro-batch with ``publish_table``.  Republishing replaces a table with a
-deterministic function of the checkpointed state, so a batch replayed after
-a failure writes the same table again and nothing is lost or counted twice.
+Each job reads both feeds with ``readStream`` and declared schemas, and adds one summary per
+micro-batch to its store (see ``partials``).  A batch that is replayed after a stop is counted once.
 """

@@ -1,16 +1,13 @@
-"""Streaming sources and the run loop shared by the incremental jobs."""
+"""The feeds as streams of arriving files."""
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.sources.feeds import CURRENT_FEED, LEGACY_FEED
-from ratewatch.sources.store import output_path, shared_root
 from ratewatch.spec import FEED_SCHEMA
 
 
@@ -41,54 +38,3 @@ def both_feeds(
     return legacy.withColumn("source", F.lit("legacy")).unionByName(
         current.withColumn("source", F.lit("current"))
     )
-
-
-def locations(spark: SparkSession, name: str, folder: str, out_dir: str | None) -> tuple[str, str]:
-    """Published table and checkpoint folders of a job reading ``folder``.
-
-    Both are tied to the input folder, so jobs over different inputs never
-    share a store or mix each other's progress.
-    """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    qualified = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
-    target = f"{output_path(spark, name, out_dir)}-{hashlib.sha1(qualified.encode()).hexdigest()[:16]}"
-    return target, f"{shared_root(spark)}/{name}-{hashlib.sha1(target.encode()).hexdigest()[:16]}"
-
-
-def run_available(
-    aggregated: DataFrame,
-    publish: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    name: str,
-) -> None:
-    """Processes every file available now, one micro-batch at a time, calling
-    ``publish`` with the complete aggregate after each batch, then stops.
-    Rerunning resumes from the checkpoint."""
-    query = (
-        aggregated.writeStream.queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}")
-        .outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def run_updates(
-    aggregated: DataFrame,
-    merge: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    name: str,
-) -> None:
-    """As ``run_available``, but hands ``merge`` only the keys whose aggregate
-    changed in the batch (update output mode), each with its full value."""
-    query = (
-        aggregated.writeStream.queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}")
-        .outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()

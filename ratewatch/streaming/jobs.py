@@ -1,128 +1,83 @@
 """Incremental jobs: keyed measure stores, revision and load monitoring, and a
-chart kept current as loads arrive."""
+chart kept current as loads arrive.
+
+Each job first adds the files that arrived since its last run, at most
+``max_files_per_trigger`` of each feed at a time, and then returns the whole
+table.  Its store lies under ``out_dir``, by default under the warehouse.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratewatch.functions.columns import utc_date
 from ratewatch.operators.limits import chart_from_rates
 from ratewatch.operators.rates import rates_from_pairs
 from ratewatch.sources.feeds import load_inputs
-from ratewatch.sources.store import exists, publish_table, read_published
-from ratewatch.spec import CHART_COLUMNS, FEED_SCHEMA, IDENTITY, ChartSpec, DEFAULT_SPEC
-from ratewatch.streaming.feeds import both_feeds, locations, run_available, run_updates
-from ratewatch.streaming.merge import held, merge_partitions, overwrite_partitions, read_store, touched_filter
+from ratewatch.sources.store import publish_table, read_published
+from ratewatch.spec import CHART_COLUMNS, ChartSpec, DEFAULT_SPEC
+from ratewatch.streaming.feeds import both_feeds
+from ratewatch.streaming.partials import add_available, store_path, summaries
 
 KEY = ("org_type", "org_code", "measure", "period")
 
 
-def _run(spark, name, folder, out_dir, aggregated, finish, max_files_per_trigger=None):
-    target, checkpoint = locations(spark, name, folder, out_dir)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_table(finish(batch), target)
-
-    run_available(aggregated, publish, checkpoint, name)
-    if not exists(spark, target):
-        # No file has arrived yet: publish the empty result.
-        publish_table(finish(spark.createDataFrame([], aggregated.schema)), target)
-    return read_published(spark, target)
-
-
-MEASURE_STORE_SCHEMA = T.StructType(
-    [FEED_SCHEMA[c] for c in KEY]
-    + [
-        FEED_SCHEMA["measure_value"],
-        T.StructField("rows", T.LongType()),
-        T.StructField("first_loaded_at", T.TimestampType()),
-        T.StructField("last_loaded_at", T.TimestampType()),
-    ]
-)
-
-
-def _keyed_store(spark, name, folder, out_dir, aggregated, finish, schema, keys, max_files_per_trigger):
-    target, checkpoint = locations(spark, name, folder, out_dir)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with held(batch) as b:
-            merge_partitions(finish(b), target, keys, schema)
-
-    run_updates(aggregated, merge, checkpoint, name)
-    if not exists(spark, target):
-        # No file has arrived yet: an empty store.
-        spark.createDataFrame([], schema).write.partitionBy("period").parquet(target)
-    return read_store(spark, target, schema)
+def _updated(
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    out_dir: str | None,
+    max_files_per_trigger: int | None,
+    summarise: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Brings the store ``name`` up to date and returns its summaries."""
+    rows, store = both_feeds(spark, folder, max_files_per_trigger), store_path(spark, name, folder, out_dir)
+    add_available(rows, summarise, store)
+    return summaries(rows, summarise, store)
 
 
 def measure_store_upsert(
     spark: SparkSession, folder: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keyed store of (org_type, org_code, measure, period) holding the largest
-    value, the number of rows seen and the first and last load times.
+    value, the number of rows seen and the first and last load times."""
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*KEY).agg(
+            F.max("measure_value").alias("measure_value"),
+            F.count(F.lit(1)).alias("rows"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
 
-    The running aggregate per key is the streaming state (exactly once, in
-    the checkpoint); each batch merges the keys it changed into the store,
-    rewriting only the periods they belong to.
-    """
-    agg = both_feeds(spark, folder, max_files_per_trigger).groupBy(*KEY).agg(
+    return _updated(spark, "measure_store", folder, out_dir, max_files_per_trigger, summarise).groupBy(*KEY).agg(
         F.max("measure_value").alias("measure_value"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min("loaded_at").alias("first_loaded_at"),
-        F.max("loaded_at").alias("last_loaded_at"),
+        F.sum("rows").alias("rows"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
     )
-    return _keyed_store(
-        spark, "measure_store", folder, out_dir, agg, lambda b: b, MEASURE_STORE_SCHEMA, KEY,
-        max_files_per_trigger,
-    )
-
-
-LATEST_STORE_SCHEMA = T.StructType(
-    [FEED_SCHEMA[c] for c in KEY] + [FEED_SCHEMA["measure_value"], FEED_SCHEMA["loaded_at"], FEED_SCHEMA["load_id"]]
-)
 
 
 def latest_value_upsert(
     spark: SparkSession, folder: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Keyed store where the most recently loaded value wins; rows arriving
-    late never overwrite a later load.  Merged per batch like the measure store."""
-    agg = both_feeds(spark, folder, max_files_per_trigger).groupBy(*KEY).agg(
+    late never overwrite a later load."""
+
+    def summarise(rows: DataFrame) -> DataFrame:
         # Structs order field by field with NULL first: the latest load, then
         # its largest non-NULL value / its smallest load id.
-        F.max(F.struct("loaded_at", "measure_value")).alias("_v"),
-        F.max(F.struct("loaded_at", (-F.col("load_id")).alias("neg_id"))).alias("_l"),
-    )
-
-    def finish(b: DataFrame) -> DataFrame:
-        return b.select(
-            *KEY,
-            F.col("_v.measure_value").alias("measure_value"),
-            F.col("_v.loaded_at").alias("loaded_at"),
-            (-F.col("_l.neg_id")).alias("load_id"),
+        return rows.groupBy(*KEY).agg(
+            F.max(F.struct("loaded_at", "measure_value")).alias("value"),
+            F.max(F.struct("loaded_at", (-F.col("load_id")).alias("negative_id"))).alias("load"),
         )
 
-    return _keyed_store(
-        spark, "latest_value_store", folder, out_dir, agg, finish, LATEST_STORE_SCHEMA, KEY,
-        max_files_per_trigger,
-    )
-
-
-LOADS_SCHEMA = T.StructType(
-    [FEED_SCHEMA[c] for c in KEY] + [FEED_SCHEMA["loaded_at"], T.StructField("value", T.DecimalType(18, 4))]
-)
-REVISIONS_SCHEMA = T.StructType(
-    [FEED_SCHEMA[c] for c in KEY]
-    + [
-        FEED_SCHEMA["loaded_at"],
-        T.StructField("value", T.DecimalType(18, 4)),
-        T.StructField("previous_loaded_at", T.TimestampType()),
-        T.StructField("previous_value", T.DecimalType(18, 4)),
-        T.StructField("changed", T.BooleanType()),
-    ]
-)
+    latest = _updated(spark, "latest_value_store", folder, out_dir, max_files_per_trigger, summarise)
+    latest = latest.groupBy(*KEY).agg(F.max("value").alias("value"), F.max("load").alias("load"))
+    return latest.select(*KEY, "value.measure_value", "value.loaded_at", (-F.col("load.negative_id")).alias("load_id"))
 
 
 def revisions(loads: DataFrame) -> DataFrame:
@@ -140,32 +95,13 @@ def revisions(loads: DataFrame) -> DataFrame:
 def late_revision_stream(
     spark: SparkSession, folder: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Every re-sent key in a later load with its previous and new value.
+    """Every re-sent key in a later load with its previous and new value."""
 
-    State: each key's value per load.  Each batch merges the (key, load)
-    values it changed into a loads table partitioned by period, then
-    recomputes the revisions of the touched periods only (a key never spans
-    two periods) and swaps those partitions into the output.
-    """
-    agg = both_feeds(spark, folder, max_files_per_trigger).groupBy(*KEY, "loaded_at").agg(
-        F.max("measure_value").alias("value")
-    )
-    target, checkpoint = locations(spark, "late_revisions", folder, out_dir)
-    loads_target = target + "_loads"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with held(batch) as b:
-            touched = [r[0] for r in b.select("period").distinct().collect()]
-            if not touched:
-                return
-            merge_partitions(b, loads_target, KEY + ("loaded_at",), LOADS_SCHEMA)
-        loads = spark.read.schema(LOADS_SCHEMA).parquet(loads_target).where(touched_filter(touched))
-        overwrite_partitions(revisions(loads), target, REVISIONS_SCHEMA, keys=KEY + ("loaded_at",))
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*KEY, "loaded_at").agg(F.max("measure_value").alias("value"))
 
-    run_updates(agg, merge, checkpoint, "late_revisions")
-    if not exists(spark, target):
-        spark.createDataFrame([], REVISIONS_SCHEMA).write.partitionBy("period").parquet(target)
-    return read_store(spark, target, REVISIONS_SCHEMA)
+    loads = _updated(spark, "late_revisions", folder, out_dir, max_files_per_trigger, summarise)
+    return revisions(loads.groupBy(*KEY, "loaded_at").agg(F.max("value").alias("value")))
 
 
 def load_monitor(
@@ -173,50 +109,27 @@ def load_monitor(
     late_days: int = 92,
 ) -> DataFrame:
     """Per feed and load: arrival time, size, periods covered, late rows and NULL values."""
-    rows = both_feeds(spark, folder, max_files_per_trigger)
     late = F.datediff(utc_date("loaded_at"), F.col("period")) > F.lit(late_days)
-    # Per load and period first, so the distinct periods of a load are exact.
-    agg = rows.groupBy("source", "load_id", "period").agg(
-        F.min("loaded_at").alias("loaded_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(late, 1)).alias("late_rows"),
-        F.count(F.when(F.col("measure_value").isNull(), 1)).alias("null_values"),
-    )
 
-    def finish(b: DataFrame) -> DataFrame:
-        return b.groupBy("source", "load_id").agg(
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("source", "load_id", "period").agg(
             F.min("loaded_at").alias("loaded_at"),
-            F.sum("rows").alias("rows"),
-            F.count(F.lit(1)).alias("periods"),
-            F.max("period").alias("newest_period"),
-            F.min("period").alias("oldest_period"),
-            F.sum("late_rows").alias("late_rows"),
-            F.sum("null_values").alias("null_values"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(late, 1)).alias("late_rows"),
+            F.count(F.when(F.col("measure_value").isNull(), 1)).alias("null_values"),
         )
 
-    return _run(spark, "load_monitor", folder, out_dir, agg, finish, max_files_per_trigger)
-
-
-PAIRS_SCHEMA = T.StructType(
-    [
-        FEED_SCHEMA["org_type"],
-        FEED_SCHEMA["org_code"],
-        FEED_SCHEMA["period"],
-        T.StructField("num", T.DecimalType(18, 4)),
-        T.StructField("den", T.DecimalType(18, 4)),
-    ]
-)
-RATE_STORE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in IDENTITY]
-    + [
-        T.StructField("period", T.DateType()),
-        T.StructField("denominator", T.DoubleType()),
-        T.StructField("numerator", T.DoubleType()),
-        T.StructField("rate", T.DoubleType()),
-        T.StructField("_num_x", T.DecimalType(28, 4)),
-        T.StructField("_den_x", T.DecimalType(28, 4)),
-    ]
-)
+    parts = _updated(spark, f"load_monitor_{late_days}", folder, out_dir, max_files_per_trigger, summarise)
+    # A load has few periods, so they are counted exactly.
+    return parts.groupBy("source", "load_id").agg(
+        F.min("loaded_at").alias("loaded_at"),
+        F.sum("rows").alias("rows"),
+        (F.countDistinct("period") + F.max(F.col("period").isNull().cast("int"))).alias("periods"),
+        F.max("period").alias("newest_period"),
+        F.min("period").alias("oldest_period"),
+        F.sum("late_rows").alias("late_rows"),
+        F.sum("null_values").alias("null_values"),
+    )
 
 
 def chart_incremental_refresh(
@@ -228,43 +141,34 @@ def chart_incremental_refresh(
 ) -> DataFrame:
     """Keeps the published chart current as feed loads arrive.
 
-    State: the measure pivot, per (org_type, org_code, period) the largest
-    numerator and denominator seen so far, which repeated deliveries and
-    out-of-order arrival cannot change.  Each batch
-      1. merges the keys it changed into a pairs table partitioned by period,
-      2. recomputes the four-level rate rows of the touched periods only (a
-         period's rates depend on that period's keys and the static
-         crosswalk and hierarchy) and swaps them into a rate table,
-      3. recomputes centre lines and limits over the rate table and
-         republishes the chart, so a late revision moves the affected rows
-         and every centre line and limit of the identities it touches.
+    The feeds are read once, as they arrive; what is kept of them is the
+    largest numerator and denominator per organisation and period, which
+    repeated deliveries and out-of-order arrival cannot change.  After each
+    batch the chart is computed from these pairs with the crosswalk and
+    hierarchy as they are now, and published.  A run without new files
+    publishes too, so that a changed hierarchy restates all periods.
     """
-    i = load_inputs(spark, folder)
-    rows = both_feeds(spark, folder, max_files_per_trigger).where(
-        F.col("org_type").isin(*spec.leaf_types, spec.total_type)
-    )
+    key = ("org_type", "org_code", "period")
     m, v = F.col("measure"), F.col("measure_value")
-    pairs = rows.groupBy("org_type", "org_code", "period").agg(
-        F.max(F.when(m == F.lit(spec.numerator), v)).alias("num"),
-        F.max(F.when(m == F.lit(spec.denominator), v)).alias("den"),
-    )
-    target, checkpoint = locations(spark, "chart_live", folder, out_dir)
-    pairs_target, rates_target = target + "_pairs", target + "_rates"
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        with held(batch) as b:
-            touched = [r[0] for r in b.select("period").distinct().collect()]
-            if not touched:
-                return
-            merge_partitions(b, pairs_target, ("org_type", "org_code", "period"), PAIRS_SCHEMA)
-        period_pairs = spark.read.schema(PAIRS_SCHEMA).parquet(pairs_target).where(touched_filter(touched))
-        period_rates = rates_from_pairs(period_pairs, i.crosswalk, i.hierarchy, spec)
-        overwrite_partitions(period_rates, rates_target, RATE_STORE_SCHEMA, keys=IDENTITY)
-        all_rates = read_store(spark, rates_target, RATE_STORE_SCHEMA)
-        publish_table(chart_from_rates(all_rates, spec).select(*CHART_COLUMNS), target)
-
-    run_updates(pairs, refresh, checkpoint, "chart_live")
-    if not exists(spark, target):
-        empty = spark.createDataFrame([], RATE_STORE_SCHEMA)
-        publish_table(chart_from_rates(empty, spec).select(*CHART_COLUMNS), target)
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("org_type").isin(*spec.leaf_types, spec.total_type)).groupBy(*key).agg(
+            F.max(F.when(m == F.lit(spec.numerator), v)).alias("num"),
+            F.max(F.when(m == F.lit(spec.denominator), v)).alias("den"),
+        )
+
+    rows = both_feeds(spark, folder, max_files_per_trigger)
+    store = store_path(spark, "chart_live", folder, out_dir, spec)
+    target, published = f"{store}/chart", []
+
+    def publish() -> None:
+        pairs = summaries(rows, summarise, store).groupBy(*key).agg(F.max("num").alias("num"), F.max("den").alias("den"))
+        i = load_inputs(spark, folder)
+        rates = rates_from_pairs(pairs, i.crosswalk, i.hierarchy, spec)
+        publish_table(chart_from_rates(rates, spec).select(*CHART_COLUMNS), target)
+        published.append(target)
+
+    add_available(rows, summarise, store, after_batch=publish)
+    if not published:
+        publish()
     return read_published(spark, target).select(*CHART_COLUMNS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ratewatch.plans import sql
 from ratewatch.sources.feeds import CROSSWALK, CURRENT_FEED, HIERARCHY, LEGACY_FEED, load_inputs
 from ratewatch.streaming import jobs
+from ratewatch.streaming.partials import summaries
 from tests.compare import assert_same
 
 
@@ -76,24 +77,40 @@ def test_stream_on_single_file_tables(spark, sf0001):
     assert_same(jobs.measure_store_upsert(spark, sf0001, out_dir=out), sf0001, sql.MEASURE_STORE_UPSERT_SQL)
 
 
-def test_restart_after_stop_counts_each_row_once(spark, arriving):
+@pytest.mark.parametrize("name,job,statement", CASES, ids=[c[0] for c in CASES])
+def test_restart_after_stop_counts_each_row_once(spark, arriving, name, job, statement):
     """Half of the load files arrive, the job stops, the rest arrive, the job
     resumes from its checkpoint: every row counts exactly once."""
     import shutil
 
     partial = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name in (LEGACY_FEED, CURRENT_FEED):
-        os.makedirs(os.path.join(partial, name))
-    for name in (CROSSWALK, HIERARCHY):
-        shutil.copytree(os.path.join(arriving, name), os.path.join(partial, name))
+    for feed in (LEGACY_FEED, CURRENT_FEED):
+        os.makedirs(os.path.join(partial, feed))
+    for table in (CROSSWALK, HIERARCHY):
+        shutil.copytree(os.path.join(arriving, table), os.path.join(partial, table))
     files = {n: sorted(os.listdir(os.path.join(arriving, n))) for n in (LEGACY_FEED, CURRENT_FEED)}
     for n, fs in files.items():
         for f in fs[:2]:
             shutil.copy(os.path.join(arriving, n, f), os.path.join(partial, n, f))
-    jobs.measure_store_upsert(spark, partial, out_dir=out, max_files_per_trigger=1).count()
+    job(spark, partial, out_dir=out, max_files_per_trigger=1).count()
     for n, fs in files.items():
         for f in fs[2:]:
             shutil.copy(os.path.join(arriving, n, f), os.path.join(partial, n, f))
-    done = jobs.measure_store_upsert(spark, partial, out_dir=out, max_files_per_trigger=1)
-    assert_same(done, _flat_view(spark, arriving), sql.MEASURE_STORE_UPSERT_SQL)
+    done = job(spark, partial, out_dir=out)
+    assert_same(done, _flat_view(spark, arriving), statement)
+
+
+def test_each_input_folder_has_its_own_store(spark, arriving, sf0001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for folder in (sf0001, arriving, sf0001):
+        source = _flat_view(spark, folder) if folder == arriving else folder
+        assert_same(jobs.measure_store_upsert(spark, folder, out_dir=out), source, sql.MEASURE_STORE_UPSERT_SQL)
+
+
+def test_unfinished_batches_are_not_read(spark):
+    rows, store = spark.range(10), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows.write.parquet(f"{store}/batch=0")
+    rows.write.parquet(f"{store}/batch=1")
+    os.remove(f"{store}/batch=1/_SUCCESS")
+    assert summaries(rows, lambda r: r, store).count() == 10
