@@ -14,7 +14,6 @@ from ratewatch.sources.feeds import load_inputs
 from ratewatch.sources.store import (
     append_table,
     commit_version,
-    discard_version,
     new_version,
     output_path,
     publish_table,
@@ -84,16 +83,11 @@ def combined_feed(spark: SparkSession, folder: str, out_dir: str | None = None)
     the table, then the current feed is appended to it.  Repeats are kept."""
     i = load_inputs(spark, folder)
     target = output_path(spark, "combined_feed", out_dir)
-    # Both steps write into this run's own version, which replaces the table
-    # only once complete: a failed run leaves the previous table readable.
-    staging = new_version(spark, target)
-    try:
-        i.legacy.select(*S.BASE_COLUMNS).write.mode("errorifexists").parquet(staging)
-        append_table(i.current.select(*S.BASE_COLUMNS), staging)
-    except Exception:
-        discard_version(spark, staging)
-        raise
-    commit_version(spark, staging, target)
+    # Readers see the new version once both steps are complete.
+    slot = new_version(spark, target)
+    i.legacy.select(*S.BASE_COLUMNS).write.mode("overwrite").parquet(slot)
+    append_table(i.current.select(*S.BASE_COLUMNS), slot)
+    commit_version(spark, slot, target)
     schema = T.StructType([FEED_SCHEMA[c] for c in S.BASE_COLUMNS])
     return read_published(spark, target, schema)
 

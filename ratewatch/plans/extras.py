@@ -36,8 +36,7 @@ def chart_partitioned_export(
     target = output_path(spark, "chart_export", out_dir)
     rows = chart(spark, folder, spec).withColumn("year", F.year("period"))
     # Rows are grouped by folder; a large folder is split over as many tasks as its bytes need.
-    publish_table(rows.hint("rebalance", "org_level", "year"), target, partition_by=("org_level", "year"))
-    back = spark.read.schema(rows.schema).option("basePath", target).parquet(target)
+    back = publish_table(rows.hint("rebalance", "org_level", "year"), target, partition_by=("org_level", "year"))
     return back.select(*[F.col(c).cast("string") if c == "org_level" else F.col(c) for c in CHART_COLUMNS])
 
 

@@ -11,14 +11,7 @@ from ratewatch.operators import rates as R
 from ratewatch.operators import reshape as S
 from ratewatch.plans.core import rate_table
 from ratewatch.sources.feeds import load_inputs
-from ratewatch.sources.store import (
-    DEFAULT_PARTITION,
-    commit_version,
-    discard_version,
-    move,
-    new_version,
-    output_path,
-)
+from ratewatch.sources.store import output_path, publish_table
 from ratewatch.spec import RATE_COLUMNS, IDENTITY, ChartSpec, DEFAULT_SPEC
 
 
@@ -50,28 +43,13 @@ def feed_validation(
     """Checks every feed row; passing rows go to a clean table and failing
     rows, with the reason, to a quarantine table; returns the quarantine.
 
-    One scan and one write: the checked rows are written once, partitioned
-    by reason.  The partition of rows without a reason becomes the clean
-    table and the rest the quarantine table, each swapped in whole.
+    The rules look at one row each, so both tables are written straight from
+    the scan, without a shuffle.
     """
     i = load_inputs(spark, folder)
     checked = Q.validate_feeds(i.legacy, i.current, spec)
-    clean_target = output_path(spark, "feed_clean", out_dir)
-    quarantine_target = output_path(spark, "feed_quarantine", out_dir)
-    staging = new_version(spark, quarantine_target)
-    clean_staging = new_version(spark, clean_target)
-    try:
-        checked.hint("rebalance", "reason").write.mode("errorifexists").partitionBy("reason").parquet(staging)
-        passed = f"{staging}/reason={DEFAULT_PARTITION}"
-        if not move(spark, passed, clean_staging):
-            checked.where("false").drop("reason").write.mode("errorifexists").parquet(clean_staging)
-    except Exception:
-        discard_version(spark, staging)
-        discard_version(spark, clean_staging)
-        raise
-    commit_version(spark, clean_staging, clean_target)
-    commit_version(spark, staging, quarantine_target)
-    return spark.read.schema(checked.schema).parquet(quarantine_target).select(*checked.columns)
+    publish_table(checked.where("reason is null").drop("reason"), output_path(spark, "feed_clean", out_dir))
+    return publish_table(checked.where("reason is not null"), output_path(spark, "feed_quarantine", out_dir))
 
 
 def feed_period_profile(spark: SparkSession, folder: str) -> DataFrame:

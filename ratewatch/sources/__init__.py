@@ -3,7 +3,6 @@
 from ratewatch.sources.feeds import Inputs, load_inputs, read_feed, read_crosswalk, read_hierarchy
 from ratewatch.sources.store import (
     commit_version,
-    discard_version,
     new_version,
     publish_table,
     append_table,
@@ -21,7 +20,6 @@ __all__ = [
     "publish_table",
     "new_version",
     "commit_version",
-    "discard_version",
     "append_table",
     "read_published",
     "output_root",

@@ -1,28 +1,21 @@
 """Publishing result tables safely.
 
-A published table is a Parquet folder.  ``publish_table`` never writes into
-the live folder: it writes the new version beside it under a name unique to
-the run, then swaps folders with file-system renames.  A run that fails or is
-stopped before the swap leaves the previous version in place and readable; a
-run stopped between the two renames leaves the previous version under a
-``._previous-<run>`` name, which the next publish or read puts back.
-
-Folders default to the session's warehouse directory (shared storage on a
-cluster).  Streaming checkpoints go under ``spark.checkpoint.dir`` when the
-session names one.
+A published table is a folder with two slots, each a Parquet folder.  A new version is written into
+the slot that is not in use and then marked with one small file, named for the version's number.
+Readers take the slot with the highest number, so creating that file is the switch: nothing is
+renamed, and a run that fails or is stopped at any point leaves the previous version as it was.  The
+next run writes over what such a run left.  A table is published by one run at a time.
+
+Folders default to the session's warehouse directory (shared storage on a cluster).
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Folder name Spark gives the partition of NULL values.
-DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PREVIOUS = "._previous-"
-_STAGING = "._staging-"
+_MARK = "_version-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,10 +24,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-
-
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs publish tables when no folder is given."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ratewatch"
@@ -61,61 +50,25 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _restore(spark: SparkSession, target: str) -> None:
-    """Puts back a previous version left aside by a run stopped mid-swap."""
-    fs, jtarget = _fs(spark, target)
-    if fs.exists(jtarget):
-        return
-    parent = jtarget.getParent()
-    if parent is None or not fs.exists(parent):
-        return
-    name = jtarget.getName()
-    aside = [
-        s.getPath()
-        for s in fs.listStatus(parent)
-        if s.getPath().getName().startswith(name + _PREVIOUS)
-    ]
-    if aside:
-        newest = max(aside, key=lambda p: fs.getFileStatus(p).getModificationTime())
-        fs.rename(newest, jtarget)
+def _current(spark: SparkSession, target: str) -> tuple[int, str | None]:
+    """Number and slot of the version that readers see; 0 and None before the first."""
+    fs, marks = _fs(spark, f"{target}/*/{_MARK}*")
+    found = [m.getPath() for m in fs.globStatus(marks) or []]
+    versions = [(int(m.getName().removeprefix(_MARK)), m.getParent().toString()) for m in found]
+    return max(versions, default=(0, None))
 
 
 def new_version(spark: SparkSession, target: str) -> str:
-    """A fresh staging folder beside ``target`` for this run to write into."""
-    _restore(spark, target)
-    return f"{target}{_STAGING}{uuid.uuid4().hex[:12]}"
-
-
-def commit_version(spark: SparkSession, staging: str, target: str) -> None:
-    """Swaps a completely written staging folder in as the table at ``target``."""
-    fs, jtarget = _fs(spark, target)
-    run = staging.rsplit(_STAGING, 1)[-1]
-    aside = _path(spark, f"{target}{_PREVIOUS}{run}")
-    had_previous = fs.exists(jtarget)
-    if had_previous:
-        fs.rename(jtarget, aside)
-    if not fs.rename(_path(spark, staging), jtarget):
-        if had_previous:
-            fs.rename(aside, jtarget)
-        raise OSError(f"could not publish {target}")
-    if had_previous:
-        # The displaced version was set aside under this run's own name.
-        fs.delete(aside, True)
-
-
-def move(spark: SparkSession, source: str, dest: str) -> bool:
-    """Renames ``source`` to ``dest``; False when ``source`` does not exist."""
-    fs, jsource = _fs(spark, source)
-    if not fs.exists(jsource):
-        return False
-    return bool(fs.rename(jsource, _path(spark, dest)))
-
-
-def discard_version(spark: SparkSession, staging: str) -> None:
-    """Removes this run's staging folder after a failure."""
-    fs, jstaging = _fs(spark, staging)
-    if fs.exists(jstaging):
-        fs.delete(jstaging, True)
+    """The folder for the next version of ``target``, to be written in overwrite mode."""
+    _, slot = _current(spark, target)
+    return f"{target}/{'b' if slot and slot.endswith('/a') else 'a'}"
+
+
+def commit_version(spark: SparkSession, slot: str, target: str) -> None:
+    """Makes a completely written slot the version that readers see."""
+    number, _ = _current(spark, target)
+    fs, mark = _fs(spark, f"{slot}/{_MARK}{number + 1}")
+    fs.create(mark, False).close()
 
 
 def publish_table(
@@ -126,46 +79,35 @@ def publish_table(
 ) -> DataFrame:
     """Replaces the table at ``target`` with ``df`` in full and returns it read back.
 
-    The new version is complete on storage before the old one is touched, so
-    readers never see a half-written table.  When ``table_name`` is given the
-    folder is also registered in the session catalog under that name.
+    When ``table_name`` is given, the session catalog's table of that name shows the new version
+    too; that needs a table without partitions.
     """
+    if table_name and partition_by:
+        raise ValueError("a table with partitions can't be published by name")
     spark = df.sparkSession
-    staging = new_version(spark, target)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    try:
-        writer.parquet(staging)
-    except Exception:
-        discard_version(spark, staging)
-        raise
-    commit_version(spark, staging, target)
+    slot = new_version(spark, target)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(slot)
+    commit_version(spark, slot, target)
 
     if table_name:
         if spark.catalog.tableExists(table_name):
-            spark.catalog.refreshTable(table_name)
+            spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{slot}'")
         else:
-            spark.catalog.createTable(table_name, path=target, source="parquet")
+            spark.catalog.createTable(table_name, path=slot, source="parquet")
     return read_published(spark, target, df.schema)
 
 
-def exists(spark: SparkSession, target: str) -> bool:
-    """True when a published table (or a version left aside mid-swap) exists."""
-    _restore(spark, target)
-    fs, jtarget = _fs(spark, target)
-    return bool(fs.exists(jtarget))
-
-
 def append_table(df: DataFrame, target: str) -> None:
-    """Appends ``df`` to the table at ``target``, keeping duplicates."""
+    """Appends ``df`` to the Parquet folder ``target``, keeping duplicates."""
     df.write.mode("append").parquet(target)
 
 
 def read_published(spark: SparkSession, target: str, schema=None) -> DataFrame:
-    """Reads a published table, first restoring a version left aside mid-swap."""
-    _restore(spark, target)
+    """Reads the current version of a published table."""
+    _, slot = _current(spark, target)
+    if slot is None:
+        raise FileNotFoundError(f"nothing is published at {target}")
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(target)
+    return reader.parquet(slot)

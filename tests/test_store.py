@@ -7,7 +7,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ratewatch.sources.store import publish_table, read_published
+from ratewatch.plans.quality import feed_validation
+from ratewatch.sources.feeds import CROSSWALK, CURRENT_FEED, HIERARCHY, LEGACY_FEED, load_inputs
+from ratewatch.sources.store import new_version, publish_table, read_published
 
 
 def test_failed_publish_keeps_previous_version(spark):
@@ -26,11 +28,44 @@ def test_failed_publish_keeps_previous_version(spark):
     assert os.listdir(root) == ["table"]
 
 
-def test_version_left_aside_is_restored(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    target = os.path.join(root, "table")
+def test_a_publish_stopped_at_any_step_leaves_the_previous_version(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
     publish_table(spark.range(4), target)
-    # A run stopped between its two renames leaves the old version aside.
-    os.rename(target, target + "._previous-abc")
+    reader = read_published(spark, target)
+    slot = new_version(spark, target)
     assert read_published(spark, target).count() == 4
-    assert os.listdir(root) == ["table"]
+    spark.range(9).write.mode("overwrite").parquet(slot)  # stopped here: written, but not marked
+    assert read_published(spark, target).count() == reader.count() == 4
+    # A rerun completes it, and who began to read before still can.
+    publish_table(spark.range(7), target)
+    assert read_published(spark, target).count() == 7
+    assert reader.count() == 4
+    publish_table(spark.range(2), target)
+    assert read_published(spark, target).count() == 2
+    assert sorted(os.listdir(target)) == ["a", "b"]
+
+
+def test_named_table_shows_each_new_version(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
+    for rows in (3, 5, 2):
+        publish_table(spark.range(rows), target, table_name="published_numbers")
+        assert spark.table("published_numbers").count() == rows
+
+
+def test_feed_validation_of_only_valid_only_failing_and_no_rows(spark, sf0001):
+    def validated(legacy):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        legacy.write.parquet(os.path.join(folder, LEGACY_FEED))
+        legacy.where("false").write.parquet(os.path.join(folder, CURRENT_FEED))
+        for name in (CROSSWALK, HIERARCHY):
+            os.symlink(os.path.join(sf0001, name), os.path.join(folder, name))
+        failing = feed_validation(spark, folder, out_dir=folder).drop("source", "reason")
+        return read_published(spark, os.path.join(folder, "feed_clean")).drop("source"), failing
+
+    rows = load_inputs(spark, sf0001).current.limit(1000)
+    rows = rows.union(rows.limit(10).withColumn("measure", F.lit("made-up measure")))
+    clean, failing = validated(rows)
+    assert clean.count() + failing.count() == 1010 and failing.count() >= 10
+    assert [t.count() for t in validated(clean)] == [clean.count(), 0]
+    assert [t.count() for t in validated(failing)] == [0, failing.count()]
+    assert [t.count() for t in validated(rows.where("false"))] == [0, 0]
