@@ -11,19 +11,6 @@ from ratewatch.spec import ChartSpec, DEFAULT_SPEC
 UNIT_COLUMNS = ("unit_code", "unit_name", "area_code", "area_name", "region_code", "region_name")
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Marks ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the (small) dimension.
-    Beyond the bound the frame is returned unmarked and the join falls back
-    to a shuffle join planned by Spark.
-    """
-    if max_rows <= 0:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def current_units(hierarchy: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """Distinct current units with their area and region, values unchanged.
 
@@ -66,8 +53,8 @@ def restate(
     Leaf keys (org_type in ``spec.leaf_types``) match the crosswalk on the
     code key and then current units; every match repeats the key and a miss
     leaves NULL unit columns.  With ``leaf_only=False`` other rows pass
-    through once with NULL unit columns.  The lookup is broadcast when its
-    size is proven small, otherwise shuffle-joined.
+    through once with NULL unit columns.  Spark chooses the join by the lookup's
+    size in bytes.
     """
     is_leaf = F.col("org_type").isin(*spec.leaf_types)
     if leaf_only:
@@ -75,5 +62,5 @@ def restate(
         key = code_key("org_code", spec.case_sensitive)
     else:
         key = F.when(is_leaf, code_key("org_code", spec.case_sensitive))
-    lookup = sized_broadcast(code_map(crosswalk, units, spec), spec.broadcast_rows)
+    lookup = code_map(crosswalk, units, spec)
     return keys.withColumn("_code_key", key).join(lookup, "_code_key", "left").drop("_code_key")

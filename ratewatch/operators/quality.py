@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import code_key, is_month_end, safe_ratio
-from ratewatch.operators.hierarchy import sized_broadcast
 from ratewatch.spec import FEED_MEASURES, FEED_ORG_TYPES, ChartSpec, DEFAULT_SPEC
 
 KEY = ("org_type", "org_code", "measure", "period")
@@ -120,10 +119,9 @@ def code_match_variants(stacked: DataFrame, crosswalk: DataFrame, spec: ChartSpe
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     old = crosswalk.select("old_code").distinct()
-    old_b = sized_broadcast(old, spec.broadcast_rows)
-    inexact = codes.join(old_b, codes["org_code"] == old_b["old_code"], "left_anti")
+    inexact = codes.join(old, codes["org_code"] == old["old_code"], "left_anti")
     matched = inexact.withColumn("_k", code_key("org_code")).join(
-        sized_broadcast(old.withColumn("_k", code_key("old_code")), spec.broadcast_rows), "_k"
+        old.withColumn("_k", code_key("old_code")), "_k"
     )
     return matched.groupBy("org_code", "rows").agg(
         F.array_sort(F.collect_set("old_code")).alias("matched")
@@ -146,7 +144,7 @@ def unmapped_codes(
     links = (
         crosswalk.where(F.col("new_code").isNotNull())
         .select(code_key("old_code", cs).alias("org_code"), code_key("new_code", cs).alias("_n"))
-        .join(sized_broadcast(unit_keys, spec.broadcast_rows), "_n", "left")
+        .join(unit_keys, "_n", "left")
         .groupBy("org_code")
         .agg(F.max(F.coalesce("_hit", F.lit(False))).alias("_reaches"))
     )
@@ -154,7 +152,7 @@ def unmapped_codes(
         ~F.col("_reaches"), F.lit("no_current_unit")
     )
     return (
-        codes.join(sized_broadcast(links, spec.broadcast_rows), "org_code", "left")
+        codes.join(links, "org_code", "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select("org_code", "reason", "keys", "first_period", "last_period", "denominator")
@@ -227,7 +225,7 @@ def reports_after_retirement(stacked: DataFrame, hierarchy: DataFrame, spec: Cha
         code_key("org_code", cs).alias("org_code"), "period"
     )
     return (
-        leaf.join(sized_broadcast(retired, spec.broadcast_rows), "org_code")
+        leaf.join(retired, "org_code")
         .where(F.col("period") > F.col("ended"))
         .groupBy("org_code", "ended")
         .agg(

@@ -85,9 +85,7 @@ def chain_restated_rates(spark: SparkSession, folder: str, spec: ChartSpec = DEF
     """Unit-level rates with codes restated through the full chain of links."""
     i = load_inputs(spark, folder)
     units = H.current_units(i.hierarchy, spec)
-    lookup = H.sized_broadcast(
-        G.chain_map(G.crosswalk_closure(i.crosswalk, units, spec), units, spec), spec.broadcast_rows
-    )
+    lookup = G.chain_map(G.crosswalk_closure(i.crosswalk, units, spec), units, spec)
     pairs = S.measure_pair(
         S.combine_feeds(i.legacy, i.current).where(F.col("org_type").isin(*spec.leaf_types)),
         spec.numerator, spec.denominator,

@@ -64,10 +64,7 @@ def join_crosswalk(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_S
     """Leaf keys with the current code(s) the crosswalk gives them; a miss
     gives NULL and several matches repeat the key."""
     i = load_inputs(spark, folder)
-    xw = H.sized_broadcast(
-        i.crosswalk.select(code_key("old_code", spec.case_sensitive).alias("_k"), "new_code"),
-        spec.broadcast_rows,
-    )
+    xw = i.crosswalk.select(code_key("old_code", spec.case_sensitive).alias("_k"), "new_code")
     pairs = _leaf_pairs(spark, folder, spec).withColumn("_k", code_key("org_code", spec.case_sensitive))
     return pairs.join(xw, "_k", "left").select("org_type", "org_code", "period", "new_code")
 
@@ -76,9 +73,7 @@ def join_hierarchy(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_S
     """Crosswalk rows with today's unit, area and region of their new code."""
     i = load_inputs(spark, folder)
     units = H.current_units(i.hierarchy, spec)
-    u = H.sized_broadcast(
-        units.select(code_key("unit_code", spec.case_sensitive).alias("_n"), *H.UNIT_COLUMNS), spec.broadcast_rows
-    )
+    u = units.select(code_key("unit_code", spec.case_sensitive).alias("_n"), *H.UNIT_COLUMNS)
     return (
         i.crosswalk.withColumn("_n", code_key("new_code", spec.case_sensitive))
         .join(u, "_n", "left")

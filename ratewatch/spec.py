@@ -100,8 +100,6 @@ class ChartSpec:
     cutoff: date splitting the history into a before and an after phase.
     sigmas: width of the control limits in standard errors.
     case_sensitive: when False, codes match ignoring case and trailing spaces.
-    broadcast_rows: largest dimension (in rows) joined by broadcast; larger
-        dimensions are joined with a shuffle instead.
     """
 
     numerator: str = "REGISTER_65_PLUS"
@@ -117,7 +115,6 @@ class ChartSpec:
     cutoff: date = date(2020, 3, 1)
     sigmas: float = 3.0
     case_sensitive: bool = False
-    broadcast_rows: int = 2_000_000
     measures: tuple[str, ...] = field(default=FEED_MEASURES)
 
     @property
