@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewatch.llm.rows import keyed
+
 WINDOW = 5
 NUMBER, NAME, UNIT = "#", "@", "%"
 #: Units of measure that are replaced.
@@ -99,6 +101,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8,
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item; all columns and other rows stay."""
     leaks = find_leaks(docs, benchmark, least_share).select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"))
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_copy"))
-    return keyed.join(leaks.distinct().hint("merge"), same, "left_anti").drop("_text")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy"))
+    return keyed(docs).join(leaks.distinct().hint("merge"), same, "left_anti").select("row.*")

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewatch.llm.rows import keyed
 from ratewatch.llm.tokens import text_slices
 
 WINDOW_SCHEMA = "fingerprint long, run long, doc_id long, copy long, first int, last int"
@@ -46,8 +47,9 @@ def dedup_lines(docs: DataFrame, least_words: int = 25, drop_emptied: bool = Fal
 
     The first place in order of ``doc_id`` and line keeps its lines, also when both places lie in
     one document.  Only ``text`` changes, and ``n_chars`` where there is such a column; a document
-    may end up without words, and is then dropped if ``drop_emptied``.  Null and empty texts stay as they are.  Rows with the same id and text
-    count as one document and are treated alike; rows without an id come first.
+    may end up without words, and is then dropped if ``drop_emptied``.  Null and empty texts stay as
+    they are.  Rows with the same id and text count as one document and are treated alike; rows
+    without an id come first.
     """
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,10 +65,10 @@ def dedup_lines(docs: DataFrame, least_words: int = 25, drop_emptied: bool = Fal
             columns = zip(*rows) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    keyed = docs.withColumn("copy", F.xxhash64("text"))
+    rows = keyed(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(-(2**63))))
     found = (
-        keyed.where("text is not null")
-        .selectExpr("coalesce(cast(doc_id as long), -9223372036854775808) doc_id", "copy", "text")
+        rows.where("row.text is not null")
+        .select("doc_id", "copy", "row.text")
         .mapInArrow(windows, WINDOW_SCHEMA)
     )
     place = F.struct("doc_id", "copy", "first")
@@ -79,23 +81,22 @@ def dedup_lines(docs: DataFrame, least_words: int = 25, drop_emptied: bool = Fal
         .groupBy("doc_id", "copy")
         .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     )
-    return _without(keyed, later, drop_emptied)
+    return _without(rows, later, drop_emptied)
 
 
-def _without(keyed: DataFrame, later: DataFrame, drop_emptied: bool) -> DataFrame:
+def _without(rows: DataFrame, later: DataFrame, drop_emptied: bool) -> DataFrame:
     later = later.select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "spans")
-    matched = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))) == F.col("_id")
-    joined = keyed.join(later.hint("merge"), matched & (F.col("copy") == F.col("_copy")), "left")
+    same = (F.col("doc_id") == F.col("_id")) & (F.col("copy") == F.col("_copy"))
+    joined = rows.join(later.hint("merge"), same, "left")
     deleted = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"]))))
-    lines = F.split("text", "\n", -1)
+    lines = F.split("row.text", "\n", -1)
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
     rest = F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(rest)
-    changed = joined.withColumn("text", text)
-    if "n_chars" in keyed.columns:
-        changed = changed.withColumn(
-            "n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast("long")
-        )
+    changed = F.col("row").withField("text", rest)
+    fields = rows.schema["row"].dataType
+    if "n_chars" in fields.names:
+        changed = changed.withField("n_chars", F.length(rest).cast(fields["n_chars"].dataType))
+    result = joined.select("spans", F.when(F.col("spans").isNull(), F.col("row")).otherwise(changed).alias("row"))
     if drop_emptied:
-        changed = changed.where(F.col("spans").isNull() | F.col("text").rlike(r"\S"))
-    return changed.drop("copy", "_id", "_copy", "spans")
+        result = result.where(F.col("spans").isNull() | F.col("row.text").rlike(r"\S"))
+    return result.select("row.*")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ratewatch.llm.graph import connected_groups, kept
 from ratewatch.llm.hashing import Stretches, Words, mixed
+from ratewatch.llm.rows import keyed
 from ratewatch.llm.tokens import text_slices
 
 SHINGLE = 5
@@ -139,8 +140,8 @@ def join_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999
     of one id apart.
     """
     bands, rows = bands_and_rows(similarity, recall)
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy"), "text")
-    signed = kept(_signatures(keyed, bands, rows))
+    texts_by_id = keyed(docs).select("doc_id", "copy", "row.text")
+    signed = kept(_signatures(texts_by_id, bands, rows))
     texts = signed.where("words is not null").groupBy("words").agg(
         F.min(F.struct("doc_id", "copy")).alias("place"),
         F.count("*").alias("copies"),
@@ -166,7 +167,7 @@ def join_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999
     needed = texts.join(joined.hint("merge"), "words").select("place.*", "words", "copies", "bands", "groups")
     same = (F.col("doc_id").eqNullSafe(F.col("_id"))) & (F.col("copy") == F.col("_copy"))
     needed = needed.withColumnsRenamed({"doc_id": "_id", "copy": "_copy"})
-    chosen = keyed.join(needed.hint("merge"), same).select("words", "copies", "bands", "groups", "text")
+    chosen = texts_by_id.join(needed.hint("merge"), same).select("words", "copies", "bands", "groups", "text")
     compared = _with_shingles(chosen).groupBy("group", "x", "y")
     compared = kept(compared.applyInPandas(_compare(similarity), "a binary, b binary, links long"))
 
@@ -194,10 +195,9 @@ def keep_first_similar(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     All columns stay.  Of rows that repeat both id and text one stays.
     """
     first = join_similar(docs, similarity).where("first_of_class").selectExpr("doc_id _id", "copy _copy").distinct()
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_copy"))
-    found = keyed.join(first.hint("merge"), same, "left_semi")
-    return found.dropDuplicates(["doc_id", "_text"]).drop("_text")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy"))
+    found = keyed(docs).join(first.hint("merge"), same, "left_semi")
+    return found.dropDuplicates(["doc_id", "copy"]).select("row.*")
 
 
 def _with_shingles(chosen: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, calibration_rows: int = 10_
 
     sizes = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
     sample = F.broadcast(label_sample(labels, calibration_rows))  # 2 * calibration_rows short rows at most
-    known = _measure(docs.join(sample, "doc_id"), ratios, "label").toPandas()
+    known = _measure(docs.selectExpr("cast(doc_id as long) doc_id", "text").join(sample, "doc_id"), ratios, "label").toPandas()
     if known.label.nunique() < 2:
         share = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
         return ToxicityModel(ratios, np.array([0, 0, 0, 0, np.log(share / (1 - share))]))
