@@ -896,3 +896,38 @@ UNIT_PERCENTILE_HISTORY_SQL = CHART_CTE + f"""
 SELECT {_ID}, period, rate, percent_rank() OVER (PARTITION BY period ORDER BY rate) AS percentile,
        count(*) OVER (PARTITION BY period) AS units
 FROM chart WHERE org_level = 'Sub ICB' AND rate IS NOT NULL"""
+
+UNIT_BREACH_ALERTS_SQL = CHART_CTE + f""",
+s AS (
+  SELECT *, CASE WHEN rate > ucl THEN 'above' WHEN rate < lcl THEN 'below' END AS side,
+         max(period) OVER () AS latest
+  FROM chart WHERE org_level = 'Sub ICB'
+),
+a AS (
+  SELECT *, max(CASE WHEN period = latest THEN side END) OVER (PARTITION BY {_ID}) AS alert
+  FROM s WHERE period > CASE WHEN latest = last_day(latest) THEN last_day(latest - INTERVAL 12 MONTH)
+                             ELSE latest - INTERVAL 12 MONTH END
+)
+SELECT {_ID}, alert, period, side, rate, pbar, ucl, lcl FROM a WHERE alert IS NOT NULL"""
+
+_BEFORE_NEWEST_LOAD = CHART_TABLE_SQL.replace(
+    "FROM stacked GROUP BY org_type, org_code, period",
+    "FROM stacked WHERE loaded_at < (SELECT max(loaded_at) FROM stacked) GROUP BY org_type, org_code, period",
+    1,
+)
+_SIDE = "CASE WHEN rate > ucl THEN 'above' WHEN rate < lcl THEN 'below' END AS side"
+
+RELEASE_CHECK_SQL = f"""
+SELECT n.org_level, n.entity_code, n.entity_name, n.area_name, n.region_name, n.period,
+       CASE WHEN o.period IS NULL THEN 'added'
+            WHEN (o.rate IS NULL) <> (n.rate IS NULL) OR abs(n.rate - o.rate) > 1e-9 * greatest(abs(n.rate), abs(o.rate))
+              THEN 'restated'
+            WHEN o.side IS DISTINCT FROM n.side THEN 'signal' END AS change,
+       o.rate AS old_rate, n.rate AS new_rate, o.side AS old_side, n.side AS new_side
+FROM (SELECT *, {_SIDE} FROM ({CHART_TABLE_SQL})) n
+LEFT JOIN (SELECT *, {_SIDE} FROM ({_BEFORE_NEWEST_LOAD})) o
+  ON n.org_level = o.org_level AND n.entity_code = o.entity_code AND n.period = o.period
+ AND n.entity_name IS NOT DISTINCT FROM o.entity_name
+ AND n.area_name IS NOT DISTINCT FROM o.area_name
+ AND n.region_name IS NOT DISTINCT FROM o.region_name
+WHERE change IS NOT NULL"""
