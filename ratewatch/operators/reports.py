@@ -9,7 +9,7 @@ one level of the rate table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import is_month_end, months_between_whole, safe_ratio, sigma
@@ -87,33 +87,27 @@ def group_rank(
     share a rank) and ``units`` (rows in the group), NULL values excluded,
     without gathering a whole group in one task.
 
-    Each group's values are cut into ``buckets`` equal-width ranges between
-    the group's minimum and maximum.  A row's rank is the number of rows of
-    its group in ranges ahead of its own (a table of at most ``buckets``
-    counts per group) plus its rank inside its own range, computed by a
-    window partitioned by group and range.
+    Values are put in ranges by their logarithm, ``buckets`` for every doubling, so an outlier has a
+    range of its own and leaves the others as they are.  A row's rank is the number of rows of its
+    group in ranges ahead of its own (from a small table of counts) plus its rank inside its own
+    range, computed by a window partitioned by group and range.
     """
-    g = list(groups)
-    pts = df.where(F.col(value).isNotNull())
-    aggs = (F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.count(F.lit(1)).alias("units"))
-    if g:
-        pts = _join_null_safe(pts, pts.groupBy(*g).agg(*aggs), g)
-    else:
-        for a, name in zip((F.min(value), F.max(value), F.count(F.lit(1))), ("_lo", "_hi", "units")):
-            pts = pts.withColumn(name, df.where(F.col(value).isNotNull()).agg(a).scalar())
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-    b = F.when(width > 0, F.least(F.floor((F.col(value) - F.col("_lo")) / width), F.lit(buckets - 1))).otherwise(0)
-    pts = pts.withColumn("_bucket", b.cast("int"))
+    g, v = list(groups), F.col(value)
+    # Doubles lie between 2**-1074 and 2**1024, so sizes are positive.
+    size = F.floor((F.log2(F.abs(v)) + 1100) * buckets)
+    pts = df.where(v.isNotNull()).withColumn("_bucket", F.when(v == 0, 0).otherwise(F.signum(v) * size).cast("int"))
     counts = pts.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     ahead = Window.partitionBy(*g).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_ahead", F.coalesce(F.sum("_n").over(ahead), F.lit(0))).drop("_n")
-    vorder = F.col(value).desc() if descending else F.col(value).asc()
-    within = Window.partitionBy(*g, "_bucket").orderBy(vorder)
+    offsets = counts.select(
+        *g, "_bucket", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_ahead"),
+        F.sum("_n").over(Window.partitionBy(*g)).alias("units"),
+    )
+    within = Window.partitionBy(*g, "_bucket").orderBy(v.desc() if descending else v.asc())
     return (
         _join_null_safe(pts, offsets, g + ["_bucket"])
         .withColumn("rank", (F.col("_ahead") + F.rank().over(within)).cast("int"))
-        .drop("_bucket", "_ahead", "_lo", "_hi")
+        .drop("_bucket", "_ahead")
     )
 
 
@@ -140,24 +134,24 @@ def rank_within_area(chart: DataFrame, level: str) -> DataFrame:
 
 def rate_quantiles(chart: DataFrame, level: str) -> DataFrame:
     """Minimum, quartiles, median and maximum of a level's rates per period
-    (exact, linear interpolation between order statistics)."""
-    qs = F.percentile("rate", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (
-        _level(chart, level)
-        .where(F.col("rate").isNotNull())
-        .groupBy("period")
-        .agg(
-            F.count(F.lit(1)).alias("units"),
-            F.min("rate").alias("min_rate"),
-            qs.alias("_q"),
-            F.max("rate").alias("max_rate"),
-        )
-        .select(
-            "period", "units", "min_rate",
-            F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-            "max_rate",
-        )
-    )
+    (exact, linear interpolation between order statistics), read from the rates' ranks."""
+    points = _level(chart, level).where(F.col("rate").isNotNull()).select("period", "rate")
+    ranked = group_rank(points, "rate", ("period",), descending=False)
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    place = {name: (F.col("units") - 1) * share + 1 for name, share in quartiles.items()}
+    # The k-th smallest rate is the largest whose rank is at most k.
+    around = [
+        F.max(F.when(F.col("rank") <= end(place[name]), F.col("rate"))).alias(f"_{name}_{end.__name__}")
+        for name in quartiles
+        for end in (F.floor, F.ceil)
+    ]
+    found = ranked.groupBy("period", "units").agg(F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate"), *around)
+
+    def between(name: str) -> Column:
+        low, high = F.col(f"_{name}_floor"), F.col(f"_{name}_ceil")
+        return (low + (high - low) * (place[name] - F.floor(place[name]))).alias(name)
+
+    return found.select("period", "units", "min_rate", *map(between, quartiles), "max_rate")
 
 
 def region_gap_to_national(chart: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
