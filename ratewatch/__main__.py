@@ -19,6 +19,7 @@ MODULES = (
     "ratewatch.plans.reports",
     "ratewatch.plans.quality",
     "ratewatch.plans.extras",
+    "ratewatch.plans.signoff",
     "ratewatch.plans.steps",
     "ratewatch.streaming.jobs",
 )
