@@ -3,7 +3,9 @@
 Words become templates: a number, a capitalised name and a unit of measure each turn into a
 placeholder of their type.  Windows of five template words are hash-joined.  What stands in the
 placeholders must then be exchanged consistently: where the question says 12 twice, the document
-must say one number twice.  Everything is a DataFrame expression.
+must say one number twice.  Names are known by their capitals, so each question is also
+sought in lower case and without names, which finds copies in any case.  Everything is a
+DataFrame expression.
 """
 
 from __future__ import annotations
@@ -26,37 +28,50 @@ UNITS = (
 
 
 def words_of(text: Column) -> Column:
-    """Runs of letters and digits."""
-    return F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")
+    """Runs of letters and digits; ß counts as ss, as in capitals."""
+    return F.array_remove(F.split(F.replace(text, F.lit("ß"), F.lit("ss")), r"[^\p{L}\p{N}]+"), "")
 
 
 def template_word(word: Column, units: Sequence[str] = UNITS) -> Column:
+    lower = F.lower(word)
     return (
         F.when(word < ":", NUMBER)  # digits are the only ones here that sort before it
         .when(word.isin(*units), UNIT)
-        .when(word == F.lower(word), word)
+        .when(word == lower, word)
         .when(word.rlike(r"^\p{Lu}\p{Ll}"), NAME)
-        .otherwise(F.lower(word))
+        .when(lower.isin(*units), UNIT)
+        .otherwise(lower)
     )
 
 
-def template_windows(texts: DataFrame, *keys: str) -> DataFrame:
+def template_windows(texts: DataFrame, *keys: str, both: bool = False) -> DataFrame:
     """``keys``, ``at``, ``template`` (a hash) and ``words`` of every window of five words.
 
-    Windows with fewer than two words outside placeholders say too little and are left out.
+    With ``both``, a window that holds names has a second row, whose template has them in lower case.
     """
     words = texts.select(*keys, words_of(F.coalesce("text", F.lit(""))).alias("raw"))
     words = words.select(*keys, "raw", F.transform("raw", lambda w: template_word(w)).alias("form"))
-    every = F.transform(
-        F.sequence(F.lit(1), F.size("form") - (WINDOW - 1)),
-        lambda i: F.struct(
-            i.alias("at"), F.xxhash64(F.slice("form", i, WINDOW)).alias("template"), F.slice("raw", i, WINDOW).alias("words")
-        ),
-    )
+    starts = F.sequence(F.lit(1), F.size("form") - (WINDOW - 1))
+
+    def windows(form: str, starts: Column) -> Column:
+        return F.transform(
+            starts,
+            lambda i: F.struct(
+                i.alias("at"), F.xxhash64(F.slice(form, i, WINDOW)).alias("template"), F.slice("raw", i, WINDOW).alias("words")
+            ),
+        )
+
+    every = windows("form", starts)
+    if both:
+        lower = F.zip_with("form", "raw", lambda f, w: F.when(f == NAME, template_word(F.lower(w))).otherwise(f))
+        words = words.select("*", lower.alias("lower"))
+        named = F.filter(starts, lambda i: F.array_contains(F.slice("form", i, WINDOW), NAME))
+        every = F.concat(every, windows("lower", named))
     return words.select(*keys, F.inline(F.when(F.size("form") >= WINDOW, every)))
 
 
 def _telling(windows: DataFrame) -> DataFrame:
+    """Without the windows that have fewer than two words outside placeholders, which say too little."""
     placeholders = F.filter("words", lambda w: template_word(w).isin(NUMBER, NAME, UNIT))
     return windows.where(F.size(placeholders) <= WINDOW - 2)
 
@@ -65,21 +80,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8,
     """``doc_id, copy, item_id, share``: documents that hold a benchmark item.
 
     ``share`` is the part of the item's windows that the document holds with consistent
-    placeholders, at least ``least_share``.  ``copy`` is a hash of the text, so documents that
+    placeholders, at least ``least_share``, in the better of both readings.  ``copy`` is a hash of the text, so documents that
     share an id are told apart; equal rows give one.  Items and documents of fewer than five words,
     null and empty texts match nothing.  The item's windows are broadcast if they are at most
     ``broadcast_rows``; a larger benchmark is joined by shuffling.
     """
-    items = _telling(template_windows(benchmark.selectExpr("cast(item_id as long) item_id", "text"), "item_id"))
+    readings = F.posexplode(F.array("text", F.lower("text"))).alias("folded", "text")
+    questions = benchmark.select(F.col("item_id").cast("long").alias("item_id"), readings)
+    items = _telling(template_windows(questions, "item_id", "folded"))
     items = items.withColumnsRenamed({"at": "item_at", "words": "item_words"})
-    sizes = items.groupBy("item_id").agg(F.countDistinct("template").alias("size"))
+    sizes = items.groupBy("item_id", "folded").agg(F.countDistinct("template").alias("size"))
     known = items.select("template").distinct()
     small = known.limit(broadcast_rows + 1).count() <= broadcast_rows  # 8 bytes a row
     known = F.broadcast(known) if small else known
 
-    windows = template_windows(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy"), "text"), "doc_id", "copy"
-    )
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy"), "text")
+    windows = template_windows(texts, "doc_id", "copy", both=True)
     hits = windows.join(known, "template", "left_semi").join(items, "template").withColumn("shift", F.expr("at - item_at"))
 
     # Placeholders of one occurrence (same shift): each value of the item must have one value here.
@@ -87,15 +103,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8,
         F.arrays_zip(F.col("item_words").alias("asked"), F.col("words").alias("found")),
         lambda p: template_word(p["asked"]).isin(NUMBER, NAME, UNIT),
     )
+    pairs = F.transform(pairs, lambda p: F.struct(F.lower(p["asked"]).alias("asked"), F.lower(p["found"]).alias("found")))
     # A group holds at most one row for each of the item's windows.
-    occurrences = hits.groupBy("doc_id", "copy", "item_id", "shift").agg(
+    occurrences = hits.groupBy("doc_id", "copy", "item_id", "folded", "shift").agg(
         F.collect_set("template").alias("templates"), F.array_distinct(F.flatten(F.collect_list(pairs))).alias("pairs")
     )
     consistent = occurrences.where(F.size(F.array_distinct("pairs.asked")) == F.size("pairs"))
-    windows = consistent.select("doc_id", "copy", "item_id", F.explode("templates").alias("template"))
+    windows = consistent.select("doc_id", "copy", "item_id", "folded", F.explode("templates").alias("template"))
     share = F.countDistinct("template") / F.first("size")
-    found = windows.join(sizes, "item_id").groupBy("doc_id", "copy", "item_id").agg(share.alias("share"))
-    return found.where(F.col("share") >= least_share)
+    found = windows.join(sizes, ["item_id", "folded"]).groupBy("doc_id", "copy", "item_id", "folded").agg(share.alias("share"))
+    return found.where(F.col("share") >= least_share).groupBy("doc_id", "copy", "item_id").agg(F.max("share").alias("share"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
