@@ -42,9 +42,10 @@ def line_windows(text: str, least_words: int) -> Iterator[tuple[int, int, int, i
         yield min(run), xxhash.xxh3_64_intdigest(np.array(run).tobytes()) - 2**63, numbers[start], numbers[end - 1]
 
 
-def dedup_lines(docs: DataFrame, least_words: int = 25, drop_emptied: bool = False) -> DataFrame:
+def dedup_lines(docs: DataFrame, least_words: int = 4, drop_emptied: bool = False) -> DataFrame:
     """``docs`` without the lines of repeated runs of at least ``least_words`` words.
 
+    A run may be a single line.  The least number of words only spares trivial lines.
     The first place in order of ``doc_id`` and line keeps its lines, also when both places lie in
     one document.  Only ``text`` changes, and ``n_chars`` where there is such a column; a document
     may end up without words, and is then dropped if ``drop_emptied``.  Null and empty texts stay as
