@@ -1,10 +1,8 @@
 """Removing runs of lines that an earlier document already holds.
 
-Winnowing: from every line, forwards and backwards, a window takes lines until it has
-``least_words`` words.  The smallest line hash of a window is its fingerprint.  Any repeated run
-of that many words holds a whole window, so both places select the same fingerprint and meet
-there.  Windows that agree in full are the match, extended both ways by the windows that overlap
-it; each of its places but the first is deleted.
+From every line, forwards and backwards, a window takes lines until it has ``least_words`` words;
+most lines are a window of their own.  Windows are matched by a hash of all their lines.  A longer
+run is the union of the windows in it; each of its places but the first is deleted.
 """
 
 from __future__ import annotations
@@ -20,11 +18,11 @@ from pyspark.sql import functions as F
 from ratewatch.llm.rows import keyed
 from ratewatch.llm.tokens import text_slices
 
-WINDOW_SCHEMA = "fingerprint long, run long, doc_id long, copy long, first int, last int"
+WINDOW_SCHEMA = "run long, doc_id long, copy long, first int, last int"
 
 
-def line_windows(text: str, least_words: int) -> Iterator[tuple[int, int, int, int]]:
-    """Fingerprint, content hash, first and last line of each window; blank lines don't count."""
+def line_windows(text: str, least_words: int) -> Iterator[tuple[int, int, int]]:
+    """Content hash, first and last line of each window; blank lines don't count."""
     hashes, words, numbers = [], [], []
     for number, line in enumerate(text.split("\n")):
         if found := line.split():
@@ -38,8 +36,7 @@ def line_windows(text: str, least_words: int) -> Iterator[tuple[int, int, int, i
     spans = {(i, int(e)) for i, e in enumerate(ends) if e < len(before)}
     spans |= {(int(s), i + 1) for i, s in enumerate(starts) if s >= 0}
     for start, end in spans:
-        run = hashes[start:end]
-        yield min(run), xxhash.xxh3_64_intdigest(np.array(run).tobytes()) - 2**63, numbers[start], numbers[end - 1]
+        yield xxhash.xxh3_64_intdigest(np.array(hashes[start:end]).tobytes()) - 2**63, numbers[start], numbers[end - 1]
 
 
 def dedup_lines(docs: DataFrame, least_words: int = 4, drop_emptied: bool = False) -> DataFrame:
@@ -55,13 +52,13 @@ def dedup_lines(docs: DataFrame, least_words: int = 4, drop_emptied: bool = Fals
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in WINDOW_SCHEMA.split(", ")]
-        types = [pa.int64()] * 4 + [pa.int32()] * 2
+        types = [pa.int64()] * 3 + [pa.int32()] * 2
         for batch, texts in text_slices(batches, "text"):
             keys = zip(batch.column("doc_id").to_pylist(), batch.column("copy").to_pylist())
             rows = [
-                (mark, run, *key, first, last)
+                (run, *key, first, last)
                 for key, text in zip(keys, texts)
-                for mark, run, first, last in line_windows(text, least_words)
+                for run, first, last in line_windows(text, least_words)
             ]
             columns = zip(*rows) if rows else [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
@@ -73,11 +70,11 @@ def dedup_lines(docs: DataFrame, least_words: int = 4, drop_emptied: bool = Fals
         .mapInArrow(windows, WINDOW_SCHEMA)
     )
     place = F.struct("doc_id", "copy", "first")
-    earliest = found.groupBy("fingerprint", "run").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
+    earliest = found.groupBy("run").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
     repeated = earliest.where("kept != latest").drop("latest")
     # A document has each span once, however many copies of it exist.
     later = (
-        found.join(repeated.hint("merge"), ["fingerprint", "run"])
+        found.join(repeated.hint("merge"), "run")
         .where(place > F.col("kept"))
         .groupBy("doc_id", "copy")
         .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
