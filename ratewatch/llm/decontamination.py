@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.llm.rows import keyed
@@ -76,11 +76,14 @@ def _telling(windows: DataFrame) -> DataFrame:
     return windows.where(F.size(placeholders) <= WINDOW - 2)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, broadcast_rows: int = 1_000_000) -> DataFrame:
-    """``doc_id, copy, item_id, share``: documents that hold a benchmark item.
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, least_run: int = 13, broadcast_rows: int = 1_000_000
+) -> DataFrame:
+    """``doc_id, copy, item_id, share``: documents that hold a benchmark item or a long passage of one.
 
     ``share`` is the part of the item's windows that the document holds with consistent
-    placeholders, at least ``least_share``, in the better of both readings.  ``copy`` is a hash of the text, so documents that
+    placeholders, in the better of both readings.  It is at least ``least_share``, or the document
+    holds ``least_run`` words of the item in a row, again with consistent placeholders.  ``copy`` is a hash of the text, so documents that
     share an id are told apart; equal rows give one.  Items and documents of fewer than five words,
     null and empty texts match nothing.  The item's windows are broadcast if they are at most
     ``broadcast_rows``; a larger benchmark is joined by shuffling.
@@ -104,15 +107,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8,
         lambda p: template_word(p["asked"]).isin(NUMBER, NAME, UNIT),
     )
     pairs = F.transform(pairs, lambda p: F.struct(F.lower(p["asked"]).alias("asked"), F.lower(p["found"]).alias("found")))
+    # Windows of one occurrence that touch or overlap are a run: the document has all its words.
+    place = ["doc_id", "copy", "item_id", "folded", "shift"]
+    order = Window.partitionBy(*place).orderBy("item_at")
+    apart = F.coalesce(F.col("item_at") - F.lag("item_at").over(order) > WINDOW, F.lit(False)).cast("int")
+    hits = hits.select(*place, "item_at", "template", pairs.alias("pairs"), apart.alias("apart"))
+    hits = hits.withColumn("run", F.sum("apart").over(order))
+
+    def consistent(pairs: str) -> Column:
+        return F.size(F.array_distinct(f"{pairs}.asked")) == F.size(pairs)
+
     # A group holds at most one row for each of the item's windows.
-    occurrences = hits.groupBy("doc_id", "copy", "item_id", "folded", "shift").agg(
-        F.collect_set("template").alias("templates"), F.array_distinct(F.flatten(F.collect_list(pairs))).alias("pairs")
+    runs = hits.groupBy(*place, "run").agg(
+        F.collect_set("template").alias("templates"),
+        F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"),
+        (F.max("item_at") - F.min("item_at") + WINDOW).alias("words"),
+    )
+    runs = runs.withColumn("long", consistent("pairs") & (F.col("words") >= least_run))
+    occurrences = runs.groupBy(*place).agg(
+        F.flatten(F.collect_list("templates")).alias("templates"),
+        F.flatten(F.collect_list(F.when(F.col("long"), F.col("templates")))).alias("long_templates"),
+        F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"),
+        F.max("long").alias("long"),
+    )
+    whole = consistent("pairs")
+    known = F.when(whole, F.col("templates")).otherwise(F.col("long_templates"))
+    windows = occurrences.where(whole | F.col("long")).select(*place[:4], "long", F.explode(known).alias("template"))
+    found = windows.join(sizes, ["item_id", "folded"]).groupBy(*place[:4]).agg(
+        (F.countDistinct("template") / F.first("size")).alias("share"), F.max("long").alias("long")
     )
-    consistent = occurrences.where(F.size(F.array_distinct("pairs.asked")) == F.size("pairs"))
-    windows = consistent.select("doc_id", "copy", "item_id", "folded", F.explode("templates").alias("template"))
-    share = F.countDistinct("template") / F.first("size")
-    found = windows.join(sizes, ["item_id", "folded"]).groupBy("doc_id", "copy", "item_id", "folded").agg(share.alias("share"))
-    return found.where(F.col("share") >= least_share).groupBy("doc_id", "copy", "item_id").agg(F.max("share").alias("share"))
+    found = found.where((F.col("share") >= least_share) | F.col("long"))
+    return found.groupBy("doc_id", "copy", "item_id").agg(F.max("share").alias("share"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
