@@ -76,6 +76,39 @@ def _telling(windows: DataFrame) -> DataFrame:
     return windows.where(F.size(placeholders) <= WINDOW - 2)
 
 
+def _broadcast_small(table: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
+def _word_for_word(texts: DataFrame, items: DataFrame, broadcast_rows: int) -> DataFrame | None:
+    """``doc_id, copy, item_id, share`` (1) of documents that hold all words of an item in a row, in any case.
+
+    An item is cut into windows of five words, or is one window if it is shorter.  None if there are no items.
+    """
+
+    def windows(width: Column | int) -> Column:
+        each = F.transform(
+            F.sequence(F.lit(1), F.size("words") - width + 1),
+            lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i, width)).alias("hash")),
+        )
+        return F.when(F.size("words") >= width, each)
+
+    words = words_of(F.lower("text")).alias("words")
+    width = F.least(F.size("words"), F.lit(WINDOW))
+    items = items.select("item_id", words).where("item_id is not null and size(words) > 0").withColumn("width", width)
+    widths = [r.width for r in items.select("width").distinct().collect()]  # five at most
+    if not widths:
+        return None
+    items = items.select("item_id", (F.size("words") - F.col("width") + 1).alias("size"), F.inline(windows(F.col("width"))))
+    items = items.withColumnRenamed("at", "item_at")
+    known = _broadcast_small(items.select("hash").distinct(), broadcast_rows)
+    every = F.flatten(F.array_compact(F.array(*(windows(w) for w in widths))))
+    found = texts.select("doc_id", "copy", words).select("doc_id", "copy", F.inline(every))
+    hits = found.join(known, "hash", "left_semi").join(items, "hash")
+    whole = hits.groupBy("doc_id", "copy", "item_id", "size", F.expr("at - item_at")).agg(F.countDistinct("item_at").alias("held"))
+    return whole.where("held = size").select("doc_id", "copy", "item_id", F.lit(1.0).alias("share")).distinct()
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, least_run: int = 13, broadcast_rows: int = 1_000_000
 ) -> DataFrame:
@@ -84,18 +117,17 @@ def find_leaks(
     ``share`` is the part of the item's windows that the document holds with consistent
     placeholders, in the better of both readings.  It is at least ``least_share``, or the document
     holds ``least_run`` words of the item in a row, again with consistent placeholders.  ``copy`` is a hash of the text, so documents that
-    share an id are told apart; equal rows give one.  Items and documents of fewer than five words,
-    null and empty texts match nothing.  The item's windows are broadcast if they are at most
-    ``broadcast_rows``; a larger benchmark is joined by shuffling.
+    share an id are told apart; equal rows give one.  Items that are too short for a window, or
+    hold little but numbers and units, must be there word for word; an item of one word is in every
+    document with that word.  Null and empty texts match nothing.  The item's windows are broadcast
+    if they are at most ``broadcast_rows``; a larger benchmark is joined by shuffling.
     """
     readings = F.posexplode(F.array("text", F.lower("text"))).alias("folded", "text")
     questions = benchmark.select(F.col("item_id").cast("long").alias("item_id"), readings)
     items = _telling(template_windows(questions, "item_id", "folded"))
     items = items.withColumnsRenamed({"at": "item_at", "words": "item_words"})
     sizes = items.groupBy("item_id", "folded").agg(F.countDistinct("template").alias("size"))
-    known = items.select("template").distinct()
-    small = known.limit(broadcast_rows + 1).count() <= broadcast_rows  # 8 bytes a row
-    known = F.broadcast(known) if small else known
+    known = _broadcast_small(items.select("template").distinct(), broadcast_rows)  # 8 bytes a row
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy"), "text")
     windows = template_windows(texts, "doc_id", "copy", both=True)
@@ -137,7 +169,10 @@ def find_leaks(
         (F.countDistinct("template") / F.first("size")).alias("share"), F.max("long").alias("long")
     )
     found = found.where((F.col("share") >= least_share) | F.col("long"))
-    return found.groupBy("doc_id", "copy", "item_id").agg(F.max("share").alias("share"))
+    found = found.groupBy("doc_id", "copy", "item_id").agg(F.max("share").alias("share"))
+    rest = questions.where("folded = 1").join(sizes.where("folded = 1"), "item_id", "left_anti")
+    others = _word_for_word(texts, rest, broadcast_rows)
+    return found.unionByName(others) if others else found
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
