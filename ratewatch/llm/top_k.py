@@ -1,7 +1,7 @@
 """Exact search for the vectors with the largest inner products.
 
-Components are quantised to integers, and each block of vectors keeps its postings by falling
-impact (absolute value).  A search adds the scores of one impact segment after the other.  What
+Components are quantised to integers.  A search takes those of a block of vectors in segments of
+falling impact (absolute value), and adds the scores of one segment after the other.  What
 the segments to come can still add is bounded by the norms of what is left of both vectors; once
 few members can reach the best ``k``, those are scored exactly.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS, QUERY_ROWS = 4096, 1024
-#: Shares of all postings, by falling impact, after which a segment ends.
+#: Shares of all components, by falling impact, after which a segment ends.
 SEGMENTS = (0.5, 0.8, 1.0)
 
 
