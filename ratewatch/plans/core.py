@@ -84,10 +84,10 @@ def combined_feed(spark: SparkSession, folder: str, out_dir: str | None = None)
     i = load_inputs(spark, folder)
     target = output_path(spark, "combined_feed", out_dir)
     # Readers see the new version once both steps are complete.
-    slot = new_version(spark, target)
-    i.legacy.select(*S.BASE_COLUMNS).write.mode("overwrite").parquet(slot)
-    append_table(i.current.select(*S.BASE_COLUMNS), slot)
-    commit_version(spark, slot, target)
+    version = new_version(spark, target)
+    i.legacy.select(*S.BASE_COLUMNS).write.parquet(version)
+    append_table(i.current.select(*S.BASE_COLUMNS), version)
+    commit_version(spark, version)
     schema = T.StructType([FEED_SCHEMA[c] for c in S.BASE_COLUMNS])
     return read_published(spark, target, schema)
 

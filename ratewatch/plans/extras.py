@@ -35,9 +35,7 @@ def chart_partitioned_export(
     year, replacing the previous export in full; returns the rows read back."""
     target = output_path(spark, "chart_export", out_dir)
     rows = chart(spark, folder, spec).withColumn("year", F.year("period"))
-    # Rows are grouped by folder; a large folder is split over as many tasks as its bytes need.
-    back = publish_table(rows.hint("rebalance", "org_level", "year"), target, partition_by=("org_level", "year"))
-    return back.select(*[F.col(c).cast("string") if c == "org_level" else F.col(c) for c in CHART_COLUMNS])
+    return publish_table(rows, target, partition_by=("org_level", "year")).select(*CHART_COLUMNS)
 
 
 def chart_as_of_load(

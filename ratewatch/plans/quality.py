@@ -11,7 +11,7 @@ from ratewatch.operators import rates as R
 from ratewatch.operators import reshape as S
 from ratewatch.plans.core import rate_table
 from ratewatch.sources.feeds import load_inputs
-from ratewatch.sources.store import output_path, publish_table
+from ratewatch.sources.store import export_table, output_path, publish_table
 from ratewatch.spec import RATE_COLUMNS, IDENTITY, ChartSpec, DEFAULT_SPEC
 
 
@@ -48,7 +48,7 @@ def feed_validation(
     """
     i = load_inputs(spark, folder)
     checked = Q.validate_feeds(i.legacy, i.current, spec)
-    publish_table(checked.where("reason is null").drop("reason"), output_path(spark, "feed_clean", out_dir))
+    export_table(checked.where("reason is null").drop("reason"), output_path(spark, "feed_clean", out_dir))
     return publish_table(checked.where("reason is not null"), output_path(spark, "feed_quarantine", out_dir))
 
 

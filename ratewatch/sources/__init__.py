@@ -3,6 +3,7 @@
 from ratewatch.sources.feeds import Inputs, load_inputs, read_feed, read_crosswalk, read_hierarchy
 from ratewatch.sources.store import (
     commit_version,
+    export_table,
     new_version,
     publish_table,
     append_table,
@@ -18,6 +19,7 @@ __all__ = [
     "read_crosswalk",
     "read_hierarchy",
     "publish_table",
+    "export_table",
     "new_version",
     "commit_version",
     "append_table",

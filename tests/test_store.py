@@ -4,12 +4,14 @@ folder behind; a later run replaces the table in full."""
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from ratewatch.plans.quality import feed_validation
+from ratewatch.sources import store
 from ratewatch.sources.feeds import CROSSWALK, CURRENT_FEED, HIERARCHY, LEGACY_FEED, load_inputs
-from ratewatch.sources.store import new_version, publish_table, read_published
+from ratewatch.sources.store import publish_table, read_published
 
 
 def test_failed_publish_keeps_previous_version(spark):
@@ -28,21 +30,45 @@ def test_failed_publish_keeps_previous_version(spark):
     assert os.listdir(root) == ["table"]
 
 
-def test_a_publish_stopped_at_any_step_leaves_the_previous_version(spark):
+def test_a_run_stopped_at_any_step_loses_nothing(spark, monkeypatch):
+    """Each step of a named publication fails in turn, then the run after it fails too."""
+    failing = spark.range(10).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("made up")).alias("id"))
+    rows = 1
+    for step, calls_made in {"_write_new": 2, "_mark": 3, "_move_all": 2}.items():
+        for call in range(calls_made):
+            target, name = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table"), f"stopped{step}_{call}"
+            first = publish_table(spark.range(rows), target, table_name=name)
+            calls, real = iter(range(100)), getattr(store, step)
+
+            def stopped(*args, **kwargs):
+                if next(calls) == call:
+                    raise KeyboardInterrupt
+                return real(*args, **kwargs)
+
+            with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+                patched.setattr(store, step, stopped)
+                publish_table(spark.range(rows + 1), target, table_name=name)
+            with pytest.raises(Exception):
+                publish_table(failing, target, table_name=name)
+            spark.catalog.refreshTable(name)
+            whole = {rows, rows + 1}
+            assert {spark.table(name).count(), read_published(spark, target).count(), spark.read.parquet(target).count()} <= whole
+            publish_table(spark.range(rows + 2), target, table_name=name)
+            assert spark.table(name).count() == spark.read.parquet(target).count() == rows + 2
+            assert first.count() == rows
+
+
+def test_ordinary_readers_see_each_row_once(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "table")
-    publish_table(spark.range(4), target)
-    reader = read_published(spark, target)
-    slot = new_version(spark, target)
-    assert read_published(spark, target).count() == 4
-    spark.range(9).write.mode("overwrite").parquet(slot)  # stopped here: written, but not marked
-    assert read_published(spark, target).count() == reader.count() == 4
-    # A rerun completes it, and who began to read before still can.
-    publish_table(spark.range(7), target)
-    assert read_published(spark, target).count() == 7
-    assert reader.count() == 4
-    publish_table(spark.range(2), target)
-    assert read_published(spark, target).count() == 2
-    assert sorted(os.listdir(target)) == ["a", "b"]
+    results = []
+    for rows in (8, 5, 6):
+        results.append(publish_table(spark.range(rows).withColumn("part", F.col("id") % 3), target, partition_by=["part"]))
+        assert sorted(r.id for r in spark.read.parquet(target).collect()) == list(range(rows))
+    assert [r.count() for r in results] == [8, 5, 6]
+    assert duckdb.sql(f"SELECT count(*) FROM read_parquet('{target}/part=*/*.parquet')").fetchall() == [(6,)]
+    old = store.superseded(spark, target)
+    assert len(old) == 5 and not any(f in old for f in results[-1].inputFiles())
+    assert sum("_versions" in f for f in old) == 2
 
 
 def test_named_table_shows_each_new_version(spark):
