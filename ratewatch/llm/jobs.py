@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.llm.calibration import one_label
+from ratewatch.llm.class_model import score_texts
 from ratewatch.llm.decontamination import find_leaks
+from ratewatch.llm.fill_in_middle import fill_in_middle, restored
+from ratewatch.llm.lexical_search import search_documents
 from ratewatch.llm.line_dedup import dedup_lines
 from ratewatch.llm.ngram_join import join_similar
 from ratewatch.llm.packing import pack_documents
@@ -111,3 +114,24 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(*kinds), 256).alias("base_sha256"),
         listed(*kinds, RANDOM).alias("spans"),
     )
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle last, as digests of the rearranged and of the restored text."""
+    made = fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def documents_for_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each item of ``benchmark`` best."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's words are in this order, learned from six of seven documents."""
+    scored = score_texts(read_table(spark, folder, "documents"), held_out(7, 2))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

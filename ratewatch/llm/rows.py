@@ -1,13 +1,27 @@
-"""Whole rows beside the keys that operators join on, so that no column of the input can clash."""
+"""Rows as operators hold them between their steps."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewatch.sources.store import shared_root
+
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``row`` (all columns of ``docs``), ``doc_id``, and ``copy``, a hash of the text that tells rows of one id apart."""
+    """Whole rows beside the keys that operators join on, so that no column of the input can clash.
+
+    Returns ``row`` (all columns of ``docs``), ``doc_id``, and ``copy``, a hash of the text that tells rows of one id apart.
+    """
     return docs.select(
         F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy")
     )
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared checkpoint folder as a compressed table, so that nothing before is computed again."""
+    folder = f"{shared_root(rows.sparkSession)}/rows-{uuid.uuid4().hex[:12]}"
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
