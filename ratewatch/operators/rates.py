@@ -88,6 +88,11 @@ def rates_from_pairs(
     wanted = list(spec.leaf_types) + ([spec.total_type] if with_total else [])
     keys = pairs.where(F.col("org_type").isin(*wanted))
     restated = restate(keys, crosswalk, current_units(hierarchy, spec), spec, leaf_only=False)
+    return rates_from_restated(restated, spec, extra)
+
+
+def rates_from_restated(restated: DataFrame, spec: ChartSpec = DEFAULT_SPEC, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Four-level rate table from leaf keys with their unit columns and reported total keys."""
     levels = F.when(
         F.col("org_type") == F.lit(spec.total_type), F.array(total_level(spec))
     ).otherwise(F.array(*leaf_levels(spec)))

@@ -931,3 +931,61 @@ LEFT JOIN (SELECT *, {_SIDE} FROM ({_BEFORE_NEWEST_LOAD})) o
  AND n.area_name IS NOT DISTINCT FROM o.area_name
  AND n.region_name IS NOT DISTINCT FROM o.region_name
 WHERE change IS NOT NULL"""
+
+RATE_CHANGE_DRIVERS_SQL = RATES_CTE + """,
+u AS (
+  SELECT entity_code, entity_name, area_name, period, rate,
+         denominator / sum(denominator) OVER w AS share, sum(numerator) OVER w / sum(denominator) OVER w AS area_rate
+  FROM rate_table
+  WHERE org_level = 'Sub ICB' AND entity_code IS NOT NULL AND numerator IS NOT NULL AND denominator > 0
+    AND period = last_day(period)
+  WINDOW w AS (PARTITION BY area_name, period)
+),
+a AS (SELECT DISTINCT area_name, period, area_rate FROM u),
+years AS (
+  SELECT p.area_name, p.period, last_day(p.period - INTERVAL 12 MONTH) AS earlier, p.area_rate AS now, q.area_rate AS past
+  FROM a p JOIN a q ON p.area_name IS NOT DISTINCT FROM q.area_name AND q.period = last_day(p.period - INTERVAL 12 MONTH)
+),
+members AS (
+  SELECT DISTINCT u.entity_code, u.entity_name, y.* FROM years y
+  JOIN u ON u.area_name IS NOT DISTINCT FROM y.area_name AND u.period IN (y.period, y.earlier)
+),
+pairs_of AS (
+  SELECT m.*, coalesce(p.share, 0) AS sp, coalesce(q.share, 0) AS sq,
+         coalesce(p.rate, q.rate) AS rp, coalesce(q.rate, p.rate) AS rq
+  FROM members m
+  LEFT JOIN u p ON p.entity_code = m.entity_code AND p.entity_name IS NOT DISTINCT FROM m.entity_name
+    AND p.area_name IS NOT DISTINCT FROM m.area_name AND p.period = m.period
+  LEFT JOIN u q ON q.entity_code = m.entity_code AND q.entity_name IS NOT DISTINCT FROM m.entity_name
+    AND q.area_name IS NOT DISTINCT FROM m.area_name AND q.period = m.earlier
+)
+SELECT entity_code, entity_name, area_name, period, (sp + sq) / 2 * (rp - rq) AS rate_effect,
+       (sp - sq) * ((rp + rq) / 2 - (now + past) / 2) AS mix_effect, now - past AS area_change
+FROM pairs_of"""
+
+UNMAPPED_CODE_CANDIDATES_SQL = RATES_CTE + """,
+own AS (SELECT DISTINCT upper(rtrim(unit_code)) AS unit FROM units),
+links AS (
+  SELECT DISTINCT upper(rtrim(old_code)) AS code, own.unit
+  FROM code_crosswalk JOIN own ON own.unit = upper(rtrim(new_code))
+),
+targets AS (
+  SELECT code AS candidate, list_sort(list(DISTINCT unit)) AS unit_codes
+  FROM (SELECT unit AS code, unit FROM own UNION SELECT * FROM links) GROUP BY code
+),
+reported AS (
+  SELECT DISTINCT upper(rtrim(org_code)) AS code, period FROM stacked WHERE org_type IN ('CCG', 'SUB_ICB_LOC')
+),
+subjects AS (SELECT DISTINCT code FROM reported WHERE code NOT IN (SELECT code FROM links)),
+near AS (
+  SELECT s.code AS org_code, t.candidate, t.unit_codes, damerau_levenshtein(s.code, t.candidate) AS edits
+  FROM subjects s, targets t WHERE damerau_levenshtein(s.code, t.candidate) <= 1
+),
+counted AS (
+  SELECT n.*, CASE WHEN edits = 0 THEN 0 ELSE (
+    SELECT count(*) FROM reported a JOIN reported b ON a.period = b.period WHERE a.code = n.org_code AND b.code = n.candidate
+  ) END AS shared_periods FROM near n
+)
+SELECT org_code, candidate, unit_codes, edits, shared_periods,
+       rank() OVER (PARTITION BY org_code ORDER BY edits, shared_periods) AS position
+FROM counted"""

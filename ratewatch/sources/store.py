@@ -167,6 +167,10 @@ def _complete_versions(spark: SparkSession, target: str) -> list[str]:
     return [f"{folder}/{n}" for n in _names(spark, folder, visible=True) if _COMPLETE in _names(spark, f"{folder}/{n}")]
 
 
+def is_published(spark: SparkSession, target: str) -> bool:
+    return bool(_complete_versions(spark, target))
+
+
 def read_published(spark: SparkSession, target: str, schema=None) -> DataFrame:
     """The newest version of a published table, or the files of an exported one."""
     versions = _complete_versions(spark, target)

@@ -47,6 +47,26 @@ HIERARCHY_SCHEMA = T.StructType(
     ]
 )
 
+# Census count of each neighbourhood whose organisation was replaced.
+NEIGHBOURHOOD_SCHEMA = T.StructType(
+    [
+        T.StructField("neighbourhood_id", T.LongType()),
+        T.StructField("old_code", T.StringType()),
+        T.StructField("new_code", T.StringType()),
+        T.StructField("people_65_plus", T.LongType()),
+    ]
+)
+
+# What areas report about organisations that have since been split.
+BOUNDARY_SCHEMA = T.StructType(
+    [
+        T.StructField("return_id", T.LongType()),
+        T.StructField("area_code", T.StringType()),
+        T.StructField("period", T.DateType()),
+        T.StructField("people_65_plus", T.LongType()),
+    ]
+)
+
 # Column order of the identity of a charted organisation.
 IDENTITY = ("org_level", "entity_code", "entity_name", "area_name", "region_name")
 

@@ -2,16 +2,18 @@
 repeated, over several micro-batches with a stop in between, must end with
 the same tables as a batch computation over all the files."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from ratewatch.operators.hierarchy import current_units
 from ratewatch.plans import sql
 from ratewatch.sources.feeds import CROSSWALK, CURRENT_FEED, HIERARCHY, LEGACY_FEED, load_inputs
 from ratewatch.streaming import jobs
-from ratewatch.streaming.partials import summaries
+from ratewatch.streaming.partials import read_store, write_periods
 from tests.compare import assert_same
 
 
@@ -109,8 +111,48 @@ def test_each_input_folder_has_its_own_store(spark, arriving, sf0001):
 
 
 def test_unfinished_batches_are_not_read(spark):
-    rows, store = spark.range(10), tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    rows.write.parquet(f"{store}/batch=0")
-    rows.write.parquet(f"{store}/batch=1")
+    rows, store = spark.range(10).withColumn("period", F.lit("2020-01-31").cast("date")), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_periods(rows, store, 0)
+    write_periods(rows.where("id < 3"), store, 1)
+    assert read_store(spark, store, rows.schema).count() == 3
     os.remove(f"{store}/batch=1/_SUCCESS")
-    assert summaries(rows, lambda r: r, store).count() == 10
+    assert read_store(spark, store, rows.schema).count() == 10
+
+
+def test_a_store_holds_one_row_per_key_and_rewrites_only_what_changed(spark, arriving, sf0001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    found = jobs.measure_store_upsert(spark, arriving, out_dir=out, max_files_per_trigger=2)
+    assert found.count() == found.select(*jobs.KEY).distinct().count()
+    files = {f for f in found.inputFiles()}
+    late = load_inputs(spark, sf0001).current.where("org_type = 'CCG'").limit(1)
+    late.coalesce(1).write.parquet(f"{out}/late")
+    part = next(f for f in os.listdir(f"{out}/late") if f.endswith(".parquet"))
+    os.rename(f"{out}/late/{part}", os.path.join(arriving, CURRENT_FEED, "load-late.parquet"))
+    again = jobs.measure_store_upsert(spark, arriving, out_dir=out, max_files_per_trigger=2)
+    assert again.count() == found.count() and len({os.path.dirname(f) for f in set(again.inputFiles()) - files}) == 1
+    assert again.agg(F.sum("rows")).first()[0] == found.agg(F.sum("rows")).first()[0] + 1
+
+
+def test_overdue_units_equal_a_plain_check(spark, arriving):
+    def code(c):
+        return c.rstrip(" ").upper()
+
+    inputs = load_inputs(spark, arriving)
+    rows = [(r.org_type, code(r.org_code), r.period, r.loaded_at) for r in inputs.legacy.union(inputs.current).collect()]
+    units = {code(r.unit_code) for r in current_units(inputs.hierarchy).collect()}
+    newest, first = max(r[3] for r in rows).date(), {}
+    for kind, unit, period, loaded in rows:
+        if kind in ("CCG", "SUB_ICB_LOC") and unit in units:
+            month = (period.replace(day=1) + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
+            first[unit, month] = min(loaded, first.get((unit, month), loaded))
+    expected, months = set(), sorted({m for _, m in first})
+    for unit in units:
+        for month in months:
+            deadline, came = month + dt.timedelta(days=92), first.get((unit, month))
+            known = any(u == unit and m < month and at.date() <= deadline for (u, m), at in first.items())
+            if known and newest > deadline and (came is None or came.date() > deadline):
+                expected.add((unit, month, deadline, came))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for files in (1, None):
+        found = [tuple(r) for r in jobs.overdue_reports(spark, arriving, out_dir=out, max_files_per_trigger=files).collect()]
+        assert set(found) == expected and len(found) == len(expected) > 0
