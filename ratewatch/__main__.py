@@ -20,6 +20,8 @@ MODULES = (
     "ratewatch.plans.quality",
     "ratewatch.plans.extras",
     "ratewatch.plans.signoff",
+    "ratewatch.plans.splits",
+    "ratewatch.plans.insights",
     "ratewatch.plans.steps",
     "ratewatch.streaming.jobs",
 )

@@ -183,8 +183,8 @@ def overdue_reports(
     )
     last = F.date_sub(newest, grace_days + 1)  # a month that ends later can't be overdue yet
     months = months.where(F.col("start") <= last).select(
-        "unit_code", "arrivals", F.last_day(F.explode(F.sequence("start", last, F.expr("interval 1 month")))).alias("period")
-    ).where(F.col("period") <= last)
+        "unit_code", "arrivals", F.explode(F.sequence("start", last, F.expr("interval 1 month"))).alias("first_day")
+    ).withColumn("period", F.last_day("first_day")).where(F.col("period") <= last)
     deadline = F.date_add("period", grace_days)
     own = F.filter("arrivals", lambda a: a["period"] == F.col("period"))
     earlier = F.exists("arrivals", lambda a: (a["period"] < F.col("period")) & (utc_date(a["first_loaded_at"]) <= F.col("deadline")))

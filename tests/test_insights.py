@@ -160,3 +160,29 @@ def test_readers_open_few_files(spark, sf001):
     low, high = ([c.encode() for c in listed[k]] for k in ("min_code", "max_code"))
     opened = np.mean([sum(a <= c <= b for a, b in zip(low, high)) for c in codes])
     assert opened <= 24 and np.mean([((listed.min_period <= p) & (listed.max_period >= p)).sum() for p in periods]) <= 24
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forecasts_add_up_and_beat_the_last_value(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip("no such tables")
+    made = insights.reconciled_forecast(spark, path).toPandas()
+    assert made.groupby([*IDENTITY, "kind"], dropna=False).period.nunique().eq(12).all()
+    assert not made.duplicated([*IDENTITY, "kind", "period"]).any()
+    rates = core.rate_table(spark, path).where("org_level = 'Sub ICB' and entity_code is not null and numerator is not null and denominator is not null and period = last_day(period)")
+    rates, latest = rates.toPandas(), made.period[made.kind == "held_out"].max()
+    before = made.period[made.kind == "held_out"].min()
+    last = rates[rates.period < before].sort_values("period").groupby([*IDENTITY], dropna=False).last().reset_index()
+    for count in ("numerator", "denominator"):
+        assert (made[count] >= 0).all()
+        for key, lower, upper in (("area_name", "Sub ICB", "ICB"), ("region_name", "ICB", "Region")):
+            sums = [made[made.org_level == level].groupby(["kind", "period", key], dropna=False)[count].sum() for level in (lower, upper)]
+            assert len(sums[0]) == len(sums[1]) and np.allclose(sums[0], sums[1])
+        held = made[(made.kind == "held_out") & (made.org_level == "Sub ICB") & (made[f"actual_{count}"] > 0)]
+        unit = ["entity_code", "entity_name", "area_name"]
+        both = held.merge(last[[*unit, count]], on=unit, suffixes=("", "_last"))
+        assert len(both) == len(held) and latest == rates.period.max()
+        actual = both[f"actual_{count}"]
+        missed, naive = ((both[c] - actual).abs().div(actual).median() for c in (count, f"{count}_last"))
+        assert missed <= 0.85 * naive
