@@ -11,6 +11,8 @@ DataFrame expression.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,7 +47,7 @@ def template_word(word: Column, units: Sequence[str] = UNITS) -> Column:
 
 
 def template_windows(texts: DataFrame, *keys: str, both: bool = False) -> DataFrame:
-    """``keys``, ``at``, ``template`` (a hash) and ``words`` of every window of five words.
+    """``keys``, ``at`` and ``template`` (a hash) of every window of five words.
 
     With ``both``, a window that holds names has a second row, whose template has them in lower case.
     """
@@ -53,23 +55,31 @@ def template_windows(texts: DataFrame, *keys: str, both: bool = False) -> DataFr
     words = words.select(*keys, "raw", F.transform("raw", lambda w: template_word(w)).alias("form"))
     starts = F.sequence(F.lit(1), F.size("form") - (WINDOW - 1))
 
+    def inside(form: str, start: Column) -> list[Column]:
+        return [F.get(form, start + (k - 1)) for k in range(WINDOW)]
+
     def windows(form: str, starts: Column) -> Column:
-        return F.transform(
-            starts,
-            lambda i: F.struct(
-                i.alias("at"), F.xxhash64(F.slice(form, i, WINDOW)).alias("template"), F.slice("raw", i, WINDOW).alias("words")
-            ),
-        )
+        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(*inside(form, i)).alias("template")))
 
     every = windows("form", starts)
     if both:
         lower = F.zip_with("form", "raw", lambda f, w: F.when(f == NAME, template_word(F.lower(w))).otherwise(f))
         words = words.select("*", lower.alias("lower"))
-        named = F.filter(starts, lambda i: F.array_contains(F.slice("form", i, WINDOW), NAME))
+        named = F.filter(starts, lambda i: reduce(or_, (word == NAME for word in inside("form", i))))
         every = F.concat(every, windows("lower", named))
     return words.select(*keys, F.inline(F.when(F.size("form") >= WINDOW, every)))
 
 
+def with_words(windows: DataFrame, texts: DataFrame, *keys: str) -> DataFrame:
+    """``windows`` with their ``words``, cut from the texts that they came from."""
+    places = windows.groupBy(*keys).agg(F.collect_set(F.struct("at", "template")).alias("places"))  # at most a text's windows
+    places = places.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    words = texts.join(places, same).select(*keys, "places", words_of(F.coalesce("text", F.lit(""))).alias("raw"))
+    cut = F.transform("places", lambda p: F.struct(p["at"], p["template"], F.slice("raw", p["at"], WINDOW).alias("words")))
+    return words.select(*keys, F.inline(cut))
+
+
 def _telling(windows: DataFrame) -> DataFrame:
     """Without the windows that have fewer than two words outside placeholders, which say too little."""
     placeholders = F.filter("words", lambda w: template_word(w).isin(NUMBER, NAME, UNIT))
@@ -124,14 +134,16 @@ def find_leaks(
     """
     readings = F.posexplode(F.array("text", F.lower("text"))).alias("folded", "text")
     questions = benchmark.select(F.col("item_id").cast("long").alias("item_id"), readings)
-    items = _telling(template_windows(questions, "item_id", "folded"))
+    items = _telling(with_words(template_windows(questions, "item_id", "folded"), questions, "item_id", "folded"))
     items = items.withColumnsRenamed({"at": "item_at", "words": "item_words"})
     sizes = items.groupBy("item_id", "folded").agg(F.countDistinct("template").alias("size"))
     known = _broadcast_small(items.select("template").distinct(), broadcast_rows)  # 8 bytes a row
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy"), "text")
     windows = template_windows(texts, "doc_id", "copy", both=True)
-    hits = windows.join(known, "template", "left_semi").join(items, "template").withColumn("shift", F.expr("at - item_at"))
+    # Only windows that are known get their words back, which most texts have none of.
+    hits = with_words(windows.join(known, "template", "left_semi"), texts, "doc_id", "copy")
+    hits = hits.join(items, "template").withColumn("shift", F.expr("at - item_at"))
 
     # Placeholders of one occurrence (same shift): each value of the item must have one value here.
     pairs = F.filter(
