@@ -50,9 +50,12 @@ def duplicate_feed_keys(stacked: DataFrame) -> DataFrame:
     full = stacked.groupBy(*KEY, "measure_value", "loaded_at", "load_id").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*KEY)
     repeated = full.withColumn("_rows", F.sum("_n").over(w)).where(F.col("_rows") >= 2)
+    # One row of each load is marked, so that loads are counted without being collected.
+    first = F.row_number().over(Window.partitionBy(*KEY, "loaded_at").orderBy("load_id")) == 1
+    repeated = repeated.withColumn("_load", F.when(first & F.col("loaded_at").isNotNull(), 1).otherwise(0))
     per_value = repeated.groupBy(*KEY, "measure_value").agg(
         F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_full"),
-        F.collect_set("loaded_at").alias("_loads"),
+        F.sum("_load").alias("_loads"),
     )
     return (
         per_value.groupBy(*KEY)
@@ -62,7 +65,7 @@ def duplicate_feed_keys(stacked: DataFrame) -> DataFrame:
             F.count("measure_value").alias("distinct_values"),
             _dbl(F.min("measure_value")).alias("min_value"),
             _dbl(F.max("measure_value")).alias("max_value"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("_loads")))).cast("long").alias("loads"),
+            F.sum("_loads").alias("loads"),
         )
         .select(
             *KEY, "rows", (F.col("rows") - F.col("_distinct_rows")).alias("exact_repeats"),

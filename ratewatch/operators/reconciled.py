@@ -42,12 +42,12 @@ def own_forecasts(rows: DataFrame, half_life: float) -> DataFrame:
     )
 
 
-def _reconciled(made: DataFrame, c: str, spec: ChartSpec) -> DataFrame:
+def _reconciled(made: DataFrame, c: str, spec: ChartSpec, trust: float) -> DataFrame:
     """Replaces the forecasts in column ``c`` with the closest ones whose levels add up.
 
-    Errors are taken to grow with the size of what is forecast.  Least squares then weigh an area's own
-    forecast like the sum of its units', and a region's own half as much as the sum of its areas', which
-    already unite two forecasts; what is missing or too much is shared out in proportion to size.
+    Errors are taken to grow with the size of what is forecast, so that least squares share out what is
+    missing or too much in proportion to size.  An area's or region's own forecast weighs ``trust`` times
+    as much as the sum of its units': a unit that misses a month distorts the history of all above it.
     """
     unit, area, region = (F.col("org_level") == level for level in (spec.unit_level, spec.area_level, spec.region_level))
     in_area = Window.partitionBy("start", "step", region, "area_name")
@@ -62,11 +62,11 @@ def _reconciled(made: DataFrame, c: str, spec: ChartSpec) -> DataFrame:
         return F.when(whole > 0, F.col(value) / whole).otherwise(1 / F.count(F.when(rows, 1)).over(window))
 
     has_units = F.count(F.when(unit, 1)).over(in_area) > 0
-    both = (total(unit, c, in_area) + total(area, c, in_area)) / 2
+    both = (total(unit, c, in_area) + trust * total(area, c, in_area)) / (1 + trust)
     made = made.withColumn("_filled", area & has_units)  # an area without units has nothing to share out
     filled = F.col("_filled")
     made = made.withColumn("_area", F.when(filled, part(area, c, in_area) * both))
-    whole = (total(region, c, in_region) + 2 * total(filled, "_area", in_region)) / 3
+    whole = (trust * total(region, c, in_region) + (1 + trust) * total(filled, "_area", in_region)) / (1 + 2 * trust)
     whole = F.when(F.count(F.when(filled, 1)).over(in_region) > 0, whole).otherwise(0.0)
     made = made.withColumn(
         "_upper", F.when(region, part(region, c, in_region) * whole).when(filled, part(filled, "_area", in_region) * whole).when(area, 0.0)
@@ -75,7 +75,7 @@ def _reconciled(made: DataFrame, c: str, spec: ChartSpec) -> DataFrame:
     return made.withColumn(c, F.when(unit, lower).otherwise(F.col("_upper"))).drop("_filled", "_area", "_upper")
 
 
-def reconciled_forecast(rates: DataFrame, spec: ChartSpec = DEFAULT_SPEC, half_life: float = 12.0) -> DataFrame:
+def reconciled_forecast(rates: DataFrame, spec: ChartSpec = DEFAULT_SPEC, half_life: float = 12.0, trust: float = 0.1) -> DataFrame:
     """Counts and rates of units, areas and regions for the twelve months after the latest ('future'), and for
     the twelve up to it, learned from what came before ('held_out').  Areas add up from their units, and regions
     from their areas."""
@@ -83,7 +83,7 @@ def reconciled_forecast(rates: DataFrame, spec: ChartSpec = DEFAULT_SPEC, half_l
     rows = rates.where(F.col("org_level").isin(*spec.levels[:3]) & known & is_month_end("period"))
     made = own_forecasts(rows.select(*IDENTITY, "period", *COUNTS), half_life)
     for c in COUNTS:
-        made = _reconciled(made, c, spec)
+        made = _reconciled(made, c, spec, trust)
     return made.select(
         *IDENTITY, F.when(F.col("start") == 0, "future").otherwise("held_out").alias("kind"), "period", *COUNTS,
         safe_ratio(*COUNTS).alias("rate"), *(F.col(f"actual.{c}").alias(f"actual_{c}") for c in COUNTS),

@@ -208,3 +208,15 @@ def test_audit_sample_counts_and_repeatability(spark, sf001):
 )
 def test_chain_jobs_match_recursive_sql(spark, sf001, job, statement):
     assert_same(job(spark, sf001), sf001, statement)
+
+
+def test_splits_that_rejoin_stay_one_row(spark):
+    """Each of 20 codes is split in two, and both parts merge into the next one; another three go in a circle."""
+    links = [link for k in range(20) for side in "xy" for link in ((f"A{k}", f"{side}{k}"), (f"{side}{k}", f"A{k + 1}"))]
+    links += [("C0", "C1"), ("C1", "C2"), ("C2", "C0")]
+    crosswalk = spark.createDataFrame(links, "old_code string, new_code string")
+    units = spark.createDataFrame([("A20",)], "unit_code string")
+    found = {(r.old_code, r.final_code): (r.hops, r.is_current) for r in G.crosswalk_closure(crosswalk, units).collect()}
+    assert found.pop(("A0", "A20")) == (40, True)
+    assert found[("C0", "C2")] == found[("C1", "C0")] == (2, False)
+    assert len(found) == 62
