@@ -70,7 +70,10 @@ def add_available(
     spark, schema = rows.sparkSession, summarise(rows).schema
 
     def add(batch: DataFrame, number: int) -> None:
-        if number not in _finished(spark, store):
+        finished = _finished(spark, store)
+        if not finished:  # nothing to merge with
+            write_periods(summarise(batch), store, number)
+        elif number not in finished:
             new = summarise(batch).persist()
             found = [r.period for r in new.select("period").distinct().collect()]
             names = {f"period={'__HIVE_DEFAULT_PARTITION__' if p is None else p}" for p in found}
