@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,39 @@ PATTERNS = (
 RANDOM = "random"
 #: Strings that the models judge.
 CANDIDATE = r"([A-Za-z0-9+/_=-]{20,})"
+SPANS = "array<struct<start:int,end:int,value:string>>"
 #: Characters of the models; any other is character 0.
 ALPHABET = string.ascii_letters + string.digits + "+/_=-."
 
 
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used: as the only element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column], start: Column, block: int = 256) -> Column:
+    """Each element merged with all before it, beginning with ``start``.
+
+    An array can only grow by being copied, so blocks are done first and then joined; this keeps long arrays cheap.
+    """
+
+    def grown(some: Column) -> Column:
+        """``start`` and then every running value."""
+        return F.aggregate(some, F.array(start), lambda done, x: F.concat(done, F.array(merge(F.element_at(done, -1), x))))
+
+    def joined(parts: Column) -> Column:
+        before = grown(F.transform(parts, lambda p: F.element_at(p, -1)))
+        return F.flatten(
+            F.zip_with(parts, F.slice(before, 1, F.size(parts)), lambda p, b: F.transform(F.slice(p, 2, block), lambda x: merge(b, x)))
+        )
+
+    def whole(values: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int"))
+        return named(F.transform(places, lambda i: grown(F.slice(values, i * block + 1, block))), joined)
+
+    return named(values, lambda v: F.when(F.size(v) > 0, whole(v)).otherwise(v))
+
+
 def matches(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Start, end and value (the group) of all matches, left to right and apart, in code points.
 
@@ -35,20 +65,36 @@ def matches(text: Column, pattern: str, group: int = 0, least: int = 0) -> Colum
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # A match starts after all matches and all pieces between matches before it.
-    ends = F.aggregate(
-        F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("match")),
-        F.array(F.lit(0)),
-        lambda ends, x: F.concat(
-            ends, F.array(F.element_at(ends, -1) + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0)))
-        ),
-    )
+    sizes = F.zip_with(F.split(text, pattern, -1), whole, lambda gap, match: F.length(gap) + F.coalesce(F.length(match), F.lit(0)))
+    ends = running(sizes, lambda total, x: total + x, F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     found = F.transform(
-        F.arrays_zip(F.slice(ends, 2, F.size(whole)).alias("end"), whole.alias("match"), values.alias("value")),
+        F.arrays_zip(F.slice(ends, 1, F.size(whole)).alias("end"), whole.alias("match"), values.alias("value")),
         lambda x: F.struct((x["end"] - F.length(x["match"])).alias("start"), x["end"].alias("end"), x["value"].alias("value")),
     )
     found = F.filter(found, lambda x: F.length(x["value"]) >= least)
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of the ``others``."""
+    both = F.array_sort(F.concat(
+        F.transform(spans, lambda s: F.struct(s["start"], F.lit(False).alias("other"), s["end"], s["value"])),
+        F.transform(others, lambda s: F.struct(s["start"], F.lit(True).alias("other"), s["end"], F.lit("").alias("value"))),
+    ))
+
+    def free(both: Column) -> Column:
+        """In order of their starts, the last end before and the next start after tell whether a span is free."""
+        far = F.lit(2**31 - 1)
+        ends = running(F.transform(both, lambda s: F.when(s["other"], s["end"]).otherwise(0)), F.greatest, F.lit(0))
+        starts = F.reverse(F.transform(both, lambda s: F.when(s["other"], s["start"]).otherwise(far)))
+        beside = F.arrays_zip(both.alias("span"), ends.alias("last"), F.reverse(running(starts, F.least, far)).alias("next"))
+        alone = F.filter(
+            beside, lambda x: ~x["span"]["other"] & (x["last"] <= x["span"]["start"]) & (x["next"] >= x["span"]["end"])
+        )
+        return F.transform(alone, lambda x: F.struct(x["span"]["start"], x["span"]["end"], x["span"]["value"]))
+
+    return F.when(F.size(spans) > 0, named(both, free)).otherwise(spans)
 
 
 def written_secrets(docs: DataFrame) -> DataFrame:
@@ -105,7 +151,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 0.5)
     """``doc_id, assign, access, hex, random``: spans of each kind for every row of ``docs``.
 
     ``random`` has strings of 20 characters or more that overlap no other span and whose mean
-    log-likelihood ratio is at least ``least_ratio``.
+    log-likelihood ratio is at least ``least_ratio``.  Null and empty texts have no spans.
     """
     found = written_secrets(docs).select("*", matches(F.col("text"), CANDIDATE, 1).alias("candidates"))
     known = F.concat(*(kind for kind, *_ in PATTERNS))
@@ -115,9 +161,8 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 0.5)
         return F.aggregate(_pairs(value), F.lit(0.0), lambda sum_, pair: sum_ + F.get(table, pair))
 
     odd = F.filter(
-        "candidates",
-        lambda c: ~F.exists(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
-        & (total(c["value"]) >= least_ratio * (F.length(c["value"]) - 1)),
+        apart(F.col("candidates"), known),
+        lambda c: total(c["value"]) >= least_ratio * (F.length(c["value"]) - 1),
     )
     return found.select("doc_id", *(kind for kind, *_ in PATTERNS), odd.alias(RANDOM))
 
