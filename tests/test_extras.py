@@ -18,7 +18,7 @@ def test_partitioned_export_round_trip(spark, sf001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     back = extras.chart_partitioned_export(spark, sf001, out_dir=out)
     assert_same(back, sf001, sql.CHART_PARTITIONED_EXPORT_SQL)
-    target = os.path.join(out, "chart_export", "a")  # the slot of the first version
+    target = os.path.join(out, "chart_export")
     levels = sorted(d for d in os.listdir(target) if d.startswith("org_level="))
     assert len(levels) == 4
     years = os.listdir(os.path.join(target, levels[0]))
@@ -26,7 +26,7 @@ def test_partitioned_export_round_trip(spark, sf001):
     # A rerun replaces the export in full.
     n = back.count()
     again = extras.chart_partitioned_export(spark, sf001, out_dir=out)
-    assert again.count() == n
+    assert again.count() == n == spark.read.parquet(target).count()
 
 
 @pytest.mark.parametrize(
