@@ -21,6 +21,10 @@ from ratewatch.llm.rows import stored
 from ratewatch.llm.tokens import text_slices
 
 
+#: Characters whose words are hashed at once; hashing takes about 60 bytes for each.
+SLICE_CHARS = 1_000_000
+
+
 @dataclass(frozen=True)
 class ClassWords:
     """Log-likelihood ratios: ``ratios`` belong to the frequent ``words`` (sorted hashes), ``rare`` has the others.
@@ -47,7 +51,7 @@ def count_class_words(labelled: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches, "text"):
+        for batch, texts in text_slices(batches, "text", SLICE_CHARS):
             hashes, text = word_hashes(texts)
             known, place = np.unique(hashes, return_inverse=True)
             label = batch.column("label").fill_null(2).to_numpy()[text]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewatch.llm.calibration import fit_logistic, label_sample
-from ratewatch.llm.class_words import ClassWords, fit_class_words, word_hashes
+from ratewatch.llm.class_words import SLICE_CHARS, ClassWords, fit_class_words, word_hashes
 from ratewatch.llm.rows import stored
 from ratewatch.llm.tokens import text_slices
 
@@ -27,8 +27,6 @@ ENTRIES = SYMBOLS**ORDER
 _SYMBOL = bytes(27 + i % 5 if i >= 128 else i - 96 if chr(i).islower() else 0 for i in range(256))
 _FIRST_BYTES = bytes(range(0xC0, 256))
 _BLANK = b"\0" * (ORDER - 1)
-
-
 #: Ratios above this are strong evidence.
 STRONG = 2.0
 
@@ -103,7 +101,7 @@ def _measure(docs: DataFrame, ratios: np.ndarray, words: ClassWords) -> DataFram
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams_, known, values = shared.value
-        for batch, texts in text_slices(batches, "text"):
+        for batch, texts in text_slices(batches, "text", SLICE_CHARS):
             grams, sizes = _grams(texts)
             total, strong = _evidence(grams_[grams], np.repeat(np.arange(len(texts)), sizes), len(texts))
             hashes, text = word_hashes(texts)
