@@ -188,7 +188,7 @@ def find_leaks(
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item; all columns and other rows stay."""
+    """``docs`` without the rows that hold a benchmark item; all columns and other rows stay, null and empty texts too."""
     leaks = find_leaks(docs, benchmark, least_share).select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy"))
     return keyed(docs).join(leaks.distinct().hint("merge"), same, "left_anti").select("row.*")
