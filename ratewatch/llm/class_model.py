@@ -57,7 +57,7 @@ def _forms(words: Words) -> np.ndarray:
     return (1 + flags * 4 + np.digitize(words.ends - words.starts, [4, 7, 11])).astype(np.uint8)
 
 
-def pack_words(docs: DataFrame, held_out: Column, chunk_words: int = 2_500_000) -> DataFrame:
+def pack_words(docs: DataFrame, held_out: Column, chunk_words: int = 1_000_000) -> DataFrame:
     """The texts as numbered words, in chunks of about ``chunk_words`` with a list of their words each.
 
     ``held_out`` marks the documents that nothing is learned from; null counts as false.  Null texts
@@ -90,7 +90,7 @@ def pack_words(docs: DataFrame, held_out: Column, chunk_words: int = 2_500_000)
             yield packed(parts)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held"))
-    return stored(rows.mapInArrow(pack, PACKED))
+    return stored(rows.mapInArrow(pack, PACKED), large=True)
 
 
 class _Chunk:

@@ -20,8 +20,12 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the shared checkpoint folder as a compressed table, so that nothing before is computed again."""
+def stored(rows: DataFrame, large: bool = False) -> DataFrame:
+    """``rows`` written to the shared checkpoint folder as a compressed table, so that nothing before is computed again.
+
+    With ``large``, for rows of megabytes, each row is written out at once, so that tasks hold few of them at a time.
+    """
     folder = f"{shared_root(rows.sparkSession)}/rows-{uuid.uuid4().hex[:12]}"
-    rows.write.option("compression", "zstd").parquet(folder)
+    one_by_one = {"parquet.block.row.count.limit": 1, "parquet.page.size.row.check.min": 1} if large else {}
+    rows.write.options(compression="zstd", **one_by_one).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -3,8 +3,10 @@
 import math
 import random
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +76,10 @@ def test_odd_rows_and_empty_tables(spark, docs):
         ("1", 1), ("1", 3), ("1", 3), ("2", 100_001), ("None", 1), ("None", 2)]
     assert score_texts(odd, F.lit(True)).where("score > 0 or isnan(score) or n_known > 0").count() == 0
     assert score_texts(odd.where("false"), F.lit(True)).count() == 0
+
+
+def test_chunks_are_written_and_read_one_by_one(spark):
+    long = spark.range(0, 3, 1, 1).selectExpr("id doc_id", "repeat('word ', 500000) text")
+    (file,) = pack_words(long, F.lit(False), chunk_words=1).inputFiles()
+    sizes = pq.ParquetFile(unquote(urlparse(file).path)).metadata
+    assert (sizes.num_rows, sizes.num_row_groups) == (3, 3)
