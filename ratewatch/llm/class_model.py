@@ -146,19 +146,13 @@ def count_words(packed: DataFrame) -> DataFrame:
     return stored(rows.groupBy("word").agg(F.first("form").alias("form"), F.sum("n").alias("n")))
 
 
-def _summed_pairs(packed: DataFrame, words: np.ndarray, values: np.ndarray, contexts: int | None = None) -> np.ndarray:
-    """Value, next value and number of all neighbouring tokens; ``values`` belong to ``words``, other words go by form.
-
-    With ``contexts``, only pairs of a word of the list and a value below ``contexts`` count.
-    """
+def _summed_pairs(packed: DataFrame, words: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Value, next value and number of all neighbouring tokens; ``values`` belong to ``words``, other words go by form."""
     shared = packed.sparkSession.sparkContext.broadcast((words, values))  # at most 1 / least_share words
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             before, after, _ = chunk.pairs(placed(chunk.words, chunk.forms, *shared.value), END, learned=True)
-            if contexts:
-                near = ((before < contexts) & (after > FORMS)) | ((after < contexts) & (before > FORMS))
-                before, after = before[near], after[near]
             pair, n = np.unique(before.astype(np.int64) << 32 | after, return_counts=True)
             yield _rows(before=pair >> 32, after=pair & 0xFFFFFFFF, n=n)
 
@@ -167,6 +161,31 @@ def _summed_pairs(packed: DataFrame, words: np.ndarray, values: np.ndarray, cont
     return np.stack([c.to_numpy() for c in summed.columns])
 
 
+def _beside(packed: DataFrame, words: np.ndarray, ranks: np.ndarray, kinds: np.ndarray, width: int) -> np.ndarray:
+    """How often each kind of token stands after (first ``width`` columns) and before each word, one row a rank.
+
+    ``ranks`` belong to ``words`` and follow the forms; ``kinds`` has the kind of the end of a text, of each form and of each rank.
+    """
+    shared = packed.sparkSession.sparkContext.broadcast((words, ranks, kinds))
+    first, size = 1 + FORMS, len(words) * 2 * width
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, places, kind = shared.value
+        counts = np.zeros(size, np.int64)
+        for chunk in _chunks(batches):
+            before, after, _ = chunk.pairs(placed(chunk.words, chunk.forms, known, places), END, learned=True)
+            for own, other, shift in ((before, after, 0), (after, before, width)):
+                use = own >= first
+                counts += np.bincount((own[use] - first).astype(np.int64) * 2 * width + kind[other[use]] + shift, minlength=size)
+        cells = np.flatnonzero(counts)
+        yield _rows(cell=cells, n=counts[cells])
+
+    summed = packed.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(size, np.float32)
+    found[summed.column("cell").to_numpy()] = summed.column("n").to_numpy()
+    return found.reshape(len(words), 2 * width)
+
+
 def placed(words: np.ndarray, forms: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The value of each word that is in ``known`` (sorted), else its form."""
     found = forms.astype(np.int32)
@@ -200,7 +219,10 @@ def exchange(counts: np.ndarray, classes: int, sweeps: int = 20) -> np.ndarray:
 def fit_classes(
     packed: DataFrame, vocabulary: DataFrame, classes: int = 96, neighbours: int = 64, least_share: float = 1e-4, discount: float = 0.7
 ) -> ClassModel:
-    """Clusters the frequent words by their ``neighbours`` commonest neighbours and counts the steps between classes."""
+    """Clusters the frequent words by all their neighbours and counts the steps between classes.
+
+    The ``neighbours`` commonest words are told apart as neighbours; every other one counts by its class.
+    """
     by_form = vocabulary.groupBy("form").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).toPandas()  # 32 rows
     tokens = int(by_form.n.sum())
     frequent = vocabulary.where(F.col("n") >= max(least_share * tokens, 1)).toPandas()  # at most 1 / least_share rows
@@ -209,14 +231,14 @@ def fit_classes(
     words = frequent.word.to_numpy(dtype=np.int64)
     order = np.argsort(words)
 
-    # Neighbours are the end of a text, the forms of rare words and the most frequent words.
-    width = 1 + FORMS + neighbours
-    before, after, n = _summed_pairs(packed, words[order], rank[order], width)
-    beside = np.zeros((len(words), 2 * width), np.float32)
-    for own, other, shift in ((after, before, 0), (before, after, width)):
-        use = (own > FORMS) & (other < width)
-        np.add.at(beside, (own[use] - 1 - FORMS, other[use] + shift), n[use])
-    place = exchange(beside, classes) + 1 + FORMS if len(words) else rank
+    # Neighbours are the end of a text, the forms of rare words, the commonest words and the classes of all others,
+    # which are dealt out in turn at first and then are those that were found.
+    place, width = rank, 1 + FORMS + neighbours + classes
+    kinds_beside = np.concatenate((np.arange(1 + FORMS + neighbours), 1 + FORMS + neighbours + np.arange(len(words)) % classes))
+    for _ in range(2 if len(words) else 0):
+        beside = _beside(packed, words[order], rank[order], kinds_beside[: 1 + FORMS + len(words)], width)
+        place = exchange(beside, classes) + 1 + FORMS
+        kinds_beside[1 + FORMS + neighbours :][: max(len(words) - neighbours, 0)] = neighbours + place[neighbours:]
 
     size = 1 + FORMS + classes
     before, after, n = _summed_pairs(packed, words[order], place[order])

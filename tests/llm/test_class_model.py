@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewatch.llm.class_model import FORMS, count_words, exchange, fit_classes, pack_words, score_texts
+from ratewatch.llm.hashing import Words
 
 PICK = random.Random(9)
 ANIMALS, VERBS, PLACES = (["cat", "dog", "cow", "owl"], ["sees", "likes", "hears"], ["barn", "river", "hill", "wood", "lake"])
@@ -83,3 +84,18 @@ def test_chunks_are_written_and_read_one_by_one(spark):
     (file,) = pack_words(long, F.lit(False), chunk_words=1).inputFiles()
     sizes = pq.ParquetFile(unquote(urlparse(file).path)).metadata
     assert (sizes.num_rows, sizes.num_row_groups) == (3, 3)
+
+
+def test_rare_neighbours_tell_words_apart(spark):
+    # Made-up words: a0 to a5 stand before b0 to b5, c0 to c5 before d0 to d5, and "the" before all of them.
+    pick = random.Random(3)
+    pairs = [f"the {x}{pick.randrange(6)} {y}{pick.randrange(6)}" for x, y in ("ab", "cd") for _ in range(3000)]
+    packed = pack_words(spark.createDataFrame([(1, " ".join(pick.sample(pairs, 6000)))], "doc_id long, text string"), F.lit(False))
+    model = fit_classes(packed, count_words(packed), classes=5, neighbours=1, least_share=0.001)
+    classes = dict(zip(model.words.tolist(), model.classes.tolist()))
+    found = {x: {classes[h] for h in hashes([f"{x}{i}" for i in range(6)])} for x in "abcd"}
+    assert all(not found[x] & found[y] for x in "abcd" for y in "abcd" if x < y)
+
+
+def hashes(words):
+    return Words([w.encode() for w in words]).windows(1)[1].view(np.int64).tolist()
