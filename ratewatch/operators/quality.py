@@ -9,10 +9,13 @@ the feeds, with the small dimensions joined by size-checked broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import code_key, is_month_end, safe_ratio
+from ratewatch.operators.reshape import PIVOT_KEYS
 from ratewatch.spec import FEED_MEASURES, FEED_ORG_TYPES, ChartSpec, DEFAULT_SPEC
 
 KEY = ("org_type", "org_code", "measure", "period")
@@ -350,27 +353,26 @@ def reported_vs_derived_areas(pairs: DataFrame, rates: DataFrame, spec: ChartSpe
     )
 
 
-def values_of_load(stacked: DataFrame, which: str) -> DataFrame:
-    """One row per (org_type, org_code, measure, period) key holding the
-    largest non-NULL value among the rows of the key's earliest
-    (``which='first'``) or latest (``'last'``) load; NULL when all of that
-    load's values are NULL.
+def values_of_load(stacked: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """One row per (org_type, org_code, period), with measures as they stood after some of their loads.
+
+    ``columns`` maps output column -> (load, measure name).  For the load 'first' or 'last', the column
+    holds the largest non-NULL value among the rows of the measure's earliest or latest load for that key;
+    NULL when all of that load's values are NULL.  For 'any' it is the largest of all loads, as in the chart.
 
-    A single grouped aggregation over an ordered struct, so it is partial on
-    the map side and a key holding many rows is reduced before the shuffle.
-    Within the chosen load, non-NULL values order before NULLs and larger
-    values before smaller ones.
+    All columns come from one aggregation, partial on the map side, so the feeds are shuffled once.
     """
     v = F.col("measure_value")
-    if which == "first":
-        pick = F.min(F.struct(F.col("loaded_at"), v.isNull().alias("_null"), (-v).alias("_neg")))
-        value = -F.col("_pick._neg")
-    else:
-        pick = F.max(F.struct(F.col("loaded_at"), v.isNotNull().alias("_some"), v.alias("_val")))
-        value = F.col("_pick._val")
-    return (
-        stacked.groupBy(*KEY)
-        .agg(pick.alias("_pick"))
-        .select(*KEY, value.cast(stacked.schema["measure_value"].dataType).alias("measure_value"),
-                F.col("_pick.loaded_at").alias("loaded_at"))
-    )
+
+    def value(load: str, measure: str) -> Column:
+        def largest(x: Column) -> Column:
+            return F.max(F.when(F.col("measure") == F.lit(measure), x))
+
+        if load == "any":
+            return largest(v)
+        if load == "last":  # non-NULL values order after NULLs
+            return largest(F.struct("loaded_at", v.isNotNull().alias("some"), v.alias("value")))["value"]
+        first = F.struct("loaded_at", v.isNull().alias("none"), (-v).alias("value"))
+        return -F.min(F.when(F.col("measure") == F.lit(measure), first))["value"]
+
+    return stacked.groupBy(*PIVOT_KEYS).agg(*(value(*of).alias(c) for c, of in columns.items()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewatch.functions.columns import safe_ratio
 from ratewatch.operators import hierarchy as H
 from ratewatch.operators import quality as Q
 from ratewatch.operators import rates as R
@@ -130,26 +131,29 @@ def reported_vs_derived_areas(spark: SparkSession, folder: str, spec: ChartSpec
     return Q.reported_vs_derived_areas(pairs, rate_table(spark, folder, spec), spec)
 
 
+def _loaded_pairs(stacked, spec, **loads):
+    """Numerator and denominator of leaf and total keys after the load that each suffix names."""
+    measures = {"num": spec.numerator, "den": spec.denominator}
+    columns = {f"{c}{suffix}": (load, m) for suffix, load in loads.items() for c, m in measures.items()}
+    return Q.values_of_load(stacked.where(F.col("org_type").isin(*spec.leaf_types, spec.total_type)), columns)
+
+
 def newest_value_rates(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """The four-level rate table with the most recently loaded value winning."""
     i, stacked = _stacked(spark, folder)
-    return R.rate_table(Q.values_of_load(stacked, "last"), i.crosswalk, i.hierarchy, spec).select(*RATE_COLUMNS)
+    pairs = _loaded_pairs(stacked, spec, **{"": "last"})
+    return R.rates_from_pairs(pairs, i.crosswalk, i.hierarchy, spec).select(*RATE_COLUMNS)
 
 
 def revision_impact(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
-    """How later revisions moved each rate: first-loaded values against final values."""
+    """How later revisions moved each rate: first-loaded values against final values.
+
+    Both rates are pooled from the same keys, side by side.
+    """
     i, stacked = _stacked(spark, folder)
-    first = R.rate_table(Q.values_of_load(stacked, "first"), i.crosswalk, i.hierarchy, spec)
-    final = R.rate_table(stacked, i.crosswalk, i.hierarchy, spec)
-    keys = list(IDENTITY) + ["period"]
-    a = first.where(F.col("entity_code").isNotNull()).select(*keys, F.col("rate").alias("rate_first")).alias("a")
-    b = final.where(F.col("entity_code").isNotNull()).select(*keys, F.col("rate").alias("rate_final")).alias("b")
-    cond = None
-    for k in keys:
-        c = F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}"))
-        cond = c if cond is None else cond & c
-    joined = a.join(b, cond, "full_outer")
-    return joined.select(
-        *[F.coalesce(F.col(f"a.{k}"), F.col(f"b.{k}")).alias(k) for k in keys], "rate_first", "rate_final",
-        (F.col("rate_final") - F.col("rate_first")).alias("change"),
+    pairs = _loaded_pairs(stacked, spec, **{"": "any", "_first": "first"})
+    rates = R.rates_from_pairs(pairs, i.crosswalk, i.hierarchy, spec, extra=("num_first", "den_first"))
+    first = safe_ratio(F.col("num_first").cast("double"), F.col("den_first").cast("double"))
+    return rates.where(F.col("entity_code").isNotNull()).select(
+        *IDENTITY, "period", first.alias("rate_first"), F.col("rate").alias("rate_final"), (F.col("rate") - first).alias("change")
     )

@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from ratewatch.plans import core
+from ratewatch.plans import core, quality
 
 
 def _plan(df):
@@ -33,3 +33,13 @@ def test_chart_plan_shape(spark, sf0001):
     assert sum(bool(re.fullmatch(identity, s)) for s in shuffles) == 1
     assert "PushedFilters: [In(org_type" in plan
     assert "ReadSchema: struct<org_type:string,org_code:string,measure:string,measure_value:decimal(18,4),period:date>" in plan
+
+
+def test_revised_rates_shuffle_the_feeds_once(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(quality.revision_impact(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Pivot, current-unit distinct (broadcast side) and level aggregation.
+    assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 3
