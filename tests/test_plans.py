@@ -6,6 +6,8 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from ratewatch.plans import core, quality
 
 
@@ -35,10 +37,11 @@ def test_chart_plan_shape(spark, sf0001):
     assert "ReadSchema: struct<org_type:string,org_code:string,measure:string,measure_value:decimal(18,4),period:date>" in plan
 
 
-def test_revised_rates_shuffle_the_feeds_once(spark, sf0001):
+@pytest.mark.parametrize("job", [quality.revision_impact, quality.newest_value_rates])
+def test_revised_rates_shuffle_the_feeds_once(spark, sf0001, job):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = _plan(quality.revision_impact(spark, sf0001))
+        plan = _plan(job(spark, sf0001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # Pivot, current-unit distinct (broadcast side) and level aggregation.
