@@ -227,9 +227,10 @@ def reports_after_retirement(stacked: DataFrame, hierarchy: DataFrame, spec: Cha
         .where(F.col("_open") == 0)
         .select("org_code", "ended")
     )
-    leaf = stacked.where(F.col("org_type").isin(*spec.leaf_types)).select(
+    # Counted per code and period first, so that a join by shuffle moves and sorts few rows.
+    leaf = stacked.where(F.col("org_type").isin(*spec.leaf_types)).groupBy(
         code_key("org_code", cs).alias("org_code"), "period"
-    )
+    ).agg(F.count(F.lit(1)).alias("_n"))
     return (
         leaf.join(retired, "org_code")
         .where(F.col("period") > F.col("ended"))
@@ -237,7 +238,7 @@ def reports_after_retirement(stacked: DataFrame, hierarchy: DataFrame, spec: Cha
         .agg(
             F.min("period").alias("first_period"),
             F.max("period").alias("last_period"),
-            F.count(F.lit(1)).alias("rows"),
+            F.sum("_n").alias("rows"),
         )
     )
 

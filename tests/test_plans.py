@@ -46,3 +46,8 @@ def test_revised_rates_shuffle_the_feeds_once(spark, sf0001, job):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # Pivot, current-unit distinct (broadcast side) and level aggregation.
     assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 3
+
+
+def test_reports_are_counted_before_they_meet_the_hierarchy(spark, sf0001):
+    plan = _plan(quality.reports_after_retirement(spark, sf0001))
+    assert re.search(r"Arguments: hashpartitioning\(_groupingexpression#\d+, period#\d+, ", plan)
