@@ -55,7 +55,7 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((3, ENTRIES), dtype=np.int64)
-        for batch, texts in text_slices(batches, "text"):
+        for batch, texts in text_slices(batches, "text", SLICE_CHARS):
             grams, sizes = _grams(texts)
             label = np.repeat(batch.column("label").fill_null(2).to_numpy(), sizes)
             for k in range(3):
@@ -101,7 +101,7 @@ def _measure(docs: DataFrame, ratios: np.ndarray, words: ClassWords) -> DataFram
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams_, known, values = shared.value
-        for batch, texts in text_slices(batches, "text", SLICE_CHARS):
+        for batch, texts in text_slices(batches, "text", SLICE_CHARS // 2):  # holds characters and words at once
             grams, sizes = _grams(texts)
             total, strong = _evidence(grams_[grams], np.repeat(np.arange(len(texts)), sizes), len(texts))
             hashes, text = word_hashes(texts)
