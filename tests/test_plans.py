@@ -7,8 +7,10 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ratewatch.plans import core, quality
+from ratewatch.plans import core, quality, steps
+from ratewatch.sources.feeds import CROSSWALK, CURRENT_FEED, HIERARCHY, LEGACY_FEED, read_crosswalk
 
 
 def _plan(df):
@@ -51,3 +53,18 @@ def test_revised_rates_shuffle_the_feeds_once(spark, sf0001, job):
 def test_reports_are_counted_before_they_meet_the_hierarchy(spark, sf0001):
     plan = _plan(quality.reports_after_retirement(spark, sf0001))
     assert re.search(r"Arguments: hashpartitioning\(_groupingexpression#\d+, period#\d+, ", plan)
+
+
+@pytest.mark.parametrize("job", [core.history_limits, steps.level_rates])
+def test_reported_keys_are_not_sorted_for_a_long_crosswalk(spark, sf0001, tmp_path, job):
+    """A crosswalk too long to be broadcast, made up for this test, beside the usual tables."""
+    for name in (LEGACY_FEED, CURRENT_FEED, HIERARCHY):
+        (tmp_path / name).symlink_to(f"{sf0001}/{name}")
+    code = F.format_string("made up %d", "id")
+    made_up = spark.range(25_000).select(code.alias("old_code"), code.alias("new_code"))
+    read_crosswalk(spark, f"{sf0001}/{CROSSWALK}").unionByName(made_up, allowMissingColumns=True).write.parquet(str(tmp_path / CROSSWALK))
+    plan = _plan(job(spark, str(tmp_path)))
+    assert "ShuffledHashJoin LeftOuter" in plan
+    keys = ["org_level", "entity_code", "entity_name", "area_name", "period"]
+    other = job(spark, str(tmp_path)).select(*keys, "rate").exceptAll(job(spark, sf0001).select(*keys, "rate"))
+    assert other.isEmpty()
