@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ratewatch.plans import core, quality, steps
+from ratewatch.plans import core, extras, quality, steps
 from ratewatch.sources.feeds import CROSSWALK, CURRENT_FEED, HIERARCHY, LEGACY_FEED, read_crosswalk
 
 
@@ -55,7 +55,7 @@ def test_reports_are_counted_before_they_meet_the_hierarchy(spark, sf0001):
     assert re.search(r"Arguments: hashpartitioning\(_groupingexpression#\d+, period#\d+, ", plan)
 
 
-@pytest.mark.parametrize("job", [core.history_limits, steps.level_rates])
+@pytest.mark.parametrize("job", [core.history_limits, steps.level_rates, extras.point_in_time_rates])
 def test_reported_keys_are_not_sorted_for_a_long_crosswalk(spark, sf0001, tmp_path, job):
     """A crosswalk too long to be broadcast, made up for this test, beside the usual tables."""
     for name in (LEGACY_FEED, CURRENT_FEED, HIERARCHY):
