@@ -8,6 +8,7 @@ table.  Its store lies under ``out_dir``, by default under the warehouse.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -25,6 +26,8 @@ from ratewatch.streaming.feeds import both_feeds
 from ratewatch.streaming.partials import Step, add_available, read_store, store_path, write_periods
 
 KEY = ("org_type", "org_code", "measure", "period")
+#: The keyed stores group in this order.  Largest structs are found in sorted rows, which are then in order to be written by period.
+SORTED_KEY = ("period", "measure", "org_type", "org_code")
 
 
 def _updated(
@@ -35,10 +38,11 @@ def _updated(
     max_files_per_trigger: int | None,
     summarise: Step,
     merge: Step,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Brings the store ``name`` up to date and returns it."""
     rows, store = both_feeds(spark, folder, max_files_per_trigger), store_path(spark, name, folder, out_dir)
-    add_available(rows, summarise, merge, store)
+    add_available(rows, summarise, merge, store, together=together)
     return read_store(spark, store, summarise(rows).schema)
 
 
@@ -49,8 +53,8 @@ def measure_store_upsert(
     value, the number of rows seen and the first and last load times."""
 
     def summarise(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*KEY).agg(
-            F.max("measure_value").alias("measure_value"),
+        return rows.groupBy(*SORTED_KEY).agg(
+            F.max(F.struct("measure_value"))["measure_value"].alias("measure_value"),
             F.count(F.lit(1)).alias("rows"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
@@ -64,7 +68,8 @@ def measure_store_upsert(
             F.max("last_loaded_at").alias("last_loaded_at"),
         )
 
-    return _updated(spark, "measure_store", folder, out_dir, max_files_per_trigger, summarise, merge)
+    store = _updated(spark, "measure_store", folder, out_dir, max_files_per_trigger, summarise, merge, SORTED_KEY[:2])
+    return store.select(*KEY, "measure_value", "rows", "first_loaded_at", "last_loaded_at")
 
 
 def latest_value_upsert(
@@ -76,7 +81,7 @@ def latest_value_upsert(
     def summarise(rows: DataFrame) -> DataFrame:
         # Structs order field by field with NULL first: the latest load, then
         # its largest non-NULL value / its smallest load id.
-        return rows.groupBy(*KEY).agg(
+        return rows.groupBy(*SORTED_KEY).agg(
             F.max(F.struct("loaded_at", "measure_value")).alias("value"),
             F.max(F.struct("loaded_at", (-F.col("load_id")).alias("negative_id"))).alias("load"),
         )
@@ -84,7 +89,7 @@ def latest_value_upsert(
     def merge(stored: DataFrame) -> DataFrame:
         return stored.groupBy(*KEY).agg(F.max("value").alias("value"), F.max("load").alias("load"))
 
-    latest = _updated(spark, "latest_value_store", folder, out_dir, max_files_per_trigger, summarise, merge)
+    latest = _updated(spark, "latest_value_store", folder, out_dir, max_files_per_trigger, summarise, merge, SORTED_KEY[:2])
     return latest.select(*KEY, "value.measure_value", "value.loaded_at", (-F.col("load.negative_id")).alias("load_id"))
 
 
@@ -106,12 +111,12 @@ def late_revision_stream(
     """Every re-sent key in a later load with its previous and new value."""
 
     def summarise(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*KEY, "loaded_at").agg(F.max("measure_value").alias("value"))
+        return rows.groupBy(*SORTED_KEY, "loaded_at").agg(F.max(F.struct("measure_value"))["measure_value"].alias("value"))
 
     def merge(stored: DataFrame) -> DataFrame:
         return stored.groupBy(*KEY, "loaded_at").agg(F.max("value").alias("value"))
 
-    return revisions(_updated(spark, "late_revisions", folder, out_dir, max_files_per_trigger, summarise, merge))
+    return revisions(_updated(spark, "late_revisions", folder, out_dir, max_files_per_trigger, summarise, merge, SORTED_KEY[:2]))
 
 
 def load_monitor(

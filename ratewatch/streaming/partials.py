@@ -11,7 +11,7 @@ had not finished.  The stream's progress lies in the store as well, so the two c
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -56,23 +56,39 @@ def read_store(spark: SparkSession, store: str, schema: T.StructType, periods: C
 
 def write_periods(rows: DataFrame, store: str, number: int) -> None:
     """Replaces the periods that ``rows`` has with these rows."""
-    rows.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(f"{store}/batch={number}")
+    _write(rows.hint("rebalance", "period"), store, number)
+
+
+def _write(rows: DataFrame, store: str, number: int) -> None:
+    rows.write.mode("overwrite").partitionBy("period").parquet(f"{store}/batch={number}")
 
 
 def add_available(
-    rows: DataFrame, summarise: Step, merge: Step, store: str, after_batch: Callable[[int, list[str]], None] | None = None
+    rows: DataFrame,
+    summarise: Step,
+    merge: Step,
+    store: str,
+    after_batch: Callable[[int, list[str]], None] | None = None,
+    together: Sequence[str] = (),
 ) -> None:
     """Merges every file of the stream ``rows`` that is available now into the store, then stops; a rerun resumes.
 
     ``summarise`` makes one row per key of arriving rows, and ``merge`` one of several such rows.  Both
     have a column ``period``.  ``after_batch`` gets the batch's number and the periods it changed.
+
+    A store with about as many keys as rows arrive names in ``together`` the period and further columns
+    of its key.  The first load, which may hold years, is then shuffled once, by these columns, both to
+    be summarised and to be written.
     """
     spark, schema = rows.sparkSession, summarise(rows).schema
 
     def add(batch: DataFrame, number: int) -> None:
         finished = _finished(spark, store)
         if not finished:  # nothing to merge with
-            write_periods(summarise(batch), store, number)
+            if together:
+                _write(summarise(batch.repartition(*together)), store, number)
+            else:
+                write_periods(summarise(batch), store, number)
         elif number not in finished:
             new = summarise(batch).persist()
             found = [r.period for r in new.select("period").distinct().collect()]
