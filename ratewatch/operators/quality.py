@@ -43,14 +43,14 @@ def duplicate_feed_keys(stacked: DataFrame) -> DataFrame:
     """Keys occurring more than once in the stacked feeds and how their values
     disagree.
 
-    Exact repeats are collapsed first by a grouped count over full rows
-    (partial on the map side), so even a key holding a large share of all
-    rows reaches the next step as one row per distinct value and load.  Keys
-    seen once are then dropped with a window count over the key, and the
-    remaining keys are measured in place: the later aggregations group by the
-    key plus a column and reuse that partitioning instead of shuffling again.
+    Nearly all keys are seen once, so nothing is gained by counting before the
+    rows are shuffled.  They are shuffled once, by two columns of the key, and
+    every later step groups by the whole key in place.  Exact repeats are
+    collapsed first by a grouped count over full rows, then keys seen once are
+    dropped with a window count over the key.
     """
-    full = stacked.groupBy(*KEY, "measure_value", "loaded_at", "load_id").agg(F.count(F.lit(1)).alias("_n"))
+    together = stacked.repartition("period", "measure")
+    full = together.groupBy(*KEY, "measure_value", "loaded_at", "load_id").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*KEY)
     repeated = full.withColumn("_rows", F.sum("_n").over(w)).where(F.col("_rows") >= 2)
     # One row of each load is marked, so that loads are counted without being collected.
