@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewatch.plans import core, extras, quality, steps
 from ratewatch.sources.feeds import CROSSWALK, CURRENT_FEED, HIERARCHY, LEGACY_FEED, read_crosswalk
+from ratewatch.streaming import jobs, partials
 
 
 def _plan(df):
@@ -50,6 +51,28 @@ def test_revised_rates_shuffle_the_feeds_once(spark, sf0001, job):
     assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 3
 
 
+def test_repeated_keys_are_found_with_one_shuffle(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(quality.duplicate_feed_keys(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 1
+
+
+@pytest.mark.parametrize("job", [jobs.measure_store_upsert, jobs.latest_value_upsert, jobs.late_revision_stream])
+def test_first_load_of_a_store_is_shuffled_once(spark, sf0001, tmp_path, monkeypatch, job):
+    plans, write = [], partials._write
+
+    def written(rows, store, number):
+        plans.append(_plan(rows))
+        write(rows, store, number)
+
+    monkeypatch.setattr(partials, "_write", written)
+    job(spark, sf0001, out_dir=str(tmp_path))
+    assert [len(re.findall(r"Arguments: \w+partitioning\(", p, re.I)) for p in plans] == [1]
+
+
 def test_reports_are_counted_before_they_meet_the_hierarchy(spark, sf0001):
     plan = _plan(quality.reports_after_retirement(spark, sf0001))
     assert re.search(r"Arguments: hashpartitioning\(_groupingexpression#\d+, period#\d+, ", plan)
