@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import is_month_end, months_between_whole
+from ratewatch.operators.reshape import spread
 from ratewatch.spec import IDENTITY
 
 YEAR = 12
 
 
 def seasonal_forecast(
-    rates: DataFrame, level: str, half_life: float = 8.0, shared_years: float = 1.0, trend: float = 1.0, band: float = 0.8
+    rates: DataFrame, level: str, half_life: float = 8.0, shared_years: float = 1.0, trend: float = 1.0, band: float = 0.8,
+    length: int = 0,
 ) -> DataFrame:
     """Twelve months of forecasts after the latest period ('future'), and for the twelve months up to it ('held_out').
 
@@ -22,13 +24,15 @@ def seasonal_forecast(
     slope that is carried on.  The interval held a share ``band`` of the actual rates when the same
     forecast was made a year earlier, relative to each identity's own scatter; without rates that
     far back it is NULL.  Nothing after a forecast's start enters it.
+
+    ``length``, the number of feed rows behind the rates, decides over how many tasks the histories are spread.
     """
     points = rates.where((F.col("org_level") == level) & F.col("entity_code").isNotNull() & F.col("rate").isNotNull())
     points = points.where(is_month_end("period")).select(*IDENTITY, "period", "rate")
     latest = points.agg(F.max("period")).scalar()
     starts = F.array(*(F.lit(-YEAR * k) for k in range(3)))
     rows = (
-        points.repartition(*IDENTITY)
+        spread(points, length, *IDENTITY)
         .select(*IDENTITY, "rate", F.month("period").alias("month"), (-months_between_whole(latest, "period")).alias("at"), F.explode(starts).alias("start"))
         .withColumn("known", F.when(F.col("at") <= F.col("start"), F.col("rate")))
     )

@@ -9,7 +9,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ratewatch.plans import core, extras, quality, steps
+from ratewatch.operators import reshape
+from ratewatch.plans import core, extras, quality, signoff, steps
 from ratewatch.sources.feeds import CROSSWALK, CURRENT_FEED, HIERARCHY, LEGACY_FEED, read_crosswalk
 from ratewatch.streaming import jobs, partials
 
@@ -60,6 +61,16 @@ def test_repeated_keys_are_found_with_one_shuffle(spark, sf0001):
     assert len(re.findall(r"Arguments: hashpartitioning\(", plan)) == 1
 
 
+def _tasks(plan):
+    return max(int(n) for n in re.findall(r"Arguments: hashpartitioning\([^)]*, (\d+)\)", plan))
+
+
+@pytest.mark.parametrize("job", [signoff.seasonal_forecast])
+def test_longer_feeds_are_sorted_by_more_tasks(spark, sf0001, monkeypatch, job):
+    monkeypatch.setattr(reshape, "TASK_ROWS", 100)
+    assert _tasks(_plan(job(spark, sf0001))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("job", [jobs.measure_store_upsert, jobs.latest_value_upsert, jobs.late_revision_stream])
 def test_first_load_of_a_store_is_shuffled_once(spark, sf0001, tmp_path, monkeypatch, job):
     plans, write = [], partials._write
