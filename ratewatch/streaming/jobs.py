@@ -19,6 +19,7 @@ from ratewatch.functions.columns import code_key, utc_date
 from ratewatch.operators.hierarchy import current_units
 from ratewatch.operators.limits import chart_from_rates
 from ratewatch.operators.rates import rates_from_pairs
+from ratewatch.operators.reshape import spread
 from ratewatch.sources.feeds import load_inputs
 from ratewatch.sources.store import is_published, publish_table, read_published
 from ratewatch.spec import CHART_COLUMNS, IDENTITY, ChartSpec, DEFAULT_SPEC
@@ -97,7 +98,7 @@ def revisions(loads: DataFrame) -> DataFrame:
     """Every load of a key after its first, with the previous load's value."""
     w = Window.partitionBy(*KEY).orderBy("loaded_at")
     return (
-        loads.withColumn("previous_loaded_at", F.lag("loaded_at").over(w))
+        spread(loads, loads.count(), *KEY).withColumn("previous_loaded_at", F.lag("loaded_at").over(w))
         .withColumn("previous_value", F.lag("value").over(w))
         .where(F.col("previous_loaded_at").isNotNull())
         .withColumn("changed", ~F.col("value").eqNullSafe(F.col("previous_value")))

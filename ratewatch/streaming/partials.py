@@ -16,6 +16,7 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ratewatch.operators.reshape import spread
 from ratewatch.sources.store import _fs, output_path
 
 Step = Callable[[DataFrame], DataFrame]
@@ -86,7 +87,7 @@ def add_available(
         finished = _finished(spark, store)
         if not finished:  # nothing to merge with
             if together:
-                _write(summarise(batch.repartition(*together)), store, number)
+                _write(summarise(spread(batch, batch.count(), *together)), store, number)
             else:
                 write_periods(summarise(batch), store, number)
         elif number not in finished:

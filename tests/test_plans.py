@@ -71,6 +71,23 @@ def test_longer_feeds_are_sorted_by_more_tasks(spark, sf0001, monkeypatch, job):
     assert _tasks(_plan(job(spark, sf0001))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@pytest.mark.parametrize("job", [jobs.late_revision_stream])
+def test_longer_first_loads_are_sorted_by_more_tasks(spark, sf0001, tmp_path, monkeypatch, job):
+    plans, write = [], partials._write
+
+    def written(rows, store, number):
+        plans.append(_plan(rows))
+        write(rows, store, number)
+
+    monkeypatch.setattr(partials, "_write", written)
+    monkeypatch.setattr(reshape, "TASK_ROWS", 1000)
+    found = job(spark, sf0001, out_dir=str(tmp_path))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [_tasks(p) > usual for p in plans] == [True]
+    if job == jobs.late_revision_stream:
+        assert _tasks(_plan(found)) > usual
+
+
 @pytest.mark.parametrize("job", [jobs.measure_store_upsert, jobs.latest_value_upsert, jobs.late_revision_stream])
 def test_first_load_of_a_store_is_shuffled_once(spark, sf0001, tmp_path, monkeypatch, job):
     plans, write = [], partials._write
