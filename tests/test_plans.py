@@ -71,7 +71,7 @@ def test_longer_feeds_are_sorted_by_more_tasks(spark, sf0001, monkeypatch, job):
     assert _tasks(_plan(job(spark, sf0001))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("job", [jobs.late_revision_stream])
+@pytest.mark.parametrize("job", [jobs.late_revision_stream, jobs.latest_value_upsert, jobs.measure_store_upsert])
 def test_longer_first_loads_are_sorted_by_more_tasks(spark, sf0001, tmp_path, monkeypatch, job):
     plans, write = [], partials._write
 
