@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import code_key, is_month_end, safe_ratio
-from ratewatch.operators.reshape import PIVOT_KEYS
+from ratewatch.operators.reshape import PIVOT_KEYS, spread
 from ratewatch.spec import FEED_MEASURES, FEED_ORG_TYPES, ChartSpec, DEFAULT_SPEC
 
 KEY = ("org_type", "org_code", "measure", "period")
@@ -44,12 +44,11 @@ def duplicate_feed_keys(stacked: DataFrame) -> DataFrame:
     disagree.
 
     Nearly all keys are seen once, so nothing is gained by counting before the
-    rows are shuffled.  They are shuffled once, by two columns of the key, and
-    every later step groups by the whole key in place.  Exact repeats are
-    collapsed first by a grouped count over full rows, then keys seen once are
-    dropped with a window count over the key.
+    rows are shuffled.  They are shuffled once, by the key, and every later step
+    groups in place.  Exact repeats are collapsed first by a grouped count over
+    full rows, then keys seen once are dropped with a window count over the key.
     """
-    together = stacked.repartition("period", "measure")
+    together = spread(stacked, stacked.count(), *KEY)
     full = together.groupBy(*KEY, "measure_value", "loaded_at", "load_id").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*KEY)
     repeated = full.withColumn("_rows", F.sum("_n").over(w)).where(F.col("_rows") >= 2)
