@@ -360,7 +360,8 @@ def values_of_load(stacked: DataFrame, columns: Mapping[str, tuple[str, str]]) -
     holds the largest non-NULL value among the rows of the measure's earliest or latest load for that key;
     NULL when all of that load's values are NULL.  For 'any' it is the largest of all loads, as in the chart.
 
-    All columns come from one aggregation, partial on the map side, so the feeds are shuffled once.
+    All columns come from one aggregation.  Spark sorts rows to find the largest struct, so the feeds are shuffled
+    before it, once, into tasks that can sort their rows in memory.
     """
     v = F.col("measure_value")
 
@@ -375,4 +376,4 @@ def values_of_load(stacked: DataFrame, columns: Mapping[str, tuple[str, str]]) -
         first = F.struct("loaded_at", v.isNull().alias("none"), (-v).alias("value"))
         return -F.min(F.when(F.col("measure") == F.lit(measure), first))["value"]
 
-    return stacked.groupBy(*PIVOT_KEYS).agg(*(value(*of).alias(c) for c, of in columns.items()))
+    return spread(stacked, stacked.count(), *PIVOT_KEYS).groupBy(*PIVOT_KEYS).agg(*(value(*of).alias(c) for c, of in columns.items()))

@@ -65,7 +65,7 @@ def _tasks(plan):
     return max(int(n) for n in re.findall(r"Arguments: hashpartitioning\([^)]*, (\d+)\)", plan))
 
 
-@pytest.mark.parametrize("job", [signoff.seasonal_forecast, quality.duplicate_feed_keys])
+@pytest.mark.parametrize("job", [signoff.seasonal_forecast, quality.duplicate_feed_keys, quality.newest_value_rates, quality.revision_impact])
 def test_longer_feeds_are_sorted_by_more_tasks(spark, sf0001, monkeypatch, job):
     monkeypatch.setattr(reshape, "TASK_ROWS", 100)
     assert _tasks(_plan(job(spark, sf0001))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
