@@ -28,7 +28,7 @@ def _codes(seed: int) -> np.ndarray:
     return mixed(np.arange(1, 257, dtype=_U) * _U(0x9E3779B97F4A7C15) + _U(seed))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     base = (0x5851F42D4C957F2D + 8 * seed) | 1
     inverse = pow(base, -1, 2**64)
@@ -44,7 +44,7 @@ class Stretches:
     """Hashes of stretches of ``data`` (bytes); equal bytes have equal hashes wherever they lie."""
 
     def __init__(self, data: bytes, seed: int = 0):
-        size = 1 << max(16, len(data).bit_length())
+        size = 1 << max(20, len(data).bit_length())  # short data share the same powers
         self.powers, self.inverse = _powers(size, seed)
         codes = _codes(seed)[np.frombuffer(data, np.uint8)]
         codes *= self.powers[: len(data)]

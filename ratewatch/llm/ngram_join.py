@@ -24,6 +24,8 @@ from ratewatch.llm.tokens import text_slices
 SHINGLE = 5
 #: A comparison takes at most about this many shingles and texts; larger groups are compared part by part.
 PART_SHINGLES, PART_TEXTS = 1_000_000, 1500
+#: Characters whose shingles are hashed at once; hashing takes about 60 bytes for each.
+SLICE_CHARS = 500_000
 
 
 def bands_and_rows(similarity: float, recall: float, most_hashes: int = 100) -> tuple[int, int]:
@@ -63,7 +65,7 @@ def _signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     weights = mixed(np.arange(1000, 1000 + bands * rows, dtype=np.uint64)) | np.uint64(1)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches, "text", 2_000_000):
+        for batch, texts in text_slices(batches, "text", SLICE_CHARS):
             words, hashes, owner = shingles(texts)
             found, first = np.unique(owner, return_index=True)
             short = (hashes >> np.uint64(32)).astype(np.uint32)
@@ -204,7 +206,7 @@ def _with_shingles(chosen: DataFrame) -> DataFrame:
     """A row for each group, or pair of its parts, in which a text is compared."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches, "text", 1_000_000):
+        for batch, texts in text_slices(batches, "text", SLICE_CHARS):
             _, hashes, owner = shingles(texts)
             cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
             found = [np.unique(hashes[a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]

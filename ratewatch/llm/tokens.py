@@ -110,12 +110,16 @@ def text_slices(batches: Iterable[pa.RecordBatch], text: str, max_chars: int = 4
     Yields each slice and its texts.  One text longer than ``max_chars`` is a slice of its own.
     """
     for batch in batches:
-        texts, start, held = batch.column(text).to_pylist(), 0, 0
-        for i, value in enumerate(texts):
-            size = len(value or "")
+        sizes = pc.fill_null(pc.utf8_length(batch.column(text)), 0).to_pylist()
+        start, held = 0, 0
+        for i, size in enumerate(sizes):
             if i > start and held + size > max_chars:
-                yield batch.slice(start, i - start), texts[start:i]
+                yield _with_texts(batch.slice(start, i - start), text)
                 start, held = i, 0
             held += size
-        if texts[start:]:
-            yield batch.slice(start), texts[start:]
+        if sizes[start:]:
+            yield _with_texts(batch.slice(start), text)
+
+
+def _with_texts(part: pa.RecordBatch, text: str) -> tuple[pa.RecordBatch, list[str | None]]:
+    return part, part.column(text).to_pylist()
