@@ -71,6 +71,24 @@ def test_longer_feeds_are_sorted_by_more_tasks(spark, sf0001, monkeypatch, job):
     assert _tasks(_plan(job(spark, sf0001))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@pytest.mark.parametrize("job", [
+    core.history_limits,
+])
+def test_rates_of_longer_feeds_are_pooled_by_more_tasks(spark, sf0001, monkeypatch, job):
+    usual = job(spark, sf0001)
+    monkeypatch.setattr(reshape, "TASK_ROWS", 1000)
+    found = job(spark, sf0001)
+    assert _tasks(_plan(found)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Sums of doubles depend on the order of rows in their last digits.
+    found, usual = (x.select(*(F.round(c, 9) if t == "double" else c for c, t in x.dtypes)) for x in (found, usual))
+    assert found.exceptAll(usual).isEmpty() and found.count() == usual.count()
+
+
+def test_long_feeds_are_shuffled_without_sorting_while_tasks_can_grow():
+    million = reshape.TASK_ROWS
+    assert [reshape._tasks(n * million) for n in (0, 20, 200, 1200, 4000)] == [0, 20, 200, 200, 500]
+
+
 @pytest.mark.parametrize("job", [jobs.late_revision_stream, jobs.latest_value_upsert, jobs.measure_store_upsert])
 def test_longer_first_loads_are_sorted_by_more_tasks(spark, sf0001, tmp_path, monkeypatch, job):
     plans, write = [], partials._write
