@@ -53,10 +53,10 @@ def filter_phase(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPE
     )
 
 
-def _leaf_pairs(spark, folder, spec):
+def _leaf_pairs(spark, folder, spec, length=0):
     return S.measure_pair(
         stacked_feeds(spark, folder).where(F.col("org_type").isin(*spec.leaf_types)),
-        spec.numerator, spec.denominator,
+        spec.numerator, spec.denominator, length,
     )
 
 
@@ -109,11 +109,12 @@ def ratio_of_sums(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SP
 
 def level_rates(spark: SparkSession, folder: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """Unit, area and region rates computed one level at a time."""
-    i = load_inputs(spark, folder)
-    restated = H.restate(_leaf_pairs(spark, folder, spec), i.crosswalk, H.current_units(i.hierarchy, spec), spec)
+    i, length = load_inputs(spark, folder), stacked_feeds(spark, folder).count()
+    pairs = _leaf_pairs(spark, folder, spec, length)
+    restated = H.restate(pairs, i.crosswalk, H.current_units(i.hierarchy, spec), spec, length=length)
     out = None
     for level in (spec.unit_level, spec.area_level, spec.region_level):
-        part = R.level_rates(restated, level, spec).select(*RATE_COLUMNS)
+        part = R.level_rates(restated, level, spec, length).select(*RATE_COLUMNS)
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -73,6 +73,7 @@ def test_longer_feeds_are_sorted_by_more_tasks(spark, sf0001, monkeypatch, job):
 
 @pytest.mark.parametrize("job", [
     core.history_limits,
+    steps.level_rates,
 ])
 def test_rates_of_longer_feeds_are_pooled_by_more_tasks(spark, sf0001, monkeypatch, job):
     usual = job(spark, sf0001)
