@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewatch.operators import reshape
-from ratewatch.plans import core, extras, quality, reports, signoff, steps
+from ratewatch.plans import core, extras, insights, quality, reports, signoff, steps
 from ratewatch.sources.feeds import CROSSWALK, CURRENT_FEED, HIERARCHY, LEGACY_FEED, read_crosswalk
 from ratewatch.streaming import jobs, partials
 
@@ -75,6 +75,7 @@ def test_longer_feeds_are_sorted_by_more_tasks(spark, sf0001, monkeypatch, job):
     core.history_limits,
     steps.level_rates,
     reports.missing_periods,
+    insights.multiple_phases,
 ])
 def test_rates_of_longer_feeds_are_pooled_by_more_tasks(spark, sf0001, monkeypatch, job):
     usual = job(spark, sf0001)
