@@ -76,6 +76,7 @@ def test_longer_feeds_are_sorted_by_more_tasks(spark, sf0001, monkeypatch, job):
     steps.level_rates,
     reports.missing_periods,
     insights.multiple_phases,
+    reports.pre_post_change,
 ])
 def test_rates_of_longer_feeds_are_pooled_by_more_tasks(spark, sf0001, monkeypatch, job):
     usual = job(spark, sf0001)
