@@ -77,6 +77,7 @@ def test_longer_feeds_are_sorted_by_more_tasks(spark, sf0001, monkeypatch, job):
     reports.missing_periods,
     insights.multiple_phases,
     reports.pre_post_change,
+    extras.revised_limits,
 ])
 def test_rates_of_longer_feeds_are_pooled_by_more_tasks(spark, sf0001, monkeypatch, job):
     usual = job(spark, sf0001)
