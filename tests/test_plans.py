@@ -79,6 +79,7 @@ def test_longer_feeds_are_sorted_by_more_tasks(spark, sf0001, monkeypatch, job):
     reports.pre_post_change,
     extras.revised_limits,
     reports.unit_gap_to_area,
+    reports.unit_share_of_area,
 ])
 def test_rates_of_longer_feeds_are_pooled_by_more_tasks(spark, sf0001, monkeypatch, job):
     usual = job(spark, sf0001)
