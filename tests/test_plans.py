@@ -80,6 +80,7 @@ def test_longer_feeds_are_sorted_by_more_tasks(spark, sf0001, monkeypatch, job):
     extras.revised_limits,
     reports.unit_gap_to_area,
     reports.unit_share_of_area,
+    reports.period_completeness,
 ])
 def test_rates_of_longer_feeds_are_pooled_by_more_tasks(spark, sf0001, monkeypatch, job):
     usual = job(spark, sf0001)
